@@ -258,3 +258,119 @@ def comment_count_reconciliation_job(spark: SparkSession, data_dir: str) -> Data
     """Reported comment counts of current posts against comments present."""
     return activity.comment_reconciliation(current(spark, data_dir),
                                            read_table(spark, data_dir, "post_comments"))
+
+
+# -- reference SQL (DuckDB) for checking results -----------------------------
+
+CURRENT_POSTS_SQL = """WITH cur AS (SELECT * FROM post_archive
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)"""
+
+NORMALIZED_POSTS_SQL = """SELECT title, selftext, url, score, coalesce(author, 'Deleted') AS authorName, id,
+  to_timestamp(created_utc) AS created_utc, permalink, ups, downs, num_comments, subreddit, fetched_at
+FROM post_archive"""
+
+NORMALIZED_COMMENTS_SQL = """SELECT post_id, position,
+  CASE WHEN body IS NULL OR body = '' THEN 'Deleted' ELSE body END AS body, score,
+  to_timestamp(created_utc) AS created_utc, id, permalink, ups, downs,
+  coalesce(author, 'Deleted') AS author
+FROM post_comments WHERE NOT is_more"""
+
+TOP_RANKS_SQL = CURRENT_POSTS_SQL + """
+SELECT subreddit, id, CAST(row_number() OVER (PARTITION BY subreddit
+  ORDER BY score DESC NULLS LAST, id ASC) AS INTEGER) AS rank FROM cur"""
+
+NEW_RANKS_SQL = CURRENT_POSTS_SQL + """
+SELECT subreddit, id, CAST(row_number() OVER (PARTITION BY subreddit
+  ORDER BY created_utc DESC NULLS LAST, id ASC) AS INTEGER) AS rank FROM cur"""
+
+HOT_RANKS_SQL = CURRENT_POSTS_SQL + """,
+k AS (SELECT subreddit, id, round(sign(score) * log10(greatest(abs(score), 1))
+  + created_utc / 45000.0, 7) AS hot FROM cur)
+SELECT subreddit, id, CAST(row_number() OVER (PARTITION BY subreddit
+  ORDER BY hot DESC NULLS LAST, id ASC) AS INTEGER) AS rank, hot FROM k"""
+
+CONTROVERSIAL_RANKS_SQL = CURRENT_POSTS_SQL + """,
+k AS (SELECT subreddit, id, CASE WHEN ups > 0 AND downs > 0
+  THEN round(pow(CAST(ups + downs AS DOUBLE),
+                 CAST(least(ups, downs) AS DOUBLE) / greatest(ups, downs)), 7)
+  ELSE 0.0 END AS controversial FROM cur)
+SELECT subreddit, id, CAST(row_number() OVER (PARTITION BY subreddit
+  ORDER BY controversial DESC NULLS LAST, id ASC) AS INTEGER) AS rank, controversial FROM k"""
+
+RISING_RANKS_SQL = CURRENT_POSTS_SQL + """,
+a AS (SELECT *, (epoch((SELECT max(fetched_at) FROM post_archive)) - created_utc) / 3600.0 AS age FROM cur),
+k AS (SELECT subreddit, id, round(score / greatest(age, 1.0), 7) AS rising FROM a
+  WHERE age BETWEEN 0 AND 24)
+SELECT subreddit, id, CAST(row_number() OVER (PARTITION BY subreddit
+  ORDER BY rising DESC NULLS LAST, id ASC) AS INTEGER) AS rank, rising FROM k"""
+
+TOP_POSTS_PER_DAY_SQL = CURRENT_POSTS_SQL + """,
+d AS (SELECT CAST(to_timestamp(created_utc) AT TIME ZONE 'UTC' AS DATE) AS day, id, subreddit, score
+  FROM cur WHERE created_utc IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC NULLS LAST, id ASC)
+  AS INTEGER) AS rank FROM d)
+SELECT day, rank, id, subreddit, score FROM r WHERE rank <= 10"""
+
+TITLE_PREVIEW_SQL = CURRENT_POSTS_SQL + """
+SELECT id, substring(title, 1, 50) AS title_preview FROM cur"""
+
+KEYWORD_MATCHES_SQL = CURRENT_POSTS_SQL + """
+SELECT id, subreddit, title FROM cur WHERE regexp_matches(title, '(spark)|(kafka)')"""
+
+KEYWORD_MATCH_RATE_SQL = CURRENT_POSTS_SQL + """
+SELECT subreddit, count(*) AS posts,
+  count(*) FILTER (WHERE regexp_matches(title, '(spark)|(kafka)')) AS matching,
+  count(*) FILTER (WHERE regexp_matches(title, '(spark)|(kafka)')) / count(*) AS match_share
+FROM cur GROUP BY subreddit"""
+
+DAILY_ACTIVITY_SQL = CURRENT_POSTS_SQL + """
+SELECT subreddit, CAST(to_timestamp(created_utc) AT TIME ZONE 'UTC' AS DATE) AS day,
+  count(*) AS posts, CAST(coalesce(sum(score), 0) AS BIGINT) AS total_score,
+  CAST(coalesce(sum(num_comments), 0) AS BIGINT) AS total_comments,
+  count(DISTINCT author) AS authors
+FROM cur WHERE created_utc IS NOT NULL GROUP BY 1, 2"""
+
+AUTHOR_ACTIVITY_SQL = CURRENT_POSTS_SQL + """
+SELECT coalesce(author, 'Deleted') AS authorName, count(*) AS posts,
+  count(DISTINCT subreddit) AS communities, CAST(coalesce(sum(score), 0) AS BIGINT) AS total_score
+FROM cur GROUP BY 1"""
+
+VOTE_GROWTH_SQL = """WITH f AS (SELECT DISTINCT id, fetched_at, subreddit, ups, num_comments FROM post_archive),
+g AS (SELECT id, count(*) AS fetches, min(fetched_at) AS first_fetched_at,
+  max(fetched_at) AS last_fetched_at FROM f GROUP BY id HAVING count(*) >= 2)
+SELECT g.id, l.subreddit, g.fetches, g.first_fetched_at, g.last_fetched_at,
+  CAST(l.ups - s.ups AS INTEGER) AS ups_growth,
+  CAST(l.num_comments - s.num_comments AS INTEGER) AS comments_growth
+FROM g JOIN f s ON s.id = g.id AND s.fetched_at = g.first_fetched_at
+JOIN f l ON l.id = g.id AND l.fetched_at = g.last_fetched_at"""
+
+COMMENT_RECONCILIATION_SQL = CURRENT_POSTS_SQL + """,
+c AS (SELECT DISTINCT id, post_id, is_more FROM post_comments),
+p AS (SELECT post_id, count(*) FILTER (WHERE NOT is_more) AS present,
+  count(*) FILTER (WHERE is_more) AS ph FROM c GROUP BY post_id)
+SELECT cur.id, cur.num_comments, coalesce(p.present, 0) AS comments_present,
+  coalesce(p.ph, 0) AS placeholders,
+  CAST(cur.num_comments AS BIGINT) - coalesce(p.present, 0) AS difference
+FROM cur LEFT JOIN p ON p.post_id = cur.id"""
+
+TITLE_TERMS_SQL = CURRENT_POSTS_SQL + """,
+t AS (SELECT subreddit, lower(x) AS term FROM (SELECT subreddit,
+  unnest(list_filter(list_transform(string_split_regex(title, '\\s+'),
+    lambda w: regexp_replace(w, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')), lambda w: length(w) >= 2)) AS x
+  FROM cur WHERE title IS NOT NULL)),
+c AS (SELECT subreddit, term, count(*) AS occurrences FROM t GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY occurrences DESC, term ASC)
+  AS INTEGER) AS rank FROM c)
+SELECT subreddit, rank, term, occurrences FROM r WHERE rank <= 10"""
+
+LEXICON_COVERAGE_SQL = CURRENT_POSTS_SQL + """,
+t AS (SELECT subreddit, lower(x) AS term FROM (SELECT subreddit,
+  unnest(list_filter(list_transform(string_split_regex(title, '\\s+'),
+    lambda w: regexp_replace(w, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')), lambda w: length(w) >= 2)) AS x
+  FROM cur WHERE title IS NOT NULL)),
+s AS (SELECT DISTINCT subreddit FROM cur),
+k AS (SELECT subreddit, count(*) AS n,
+  count(*) FILTER (WHERE term IN (SELECT lower(word) FROM lexicon)) AS known FROM t GROUP BY 1)
+SELECT s.subreddit, coalesce(k.n, 0) AS token_count, coalesce(k.known, 0) AS known_count,
+  CASE WHEN coalesce(k.n, 0) > 0 THEN k.known / k.n END AS known_share
+FROM s LEFT JOIN k ON k.subreddit = s.subreddit"""

@@ -63,3 +63,20 @@ def approx_ingest_lag_percentiles_job(spark: SparkSession, data_dir: str) -> Dat
     lag = messages.lag_seconds(parsed)
     return approx.approx_percentiles(parsed.withColumn("__lag", lag), "topic", F.col("__lag"),
                                      [0.5, 0.95], ["p50_lag_seconds", "p95_lag_seconds"], "messages")
+
+
+# -- reference SQL (DuckDB) for checking results -----------------------------
+
+DECODED_PAYLOADS_SQL = """SELECT topic, partition, "offset", timestamp, decode(value) AS text FROM post_messages"""
+
+OFFSET_GAPS_SQL = """SELECT topic, partition, count(DISTINCT "offset") AS messages,
+  min("offset") AS min_offset, max("offset") AS max_offset,
+  max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM post_messages GROUP BY 1, 2"""
+
+LATE_MESSAGES_SQL = """WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM post_messages),
+s AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM d)
+SELECT topic, partition, "offset", timestamp,
+  (epoch_us(prev_max) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
+FROM s WHERE timestamp < prev_max"""

@@ -54,3 +54,14 @@ def repeated_stored_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min("local_id").alias("first_local_id"), F.max("local_id").alias("last_local_id"))
     return agg.where(F.col("copies") >= 2)
+
+
+# -- reference SQL (DuckDB) for checking results -----------------------------
+
+STORED_COUNT_SQL = "SELECT count(*) AS post_count FROM stored_posts"
+
+STORED_LISTING_SQL = "SELECT local_id, reddit_id, title, selftext, subreddit FROM stored_posts"
+
+REPEATED_STORED_SQL = """SELECT reddit_id, count(*) AS copies, min(local_id) AS first_local_id,
+  max(local_id) AS last_local_id
+FROM stored_posts WHERE reddit_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""

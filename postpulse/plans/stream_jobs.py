@@ -283,3 +283,16 @@ def rate_limited_replay_job(spark: SparkSession, data_dir: str, max_per_trigger:
         query.stop()
     admitted = spark.read.parquet(f"{root}/admitted")
     return admitted.select("topic", "partition", "offset", "timestamp", "value", "batch_id")
+
+
+# -- reference SQL (DuckDB) for checking results -----------------------------
+
+MINUTE_COUNTS_SQL = """SELECT date_trunc('minute', timestamp AT TIME ZONE 'UTC') AS window_start,
+  date_trunc('minute', timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end,
+  count(*) AS count
+FROM post_messages GROUP BY 1, 2"""
+
+DISTINCT_MESSAGES_SQL = """SELECT DISTINCT topic, partition, "offset", timestamp, value FROM post_messages"""
+
+MESSAGES_BY_DAY_SQL = """SELECT DISTINCT topic, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+  partition, "offset", timestamp, value FROM post_messages"""
