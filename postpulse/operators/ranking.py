@@ -10,7 +10,10 @@ order being total):
 * Otherwise (all ranks kept): a global range-partitioned sort on
   ``(group, order...)``. A hot group is split across many tasks; each task
   numbers its rows, and a small per-(partition, group) summary gives each
-  task the count of the group's rows in earlier partitions.
+  task the count of the group's rows in earlier partitions. Range bounds
+  are sampled anew whenever the sort is recomputed, so the numbered rows
+  are checkpointed once to the shared checkpoint folder; the summary and the
+  final ranks both read that copy, also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.session import work_dir
+
 WINDOW_LIMIT_MAX = 1000
 ROUND_PLACES = 7
 
@@ -39,12 +44,14 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n
 
 def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_col: str) -> DataFrame:
     spark = df.sparkSession
+    work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
     tagged = (df.repartitionByRange(parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id()))
+              .withColumn("__pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     summary = (tagged.groupBy("__part", *groups)
                .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")))
     earlier = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

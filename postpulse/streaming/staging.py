@@ -138,9 +138,14 @@ class StagingStore:
             rows = numbered.select(
                 (F.lit(base) + F.col("__n")).cast("long").alias("local_id"),
                 F.col("id").alias("reddit_id"), "title", "selftext", "subreddit",
-                "num_comments", "ups", "downs", F.lit(batch_id).cast("long").alias("batch_id"))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .insertInto(self.table))
+                "num_comments", "ups", "downs")
+            view = f"__staged_batch_{self.table}"
+            rows.createOrReplaceTempView(view)
+            cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS if c != "batch_id")
+            session = rows.sparkSession
+            session.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) "
+                        f"SELECT {cols} FROM {view}")
+            session.catalog.dropTempView(view)
             stored = self.read().where(F.col("batch_id") == batch_id).agg(
                 F.max("local_id")).first()[0]
             self._write_id_log(batch_id, int(stored) if stored is not None else base)
@@ -177,11 +182,17 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
     Each cycle takes one snapshot (the batch partitions committed now),
     labels and totals it, writes the totals under the cycle number, and only
     then drops exactly those partitions; rows stored meanwhile fall to the
-    next cycle. The loop stops at the first empty snapshot.
+    next cycle. The loop stops at the first empty snapshot. Cycle numbers
+    continue from those already in ``results_path``.
     """
     spark = store.spark
-    cycle = 1
-    while max_cycles is None or cycle <= max_cycles:
+    try:
+        done = spark.read.schema(CYCLE_TOTALS).parquet(results_path).agg(F.max("cycle")).first()[0]
+    except Exception:
+        done = None
+    first = (done or 0) + 1
+    cycle = first
+    while max_cycles is None or cycle < first + max_cycles:
         snapshot = store.batches()
         if not snapshot:
             break
