@@ -70,6 +70,7 @@ class Lexicon:
 
     valences: dict[str, float]
     kinds: dict[str, str]
+    words: frozenset[str] = frozenset()
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> "Lexicon":
@@ -85,23 +86,26 @@ class Lexicon:
                 "only if executors can hold it in every task")
         valences: dict[str, float] = {}
         kinds: dict[str, str] = {}
+        words: set[str] = set()
         for word, valence, kind in rows:
-            if word is None or kind is None:
+            if word is None:
                 continue
             key = word.lower()
+            words.add(key)
             if kind == "word":
                 if valence is not None:
                     valences[key] = float(valence)
             elif kind in ("booster", "dampener", "negator"):
                 kinds[key] = kind
-        return cls(valences, kinds)
+        return cls(valences, kinds, frozenset(words))
 
     @classmethod
     def from_dict(cls, valences: dict[str, float], boosters=(), dampeners=(), negators=()) -> "Lexicon":
         kinds = {w.lower(): "booster" for w in boosters}
         kinds.update({w.lower(): "dampener" for w in dampeners})
         kinds.update({w.lower(): "negator" for w in negators})
-        return cls({k.lower(): float(v) for k, v in valences.items()}, kinds)
+        vals = {k.lower(): float(v) for k, v in valences.items()}
+        return cls(vals, kinds, frozenset(vals) | frozenset(kinds))
 
     def _valence_map(self) -> str:
         if not self.valences:

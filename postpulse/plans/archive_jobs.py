@@ -183,7 +183,7 @@ def sentiment_totals_by_keyword_job(spark: SparkSession, data_dir: str,
 def lexicon_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community: title tokens, those the lexicon knows, and the share."""
     lex = lexicon(spark, data_dir)
-    known = sorted(set(lex.valences) | set(lex.kinds))
+    known = sorted(lex.words)
     known_arr = F.array(*[F.lit(w) for w in known]) if known else F.array().cast("array<string>")
     posts = current(spark, data_dir).select("subreddit", lower_tokens("title").alias("tk"))
     per_post = posts.select(
