@@ -54,6 +54,8 @@ LABELS = ("good", "neutral", "bad")
 
 # A lexicon beyond this many entries is not inlined into the expression.
 MAX_INLINE_LEXICON = 20000
+# Target size of each small lookup map.
+ENTRIES_PER_BUCKET = 6
 
 
 def _sql_string(text: str) -> str:
@@ -107,19 +109,41 @@ class Lexicon:
         vals = {k.lower(): float(v) for k, v in valences.items()}
         return cls(vals, kinds, frozenset(vals) | frozenset(kinds))
 
-    def _valence_map(self) -> str:
-        if not self.valences:
-            return "map_from_arrays(array(''), array(CAST(NULL AS DOUBLE)))"
-        parts = ", ".join(f"{_sql_string(w)}, {_sql_double(v)}"
-                          for w, v in sorted(self.valences.items()))
-        return f"map({parts})"
+    def _entries(self) -> dict[str, tuple[str, float | None]]:
+        entries: dict[str, tuple[str, float | None]] = {w: ("w", v) for w, v in self.valences.items()}
+        codes = {"booster": "b", "dampener": "d", "negator": "n"}
+        for w, kind in self.kinds.items():
+            entries.setdefault(w, (codes[kind], None))
+        return entries
 
-    def _kind_map(self) -> str:
-        if not self.kinds:
-            return "map_from_arrays(array(''), array(CAST(NULL AS STRING)))"
-        parts = ", ".join(f"{_sql_string(w)}, {_sql_string(k)}"
-                          for w, k in sorted(self.kinds.items()))
-        return f"map({parts})"
+    def lookup_sql(self, word: str) -> str:
+        """SQL for the lexicon entry ``struct<k: string, v: double>`` of a lower-case word.
+
+        ``k`` is ``w`` for a valued word, or ``b``, ``d``, ``n`` for a booster,
+        dampener or negator; null when the word is unknown. A literal map is
+        searched linearly, so the words are split into small maps by a bucket
+        key (first code point and length) that selects one map by index.
+        """
+        entries = self._entries()
+        if not entries:
+            return "CAST(NULL AS STRUCT<k: STRING, v: DOUBLE>)"
+        buckets = max(1, len(entries) // ENTRIES_PER_BUCKET)
+        groups: list[list[str]] = [[] for _ in range(buckets)]
+        for w in sorted(entries):
+            groups[(ord(w[0]) * 31 + len(w)) % buckets].append(w)
+        maps = []
+        for words in groups:
+            if not words:
+                maps.append("map_from_arrays(array(''), array(named_struct('k', CAST(NULL AS STRING), "
+                            "'v', CAST(NULL AS DOUBLE))))")
+                continue
+            parts = ", ".join(
+                f"{_sql_string(w)}, named_struct('k', '{entries[w][0]}', 'v', "
+                f"{_sql_double(entries[w][1]) if entries[w][1] is not None else 'CAST(NULL AS DOUBLE)'})"
+                for w in words)
+            maps.append(f"map({parts})")
+        return (f"element_at(array({', '.join(maps)}), "
+                f"pmod(ascii({word}) * 31 + char_length({word}), {buckets}) + 1)[{word}]")
 
 
 def tokens_sql(text: str) -> str:
@@ -134,52 +158,60 @@ def _is_upper(tok: str) -> str:
 
 
 def compound_sql(text: str, lexicon: Lexicon) -> str:
-    """SQL expression for the compound score of the string expression ``text``."""
-    vmap = lexicon._valence_map()
-    kmap = lexicon._kind_map()
-
-    def boost(kind_ref: str, v: str, scale: float) -> str:
-        return (f"(CASE {kind_ref} WHEN 'booster' THEN {_sql_double(BOOSTER_STEP)} "
-                f"WHEN 'dampener' THEN {_sql_double(-BOOSTER_STEP)} ELSE 0D END"
-                f" * IF({v} < 0D, -1D, 1D) * {_sql_double(scale)})")
-
-    def negates(idx: str) -> str:
-        return f"IF(get(r.kd, {idx}) = 'negator' OR endswith(get(r.lw, {idx}), 'n\\'t'), 1, 0)"
-
-    # r: tokens tk, lower-cased lw, kinds kd, valences va, capital difference cd.
-    caps = (f"transform(r.va, (v, i) -> CASE WHEN v IS NULL THEN NULL "
-            f"WHEN r.cd AND {_is_upper('r.tk[i]')} "
-            f"THEN IF(v > 0D, v + {_sql_double(CAPS_BOOST)}, v - {_sql_double(CAPS_BOOST)}) "
-            f"ELSE v END)")
-    b1 = f"transform({caps}, (v, i) -> v + {boost('get(r.kd, i - 1)', 'v', 1.0)})"
-    b2 = f"transform({b1}, (v, i) -> v + {boost('get(r.kd, i - 2)', 'v', 0.95)})"
-    b3 = f"transform({b2}, (v, i) -> v + {boost('get(r.kd, i - 3)', 'v', 0.9)})"
-    neg = (f"transform({b3}, (v, i) -> v * power({_sql_double(NEGATION_FACTOR)}, "
-           f"{negates('i - 1')} + {negates('i - 2')} + {negates('i - 3')}))")
-    but = (f"transform({neg}, (v, i) -> CASE WHEN r.bi < 0 THEN v "
-           f"WHEN i < r.bi THEN v * {_sql_double(BUT_BEFORE)} "
-           f"WHEN i > r.bi THEN v * {_sql_double(BUT_AFTER)} ELSE v END)")
-    total = f"aggregate({but}, 0D, (acc, v) -> acc + coalesce(v, 0D))"
-
-    excl = f"least(char_length(r.txt) - char_length(replace(r.txt, '!', '')), {EXCLAMATION_MAX})"
-    ques = f"(char_length(r.txt) - char_length(replace(r.txt, '?', '')))"
+    """SQL expression for the compound score of the string expression ``text``.
+
+    Three nested one-element ``transform`` calls bind, per row: the tokens;
+    their lower-cased forms and all-capitals flags; and their lexicon
+    entries, the capital difference and the position of the first ``but``.
+    One indexed ``transform`` then applies rules 3-6 to every token and an
+    ``aggregate`` sums the result.
+    """
+
+    def step(j: str) -> str:
+        return (f"CASE get(r.lk, {j}).k WHEN 'b' THEN {_sql_double(BOOSTER_STEP)} "
+                f"WHEN 'd' THEN {_sql_double(-BOOSTER_STEP)} ELSE 0D END")
+
+    def away(v: str, j: str, scale: float) -> str:
+        return f"({v} + {step(j)} * IF({v} < 0D, -1D, 1D) * {_sql_double(scale)})"
+
+    def negates(j: str) -> str:
+        return f"IF(get(r.lk, {j}).k = 'n' OR endswith(get(r.lw, {j}), 'n\\'t'), 1, 0)"
+
+    # Rule 3 applied to the lexicon valence of token i.
+    v1 = (f"CASE WHEN r.cd AND r.up[i] THEN IF(e.v > 0D, e.v + {_sql_double(CAPS_BOOST)}, "
+          f"e.v - {_sql_double(CAPS_BOOST)}) ELSE e.v END")
+    # Rule 4, nearest booster first; each step moves away from zero of the value so far.
+    v4 = away(away(away("v", "i - 1", 1.0), "i - 2", 0.95), "i - 3", 0.9)
+    per_token = (
+        f"transform(r.lk, (e, i) -> CASE WHEN e.k = 'w' AND e.v IS NOT NULL THEN "
+        f"transform(array({v1}), v -> {v4} "
+        f"* power({_sql_double(NEGATION_FACTOR)}, {negates('i - 1')} + {negates('i - 2')} + {negates('i - 3')}) "
+        f"* CASE WHEN r.bi < 0 OR i = r.bi THEN 1D WHEN i < r.bi THEN {_sql_double(BUT_BEFORE)} "
+        f"ELSE {_sql_double(BUT_AFTER)} END)[0] ELSE 0D END)")
+    total = f"aggregate({per_token}, 0D, (acc, x) -> acc + x)"
+
+    excl = f"least(r.ex, {EXCLAMATION_MAX})"
+    ques = "r.qu"
     amp = (f"({excl} * {_sql_double(EXCLAMATION_STEP)} + CASE WHEN {ques} > 3 "
            f"THEN {_sql_double(QUESTION_MAX)} WHEN {ques} > 1 THEN {ques} * {_sql_double(QUESTION_STEP)} "
            f"ELSE 0D END)")
-    emphasized = (f"transform(array({total}), s -> CASE WHEN s > 0D THEN s + {amp} "
-                  f"WHEN s < 0D THEN s - {amp} ELSE s END)[0]")
-    compound = (f"transform(array({emphasized}), s -> "
-                f"round(s / sqrt(s * s + {NORMALIZATION_ALPHA}D), 4))[0]")
+    compound = (f"transform(array({total}), s -> round(transform(array(CASE WHEN s > 0D THEN s + {amp} "
+                f"WHEN s < 0D THEN s - {amp} ELSE s END), u -> u / sqrt(u * u + "
+                f"{NORMALIZATION_ALPHA}D))[0], 4))[0]")
 
-    bound = (f"transform(array(named_struct('txt', {text}, 'tk', {tokens_sql(text)})), "
-             f"x -> named_struct('txt', x.txt, 'tk', x.tk, "
+    tokens = f"named_struct('txt', {text}, 'tk', {tokens_sql(text)})"
+    cased = (f"transform(array({tokens}), x -> named_struct('txt', x.txt, "
              f"'lw', transform(x.tk, t -> lower(t)), "
-             f"'kd', transform(x.tk, t -> {kmap}[lower(t)]), "
-             f"'va', transform(x.tk, t -> {vmap}[lower(t)]), "
-             f"'cd', exists(x.tk, t -> {_is_upper('t')}) AND exists(x.tk, t -> NOT {_is_upper('t')}), "
-             f"'bi', array_position(transform(x.tk, t -> lower(t)), 'but') - 1))[0]")
+             f"'up', transform(x.tk, t -> {_is_upper('t')})))[0]")
+    looked = (f"transform(array({cased}), y -> named_struct("
+              f"'ex', char_length(y.txt) - char_length(replace(y.txt, '!', '')), "
+              f"'qu', char_length(y.txt) - char_length(replace(y.txt, '?', '')), "
+              f"'lw', y.lw, 'up', y.up, "
+              f"'lk', transform(y.lw, w -> {lexicon.lookup_sql('w')}), "
+              f"'cd', exists(y.up, b -> b) AND exists(y.up, b -> NOT b), "
+              f"'bi', array_position(y.lw, 'but') - 1))[0]")
     return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS DOUBLE) ELSE "
-            f"transform(array({bound}), r -> {compound})[0] END")
+            f"transform(array({looked}), r -> {compound})[0] END")
 
 
 def label_sql(compound: str) -> str:
