@@ -91,31 +91,39 @@ def default_as_of(archive: DataFrame) -> Column:
     return archive.select(F.max("fetched_at")).scalar()
 
 
-def with_sort_key(posts: DataFrame, sort: str, as_of: Column | None = None) -> tuple[DataFrame, str | None]:
-    """Add the key column of ``sort`` to archive-shaped current posts.
+def with_sort_key(posts: DataFrame, sort: str, as_of: Column | None = None,
+                  keep_all: bool = False) -> tuple[DataFrame, str | None]:
+    """Add the key column ``__key`` of ``sort`` to archive-shaped current posts.
 
     ``created_utc`` is epoch seconds (double). Returns the frame and the name
     of the key column to report (``None`` for ``top`` and ``new``, whose keys
-    are existing columns). Rising keeps only posts 0 to 24 hours old at
-    ``as_of``.
+    are existing columns). Rising ranks only posts 0 to 24 hours old at
+    ``as_of``: the others are dropped, or with ``keep_all`` kept with
+    ``__eligible`` false (every other sort sets ``__eligible`` true then).
     """
+    def done(df: DataFrame, name: str | None):
+        if keep_all and "__eligible" not in df.columns:
+            df = df.withColumn("__eligible", F.lit(True))
+        return df, name
+
     if sort == "top":
-        return posts.withColumn("__key", F.col("score").cast("double")), None
+        return done(posts.withColumn("__key", F.col("score").cast("double")), None)
     if sort == "new":
-        return posts.withColumn("__key", F.col("created_utc")), None
+        return done(posts.withColumn("__key", F.col("created_utc")), None)
     if sort == "hot":
-        return posts.withColumn("hot", hot_key(F.col("score"), F.col("created_utc"))) \
-                    .withColumn("__key", F.col("hot")), "hot"
+        return done(posts.withColumn("__key", hot_key(F.col("score"), F.col("created_utc"))), "hot")
     if sort == "controversial":
-        return posts.withColumn("controversial", controversial_key(F.col("ups"), F.col("downs"))) \
-                    .withColumn("__key", F.col("controversial")), "controversial"
+        return done(posts.withColumn("__key", controversial_key(F.col("ups"), F.col("downs"))),
+                    "controversial")
     if sort == "rising":
         if as_of is None:
             raise ValueError("rising needs as_of")
         age = (F.unix_micros(as_of).cast("double") / 1e6 - F.col("created_utc")) / 3600.0
-        recent = posts.withColumn("__age", age).where((F.col("__age") >= 0) & (F.col("__age") <= 24))
-        return recent.withColumn("rising", rising_key(F.col("score"), F.col("__age"))) \
-                     .withColumn("__key", F.col("rising")).drop("__age"), "rising"
+        recent = (age >= 0) & (age <= 24)
+        keyed = posts.withColumn("__key", rising_key(F.col("score"), age))
+        if keep_all:
+            return keyed.withColumn("__eligible", F.coalesce(recent, F.lit(False))), "rising"
+        return keyed.where(recent), "rising"
     raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
 
 
@@ -127,5 +135,5 @@ def rank_posts(posts: DataFrame, sort: str, n: int = 0, as_of: Column | None = N
     keyed, key_name = with_sort_key(posts, sort, as_of)
     order = [F.col("__key").desc_nulls_last(), F.col("id").asc_nulls_last()]
     ranked = rank_within(keyed, [group], order, n)
-    cols = [group, "id", "rank"] + ([key_name] if key_name else [])
+    cols = [group, "id", "rank"] + ([F.col("__key").alias(key_name)] if key_name else [])
     return ranked.select(*cols)

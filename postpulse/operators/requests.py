@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import is_valid_regex, pattern_column
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
-from postpulse.operators.ranking import SORTS, rank_posts
+from postpulse.operators.ranking import SORTS, rank_within, with_sort_key
 from postpulse.operators.sizing import broadcast_if_small
 
 DEFAULT_LIMIT = 100
@@ -35,13 +36,17 @@ def validate_requests(requests: DataFrame, communities: DataFrame) -> DataFrame:
 
 
 def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, lexicon: Lexicon,
-                 as_of=None, sorts: list[str] | None = None) -> DataFrame:
+                 as_of=None) -> DataFrame:
     """Totals per request and label over its ranked, limited, keyword-filtered posts.
 
-    Ranks depend only on the community and the sort, so each sort is ranked
-    once for all requests. Requests are exploded to ``(request, community)``
-    and joined to those ranks; the limit applies before the keyword filter,
-    whose pattern is a per-row column. Titles are labelled once per post.
+    Ranks depend only on the community and the sort, so all requests share
+    them. Posts of the requested communities are labelled once, then stacked
+    as one row per sort in use with that sort's key, and ranked in a single
+    window over ``(subreddit, sort)``, only as deep as the largest limit (a
+    partial top-N runs before the shuffle). A request without a limit keeps
+    every post of its communities (for rising, every recent one) and needs
+    no ranking. The limit applies before the keyword filter, whose pattern
+    is a per-row column.
     """
     valid = requests.join(validation.where("valid").select("request_id"), "request_id", "left_semi")
     limit = F.coalesce(F.col("post_limit"), F.lit(DEFAULT_LIMIT))
@@ -49,16 +54,46 @@ def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, l
                        pattern_column(F.col("keywords")).alias("__pattern"),
                        F.explode(F.array_distinct("subreddits")).alias("subreddit"))
     req = broadcast_if_small(req, 1_000_000)
-    keys = posts.select("id", "subreddit", "score", "created_utc", "ups", "downs")
-    ranked = None
-    for s in (sorts or list(SORTS)):
-        r = rank_posts(keys, s, 0, as_of if s == "rising" else None).select(
-            "subreddit", "id", "rank", F.lit(s).alias("sort"))
-        ranked = r if ranked is None else ranked.unionByName(r)
-    chosen = (ranked.join(req, ["subreddit", "sort"])
-              .where((F.col("__limit") <= 0) | (F.col("rank") <= F.col("__limit")))
-              .select("request_id", "id", "__pattern"))
-    labelled = with_sentiment(posts.select("id", "title", "ups", "downs", "num_comments"), lexicon)
-    hits = (chosen.join(labelled, "id")
-            .where(F.col("title").isNotNull() & F.regexp(F.col("title"), F.col("__pattern"))))
+    plan = req.groupBy("sort").agg(F.max("__limit").alias("n"), F.min("__limit").alias("m")).collect()
+    if not plan:
+        empty = posts.select(F.lit(None).cast("long").alias("request_id"), "ups", "downs", "num_comments",
+                             F.lit(None).cast("string").alias("sentiment")).where(F.lit(False))
+        return engagement_totals(empty, ["request_id"])
+    sorts = sorted(r["sort"] for r in plan)
+    depth = max((r["n"] for r in plan if r["n"] > 0), default=1)
+
+    wanted = req.select("subreddit").distinct()
+    base = with_sentiment(
+        posts.join(broadcast_if_small(wanted, 1_000_000), "subreddit", "left_semi")
+        .select("id", "subreddit", "score", "created_utc", "ups", "downs", "num_comments", "title"),
+        lexicon)
+    keyed = base
+    keys = []
+    for sort in sorts:
+        keyed, _ = with_sort_key(keyed, sort, as_of, keep_all=True)
+        keyed = (keyed.withColumnRenamed("__key", f"__key_{sort}")
+                 .withColumnRenamed("__eligible", f"__ok_{sort}"))
+        keys.append(F.struct(F.lit(sort).alias("sort"), F.col(f"__key_{sort}").alias("key"),
+                             F.col(f"__ok_{sort}").alias("ok")))
+    stacked = (keyed.select("id", "subreddit", "title", "sentiment", "ups", "downs", "num_comments",
+                            F.explode(F.array(*keys)).alias("__s"))
+               .where(F.col("__s.ok"))
+               .select("*", F.col("__s.sort").alias("sort"), F.col("__s.key").alias("__key")).drop("__s"))
+    order = [F.col("__key").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    limited = any(r["n"] > 0 for r in plan)
+    unlimited = any(r["m"] <= 0 for r in plan)
+    if limited and unlimited:
+        # Both branches read the scored rows; keep them rather than score twice.
+        # They are deterministic, so a lost block is recomputed identically.
+        stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
+    cols = ["request_id", "id", "title", "sentiment", "ups", "downs", "num_comments", "__pattern"]
+    parts = []
+    if limited:
+        ranked = rank_within(stacked, ["subreddit", "sort"], order, depth)
+        parts.append(ranked.join(req.where(F.col("__limit") > 0), ["subreddit", "sort"])
+                     .where(F.col("rank") <= F.col("__limit")).select(*cols))
+    if unlimited:
+        parts.append(stacked.join(req.where(F.col("__limit") <= 0), ["subreddit", "sort"]).select(*cols))
+    chosen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    hits = chosen.where(F.col("title").isNotNull() & F.regexp(F.col("title"), F.col("__pattern")))
     return engagement_totals(hits, ["request_id"])

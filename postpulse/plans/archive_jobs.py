@@ -198,7 +198,7 @@ def lexicon_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_vs_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion table of human rating labels against predicted title labels."""
     posts = with_sentiment(current(spark, data_dir).select("id", "title"), lexicon(spark, data_dir))
-    posts = posts.where(F.col("sentiment").isNotNull()).select(F.col("id").alias("post_id"), "sentiment")
+    posts = posts.where(F.col("title").isNotNull()).select(F.col("id").alias("post_id"), "sentiment")
     ratings = read_table(spark, data_dir, "title_ratings").select("post_id", "label")
     return (ratings.join(posts, "post_id")
             .groupBy(F.col("label").alias("rated"), F.col("sentiment").alias("predicted"))
@@ -210,7 +210,7 @@ def comment_sentiment_totals_job(spark: SparkSession, data_dir: str) -> DataFram
     comments = normalize_comments(distinct_comments(read_table(spark, data_dir, "post_comments")))
     labelled = with_sentiment(comments.select("post_id", "body", "ups", "downs"),
                               lexicon(spark, data_dir), text_col="body")
-    out = engagement_totals(labelled, ["post_id"], with_comments=False)
+    out = engagement_totals(labelled, ["post_id"], with_comments=False, text_col="body")
     return out.withColumnRenamed("sentiment_count", "comment_count")
 
 

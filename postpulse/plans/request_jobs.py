@@ -21,8 +21,5 @@ def run_saved_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement per sentiment label for every valid saved request."""
     requests = read_table(spark, data_dir, "job_requests")
     validation = validate_requests(requests, read_table(spark, data_dir, "communities"))
-    used = [r["sort"] for r in requests.join(validation.where("valid"), "request_id")
-            .select("sort").distinct().collect()]
     as_of = ranking.default_as_of(archive(spark, data_dir))
-    return run_requests(requests, validation, current(spark, data_dir), lexicon(spark, data_dir),
-                        as_of, sorted(used) or list(ranking.SORTS))
+    return run_requests(requests, validation, current(spark, data_dir), lexicon(spark, data_dir), as_of)

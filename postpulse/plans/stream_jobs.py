@@ -80,7 +80,7 @@ def sentiment_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Labelled messages per UTC minute and sentiment label; complete mode."""
     lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
                               lexicon(spark, data_dir))
-    counts = live.minute_counts(lab.where(F.col("sentiment").isNotNull()), ["sentiment"])
+    counts = live.minute_counts(lab.where(F.col("title").isNotNull()), ["sentiment"])
     return _complete(spark, counts, "sentiment_per_minute", out_dir)
 
 

@@ -41,7 +41,7 @@ def sentiment_feed(labelled: DataFrame) -> DataFrame:
 
 def running_totals(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Posts and engagement per label (and keys); complete mode re-emits every row."""
-    return engagement_totals(labelled.select(*keys, "sentiment", "ups", "downs", "num_comments"), keys)
+    return engagement_totals(labelled.select(*keys, "title", "sentiment", "ups", "downs", "num_comments"), keys)
 
 
 def minute_counts(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
