@@ -2,16 +2,17 @@
 
 Features are computed by a ``SQLTransformer`` stage holding the lexicon
 scorer and the tokenizer as SQL, so the saved pipeline needs nothing but
-Spark to score new titles: hashed lower-cased tokens, the lexicon compound
-score and counts of positive and negative lexicon words. A multinomial
-logistic regression learns the three labels.
+Spark to score new titles: the lexicon compound score and the counts of
+positive and negative lexicon words. A small random forest learns the three
+labels from them; hashed title tokens were tried and overfit the few
+hundred rated posts.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from postpulse.functions.sentiment import Lexicon, compound_sql, tokens_sql
 
 # Tie order for the majority label of a post's ratings.
 LABEL_PRIORITY = ("neutral", "bad", "good")
-HASH_FEATURES = 1 << 12
+FOREST_SEED = 7
 
 
 def majority_labels(ratings: DataFrame) -> DataFrame:
@@ -50,11 +51,10 @@ def feature_sql(lexicon: Lexicon) -> str:
 def build_pipeline(lexicon: Lexicon) -> Pipeline:
     return Pipeline(stages=[
         SQLTransformer(statement=feature_sql(lexicon)),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        VectorAssembler(inputCols=["tf", "compound", "n_pos", "n_neg"], outputCol="features"),
+        VectorAssembler(inputCols=["compound", "n_pos", "n_neg"], outputCol="features"),
         StringIndexer(inputCol="majority", outputCol="label", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        LogisticRegression(family="multinomial", maxIter=100, regParam=0.01, elasticNetParam=0.0),
+        RandomForestClassifier(numTrees=50, maxDepth=4, seed=FOREST_SEED),
     ])
 
 
