@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.payload import decode_payload
+from postpulse.operators.ranking import prefix_max_before
 
 # Keys the staging writer needs, in the order they are checked.
 REQUIRED_KEYS = ("id", "title", "selftext", "num_comments", "ups", "downs")
@@ -45,12 +46,12 @@ def late_messages(messages: DataFrame) -> DataFrame:
     """Messages older than some message at a lower offset of the same topic partition.
 
     ``lateness_seconds`` is the greatest earlier timestamp minus the message's
-    own. Copies of a message count once.
+    own. Copies of a message count once. The running maximum is a skew-safe
+    prefix scan, so a topic partition holding most messages is still split
+    across tasks.
     """
     distinct = messages.select(*MESSAGE_ID, "timestamp").dropDuplicates(list(MESSAGE_ID))
-    before = (Window.partitionBy("topic", "partition").orderBy("offset")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    scanned = distinct.withColumn("__prev_max", F.max("timestamp").over(before))
+    scanned = prefix_max_before(distinct, ["topic", "partition"], "offset", "timestamp", "__prev_max")
     late = scanned.where(F.col("timestamp") < F.col("__prev_max"))
     lateness = (F.unix_micros("__prev_max") - F.unix_micros("timestamp")) / F.lit(1e6)
     return late.select(*MESSAGE_ID, "timestamp", lateness.alias("lateness_seconds"))

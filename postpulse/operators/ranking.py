@@ -42,29 +42,62 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n
     return ranked.where(F.col(rank_col) <= n) if n > 0 else ranked
 
 
-def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_col: str) -> DataFrame:
+def _range_tag(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Globally sort by ``keys`` into range slices, number rows, checkpoint once.
+
+    Adds ``__part`` (the slice) and ``__pos`` (increasing within a slice).
+    """
     spark = df.sparkSession
     work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(parts, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("__part", F.spark_partition_id())
+            .withColumn("__pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
+def _carry_join(tagged: DataFrame, summary: DataFrame, groups: list[str], carried: list[str]) -> DataFrame:
+    s = summary.select(F.col("__part").alias("__spart"), *[F.col(g).alias(f"__s_{g}") for g in groups],
+                       *carried)
+    cond = F.col("__part") == F.col("__spart")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__s_{g}"))
+    return tagged.join(s, cond, "inner").drop("__spart", *[f"__s_{g}" for g in groups])
+
+
+def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_col: str) -> DataFrame:
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
-    tagged = (df.repartitionByRange(parts, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = _range_tag(df, keys)
     summary = (tagged.groupBy("__part", *groups)
                .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")))
     earlier = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    s = summary.select(F.col("__part").alias("__spart"), *[F.col(g).alias(f"__s_{g}") for g in groups],
-                       "__first", "__before")
-    cond = F.col("__part") == F.col("__spart")
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"__s_{g}"))
-    ranked = tagged.join(s, cond, "inner")
+    ranked = _carry_join(tagged, summary, groups, ["__first", "__before"])
     rank = (F.col("__before") + F.col("__pos") - F.col("__first") + 1).cast("int")
-    return ranked.withColumn(rank_col, rank).drop(
-        "__part", "__pos", "__spart", "__first", "__before", *[f"__s_{g}" for g in groups])
+    return ranked.withColumn(rank_col, rank).drop("__part", "__pos", "__first", "__before")
+
+
+def prefix_max_before(df: DataFrame, groups: Sequence[str], order_col: str, value_col: str,
+                      out_col: str) -> DataFrame:
+    """Greatest ``value_col`` among earlier rows (smaller ``order_col``) of the same group.
+
+    Null for a group's first row. Skew-safe: the rows are range-sorted into
+    slices (a hot group spans many), each slice scans its own rows, and a
+    small per-(slice, group) summary carries the maximum of earlier slices.
+    """
+    groups = list(groups)
+    keys = [F.col(g).asc_nulls_last() for g in groups] + [F.col(order_col).asc()]
+    tagged = _range_tag(df, keys)
+    local = (Window.partitionBy("__part", *groups).orderBy("__pos")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = tagged.withColumn("__local", F.max(value_col).over(local))
+    summary = tagged.groupBy("__part", *groups).agg(F.max(value_col).alias("__slice_max"))
+    earlier = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("__carry", F.max("__slice_max").over(earlier))
+    joined = _carry_join(scanned, summary, groups, ["__carry"])
+    return (joined.withColumn(out_col, F.greatest("__local", "__carry"))
+            .drop("__part", "__pos", "__local", "__carry"))
 
 
 def hot_key(score: Column, created_seconds: Column) -> Column:

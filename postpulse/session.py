@@ -22,7 +22,9 @@ def build_session(app_name: str = "postpulse", master: str | None = None,
     """Create or get a session with the settings the jobs rely on.
 
     Session time zone UTC (message minutes and days are UTC), adaptive query
-    execution with partition coalescing and skew-join splitting, and no web UI.
+    execution with partition coalescing and skew-join splitting, streaming
+    state in RocksDB (the deduplication and complete-mode states grow with
+    the data and must not live on the JVM heap), and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +34,8 @@ def build_session(app_name: str = "postpulse", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

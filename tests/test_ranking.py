@@ -50,3 +50,16 @@ def test_controversial_key_edge_cases(spark):
     df = spark.createDataFrame([(0, 0), (None, 3), (4, 4), (9, 1)], "ups int, downs int")
     got = [r[0] for r in df.select(controversial_key(F.col("ups"), F.col("downs"))).collect()]
     assert got == [0.0, 0.0, 8.0, round(10 ** (1 / 9), 7)]
+
+
+def test_prefix_max_before_matches_brute_force(spark, rows):
+    from postpulse.operators.ranking import prefix_max_before
+    data = [(g, i, s) for i, (g, _, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, o int, v int").repartition(5)
+    got = {r["o"]: r["m"] for r in prefix_max_before(df, ["g"], "o", "v", "m").collect()}
+    best, want = {}, {}
+    for g, o, v in data:
+        want[o] = best.get(g)
+        if v is not None:
+            best[g] = v if best.get(g) is None else max(best[g], v)
+    assert got == want
