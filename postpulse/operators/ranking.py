@@ -78,6 +78,31 @@ def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_
     return ranked.withColumn(rank_col, rank).drop("__part", "__pos", "__first", "__before")
 
 
+def dense_index(df: DataFrame, start: int, out_col: str = "index") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in their current partition order.
+
+    The DataFrame form of ``zipWithIndex``: one pass counts the rows of each
+    partition (one small row per partition reaches the driver), and a second
+    adds the count of earlier partitions to each row's position. No shuffle
+    and no sort; ``df`` must be deterministic (persist it first when its
+    source is not).
+    """
+    tagged = (df.withColumn("__part", F.spark_partition_id())
+              .withColumn("__pos", F.monotonically_increasing_id()))
+    counts = sorted((r["p"], r["first"], r["n"]) for r in tagged.groupBy(F.col("__part").alias("p"))
+                    .agg(F.min("__pos").alias("first"), F.count(F.lit(1)).alias("n")).collect())
+    offset_of = {}
+    running = start
+    for p, first, n in counts:
+        offset_of[p] = running - first
+        running += n
+    if not offset_of:
+        return tagged.withColumn(out_col, F.lit(None).cast("long")).drop("__part", "__pos")
+    shift = F.create_map(*[x for p, o in offset_of.items() for x in (F.lit(p), F.lit(o))])
+    return (tagged.withColumn(out_col, (shift[F.col("__part")] + F.col("__pos") + 1).cast("long"))
+            .drop("__part", "__pos"))
+
+
 def prefix_max_before(df: DataFrame, groups: Sequence[str], order_col: str, value_col: str,
                       out_col: str) -> DataFrame:
     """Greatest ``value_col`` among earlier rows (smaller ``order_col``) of the same group.

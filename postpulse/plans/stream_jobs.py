@@ -25,7 +25,7 @@ from postpulse.sources.topics import message_stream
 from postpulse.streaming import ingest, live
 from postpulse.streaming.replay import number_backlog, replay
 from postpulse.streaming.sinks import (await_queries, read_appended, read_latest_snapshot,
-                                       start_append, start_snapshots)
+                                       start_append, start_console, start_snapshots)
 from postpulse.streaming.snapshot import PostSnapshot
 from postpulse.streaming.staging import StagingStore
 
@@ -148,12 +148,15 @@ def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
                                  keywords: Sequence[str] = DASHBOARD_KEYWORDS,
                                  out_dir: str | None = None, trigger: dict | None = None,
                                  messages_path: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 console: bool = False) -> DataFrame:
     """Feed, running totals and minute counts of the filtered stream, as three queries.
 
     Each output has its own checkpoint; if any query fails the others are
     stopped and the error is raised. Returns the running totals; the feed
     and minute counts are under ``out_dir``'s ``feed`` and ``minutes``.
+    With ``console`` the three outputs are also printed untruncated on each
+    trigger.
     """
     kw.check_keywords(spark, keywords)
     root = out_dir or run_dir(spark, "live_sentiment_dashboard")
@@ -171,6 +174,10 @@ def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
         start_snapshots(totals, f"{root}/totals", f"{root}/checkpoints/totals", trigger),
         start_snapshots(minutes, f"{root}/minutes", f"{root}/checkpoints/minutes", trigger),
     ]
+    if console:
+        queries += [start_console(feed, "append", trigger, f"{root}/checkpoints/console_feed"),
+                    start_console(totals, "complete", trigger, f"{root}/checkpoints/console_totals"),
+                    start_console(minutes, "complete", trigger, f"{root}/checkpoints/console_minutes")]
     await_queries(spark, queries)
     return read_latest_snapshot(spark, f"{root}/totals", totals)
 
@@ -225,14 +232,16 @@ def ingest_listings_to_topics_job(spark: SparkSession, data_dir: str, subreddits
     ``subreddits`` defaults to every community in the communities table.
     Returns the published messages read back from their topic folders.
     """
+    from postpulse.operators import ranking
     from postpulse.operators.ranking import SORTS
     if sort not in SORTS:
         raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
     arch = archive(spark, data_dir)
+    as_of = ranking.default_as_of(arch) if sort == "rising" else None
     if subreddits is None:
         chosen = read_table(spark, data_dir, "communities").select("subreddit")
         arch = arch.join(chosen, "subreddit", "left_semi")
-    published = ingest.publish_listings(arch, sort, limit, subreddits)
+    published = ingest.publish_listings(arch, sort, limit, subreddits, as_of)
     root = out_dir or run_dir(spark, "ingest_listings_to_topics")
     ingest.write_topics(published, f"{root}/topics", brokers)
     if brokers:

@@ -18,3 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     and filter pushdown apply to the declared schema as to an inferred one.
     """
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet",
+               subreddits: list[str] | None = None) -> DataFrame:
+    """Read archived posts (Parquet or JSON lines) with the declared archive schema.
+
+    ``subreddits`` keeps only those communities; on Parquet the filter is
+    pushed into the scan.
+    """
+    reader = spark.read.schema(schemas.POST_ARCHIVE)
+    posts = reader.json(path) if fmt == "json" else reader.parquet(path)
+    if subreddits is not None:
+        posts = posts.where(posts["subreddit"].isin(list(subreddits)))
+    return posts

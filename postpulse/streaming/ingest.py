@@ -41,18 +41,20 @@ REPUBLISHED = T.StructType([
 
 
 def publish_listings(archive: DataFrame, sort: str = "top", limit: int = 100,
-                     subreddits: Sequence[str] | None = None) -> DataFrame:
+                     subreddits: Sequence[str] | None = None, as_of=None) -> DataFrame:
     """Each chosen community's ranked, limited listing as JSON messages, one topic per community.
 
     ``archive`` is the raw archive; an unknown sort is rejected before any
     data is read. ``limit <= 0`` keeps every post. Values carry every
-    canonical field, nulls written explicitly.
+    canonical field, nulls written explicitly. Rising listings are aged at
+    ``as_of`` (default: the latest fetch in ``archive``).
     """
     if sort not in SORTS:
         raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
     rows = archive if subreddits is None else archive.where(F.col("subreddit").isin(list(subreddits)))
     posts = current_posts(rows)
-    as_of = default_as_of(archive) if sort == "rising" else None
+    if sort == "rising" and as_of is None:
+        as_of = default_as_of(archive)
     ranked = rank_posts(posts.select("id", "subreddit", "score", "created_utc", "ups", "downs"),
                         sort, limit, as_of)
     canonical = normalize_posts(posts, keep_fetched_at=False)

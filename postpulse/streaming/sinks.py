@@ -32,6 +32,16 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return with_trigger(writer, trigger).start()
 
 
+def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = None,
+                  checkpoint: str | None = None, rows: int = 1000) -> StreamingQuery:
+    """Print each micro-batch's output to the console, untruncated (for watching a live view)."""
+    writer = (df.writeStream.format("console").outputMode(mode)
+              .option("truncate", "false").option("numRows", str(rows)))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def snapshot_writer(path: str):
     """``foreachBatch`` function writing each whole result under its epoch."""
     def write(batch: DataFrame, epoch_id: int) -> None:

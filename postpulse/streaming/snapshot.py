@@ -123,7 +123,9 @@ class PostSnapshot:
                     .cast("long").alias("messages"),
                     F.when(new_wins, F.col("__order")).otherwise(F.col("o___order")).alias("__order"),
                     F.coalesce(F.col("bucket"), F.col("o_bucket")).alias("bucket"))
+            # One task per bucket writes it, so a version has one file per bucket.
             (merged.withColumn("version", F.lit(batch_id).cast("long"))
+             .repartition("bucket")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket", "version").parquet(self.versions_path))
             self._write_commits(touched, batch_id)

@@ -24,8 +24,8 @@ from postpulse import schemas
 from postpulse.functions.payload import decode_payload, parse_posts
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
-from postpulse.operators.messages import MESSAGE_ID, rejection_reason
-from postpulse.operators.ranking import rank_within
+from postpulse.operators.messages import rejection_reason
+from postpulse.operators.ranking import dense_index
 
 STORED_COLUMNS = [f.name for f in schemas.STORED_POST.fields]
 
@@ -133,10 +133,9 @@ class StagingStore:
 
             accepted = parse_posts(checked.where(F.col("reason").isNull()))
             base = self._highest_id_before(batch_id)
-            order = [F.col(c).asc() for c in MESSAGE_ID]
-            numbered = rank_within(accepted, [], order, 0, rank_col="__n")
+            numbered = dense_index(accepted, base, out_col="local_id")
             rows = numbered.select(
-                (F.lit(base) + F.col("__n")).cast("long").alias("local_id"),
+                "local_id",
                 F.col("id").alias("reddit_id"), "title", "selftext", "subreddit",
                 "num_comments", "ups", "downs")
             view = f"__staged_batch_{self.table}"

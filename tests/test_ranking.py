@@ -63,3 +63,10 @@ def test_prefix_max_before_matches_brute_force(spark, rows):
         if v is not None:
             best[g] = v if best.get(g) is None else max(best[g], v)
     assert got == want
+
+
+def test_dense_index_numbers_every_row_once(spark):
+    from postpulse.operators.ranking import dense_index
+    df = spark.range(0, 1000, numPartitions=7).where("id % 3 <> 0")
+    got = sorted(r["index"] for r in dense_index(df, 41).collect())
+    assert got == list(range(42, 42 + len(got)))
