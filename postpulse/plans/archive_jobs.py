@@ -214,6 +214,25 @@ def comment_sentiment_totals_job(spark: SparkSession, data_dir: str) -> DataFram
     return out.withColumnRenamed("sentiment_count", "comment_count")
 
 
+def author_sentiment_profile_job(spark: SparkSession, data_dir: str, min_posts: int = 3) -> DataFrame:
+    """Per author with at least ``min_posts`` labelled current posts: posts per label and share.
+
+    A missing author is ``Deleted``, as in the canonical post. One
+    aggregation gives the per-label counts as columns, so a prolific author
+    is reduced on the map side like any other key.
+    """
+    from postpulse.functions.payload import fill_deleted
+    posts = current(spark, data_dir).where(F.col("title").isNotNull()).select(
+        fill_deleted(F.col("author")).alias("authorName"), "title")
+    labelled = with_sentiment(posts, lexicon(spark, data_dir))
+    agg = labelled.groupBy("authorName").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count(F.when(F.col("sentiment") == lab, F.lit(1))).alias(lab) for lab in ("good", "neutral", "bad")])
+    agg = agg.where(F.col("posts") >= min_posts)
+    return agg.select("authorName", "posts", "good", "neutral", "bad",
+                      *[(F.col(lab) / F.col("posts")).alias(f"{lab}_share") for lab in ("good", "neutral", "bad")])
+
+
 # -- terms and sketches ------------------------------------------------------
 
 def top_title_terms_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

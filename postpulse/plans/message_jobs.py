@@ -57,6 +57,23 @@ def ingest_lag_by_subreddit_job(spark: SparkSession, data_dir: str) -> DataFrame
     return messages.ingest_lag(parse_posts(raw_messages(spark, data_dir)))
 
 
+def hourly_sentiment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and UTC hour of message time: labelled messages per label and their share.
+
+    Every message with a title counts, repeats included, as the live views
+    count them; the share is of the community's labelled messages in that hour.
+    """
+    from pyspark.sql import Window
+    from postpulse.functions.sentiment import with_sentiment
+    from postpulse.plans.common import lexicon
+    parsed = parse_posts(raw_messages(spark, data_dir)).select("timestamp", "subreddit", "title")
+    labelled = with_sentiment(parsed, lexicon(spark, data_dir)).where(F.col("title").isNotNull())
+    counts = labelled.groupBy("subreddit", F.date_trunc("hour", "timestamp").alias("hour"), "sentiment").agg(
+        F.count(F.lit(1)).alias("messages"))
+    per_hour = Window.partitionBy("subreddit", "hour")
+    return counts.withColumn("share", F.col("messages") / F.sum("messages").over(per_hour))
+
+
 def approx_ingest_lag_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact message count and approximate median and 95th percentile lag per topic."""
     parsed = parse_posts(raw_messages(spark, data_dir)).where(F.col("created_utc").isNotNull())

@@ -73,3 +73,28 @@ def test_subreddit_totals_sum_to_label_totals(spark, sf001):
     labels = A.label_sentiment_job(spark, sf001).where("sentiment IS NOT NULL").groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, by_sub.collect())) == sorted(map(tuple, labels.collect()))
+
+
+def test_hourly_sentiment_share(spark, sf001):
+    from postpulse.plans import message_jobs as M
+    from postpulse.streaming import live
+    from postpulse.functions.sentiment import Lexicon
+    from postpulse.sources.tables import read_table
+    out = M.hourly_sentiment_share_job(spark, sf001)
+    shares = out.groupBy("subreddit", "hour").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in shares)
+    lex = Lexicon.from_table(read_table(spark, sf001, "lexicon"))
+    lab = live.labelled_posts(read_table(spark, sf001, "post_messages"), lex).where("title IS NOT NULL")
+    assert out.agg(F.sum("messages")).first()[0] == lab.count()
+
+
+def test_author_sentiment_profile(spark, sf001):
+    out = {r["authorName"]: r for r in A.author_sentiment_profile_job(spark, sf001, min_posts=1).collect()}
+    labels = A.label_sentiment_job(spark, sf001).where("sentiment IS NOT NULL")
+    authors = A.current(spark, sf001).select("id", F.coalesce("author", F.lit("Deleted")).alias("a"))
+    want = {}
+    for r in labels.join(authors, "id").collect():
+        want.setdefault(r["a"], {"good": 0, "neutral": 0, "bad": 0})[r["sentiment"]] += 1
+    assert set(out) == set(want)
+    for a, c in want.items():
+        assert (out[a]["good"], out[a]["neutral"], out[a]["bad"]) == (c["good"], c["neutral"], c["bad"])
