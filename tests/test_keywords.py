@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
 
+# Titles made up for the test.
 TITLES = ["Spark tips", "pyspark rocks", "sparkling water", "concat cat", "kafka streams", "c++ news",
           None, "nothing here"]
 

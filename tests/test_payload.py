@@ -22,6 +22,9 @@ def parsed(spark, payloads):
     return {r["offset"]: r for r in parse_posts(envelopes(spark, payloads)).collect()}
 
 
+# Every payload below is made up for the test, including the malformed ones.
+
+
 def test_created_utc_forms_give_the_same_instant(spark):
     got = parsed(spark, ['{"created_utc": 1713000000}', '{"created_utc": 1713000000.0}',
                          '{"created_utc": "2024-04-13T09:20:00.000Z"}', '{"created_utc": "1713000000"}',

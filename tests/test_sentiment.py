@@ -4,6 +4,7 @@ import pytest
 
 from postpulse.functions.sentiment import Lexicon, register_sentiment_function, with_sentiment
 
+# A small lexicon and titles made up for the test.
 LEX = Lexicon.from_dict(
     {"great": 3.0, "love": 3.0, "good": 2.0, "passable": 0.2, "bad": -2.0, "awful": -2.0,
      "terrible": -2.5},
