@@ -11,7 +11,7 @@ from postpulse import schemas
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # Timestamps are written with microseconds, so a parse gives back the instant.
-JSON_WRITE_OPTIONS = {"ignoreNullFields": "false",
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC",
                       "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 PREVIEW_LENGTH = 50
@@ -29,6 +29,21 @@ def epoch_to_timestamp(seconds: Column) -> Column:
         .otherwise(F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long")))
 
 
+def utc_day_of_epoch(seconds: Column) -> Column:
+    """UTC calendar day of an epoch in seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar day of an instant, whatever the session time zone."""
+    return utc_day_of_epoch(F.unix_micros(ts) / F.lit(1_000_000))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
+
+
 def parse_created(epoch: Column, text: Column) -> Column:
     """``created_utc`` from a JSON number (epoch seconds) or ISO-8601 text with zone."""
     iso = F.when(text.rlike(ISO_WITH_ZONE), F.expr("try_cast(__iso AS TIMESTAMP)"))

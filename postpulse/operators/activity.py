@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.payload import epoch_to_timestamp, fill_deleted
+from postpulse.functions.payload import fill_deleted, utc_day_of_epoch
 
 
 def daily_activity(posts: DataFrame) -> DataFrame:
     """Per community and UTC day of creation: posts, score, comments, distinct authors."""
     dated = (posts.where(F.col("created_utc").isNotNull())
-             .withColumn("day", F.to_date(epoch_to_timestamp(F.col("created_utc")))))
+             .withColumn("day", utc_day_of_epoch(F.col("created_utc"))))
     return dated.groupBy("subreddit", "day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum("score"), F.lit(0)).cast("long").alias("total_score"),

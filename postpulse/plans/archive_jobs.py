@@ -104,9 +104,9 @@ def listing_snapshot_job(spark: SparkSession, data_dir: str, n: int = 25) -> Dat
 
 def top_posts_per_day_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Highest-scoring current posts of each UTC day of creation, across communities."""
-    from postpulse.functions.payload import epoch_to_timestamp
+    from postpulse.functions.payload import utc_day_of_epoch
     posts = (current(spark, data_dir).where(F.col("created_utc").isNotNull())
-             .withColumn("day", F.to_date(epoch_to_timestamp(F.col("created_utc")))))
+             .withColumn("day", utc_day_of_epoch(F.col("created_utc"))))
     order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
     return ranking.rank_within(posts, ["day"], order, k).select("day", "rank", "id", "subreddit", "score")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.payload import decode_payload, extract_title, parse_posts
+from postpulse.functions.payload import decode_payload, extract_title, parse_posts, utc_hour
 from postpulse.operators import approx, messages
 from postpulse.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def hourly_sentiment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from postpulse.plans.common import lexicon
     parsed = parse_posts(raw_messages(spark, data_dir)).select("timestamp", "subreddit", "title")
     labelled = with_sentiment(parsed, lexicon(spark, data_dir)).where(F.col("title").isNotNull())
-    counts = labelled.groupBy("subreddit", F.date_trunc("hour", "timestamp").alias("hour"), "sentiment").agg(
+    counts = labelled.groupBy("subreddit", utc_hour(F.col("timestamp")).alias("hour"), "sentiment").agg(
         F.count(F.lit(1)).alias("messages"))
     per_hour = Window.partitionBy("subreddit", "hour")
     return counts.withColumn("share", F.col("messages") / F.sum("messages").over(per_hour))

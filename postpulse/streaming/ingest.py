@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from postpulse import schemas
 from postpulse.functions import keywords as kw
-from postpulse.functions.payload import parse_posts, serialize_posts
+from postpulse.functions.payload import parse_posts, serialize_posts, utc_day
 from postpulse.operators.messages import MESSAGE_ID
 from postpulse.operators.posts import current_posts, normalize_posts
 from postpulse.operators.ranking import SORTS, default_as_of, rank_posts
@@ -127,7 +127,7 @@ def start_archive_by_day(messages: DataFrame, path: str, checkpoint: str,
     """Land distinct messages in a folder table partitioned by topic and UTC day of message time."""
     out = (deduplicate_messages(messages)
            .select("partition", "offset", "timestamp", "value", "topic",
-                   F.to_date("timestamp").alias("day")))
+                   utc_day(F.col("timestamp")).alias("day")))
     return start_append(out, path, checkpoint, trigger, partition_by=["topic", "day"])
 
 

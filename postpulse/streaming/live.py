@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
-from postpulse.functions.payload import parse_posts, title_preview
+from postpulse.functions.payload import parse_posts, title_preview, utc_day
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 
@@ -73,5 +73,5 @@ def keyword_day_hits(parsed: DataFrame, keywords: Sequence[str]) -> DataFrame:
     words = kw.distinct_keywords(keywords)
     hits = F.array(*[F.when(kw.title_matches(F.col("title"), [w]), F.lit(w)) for w in words])
     exploded = parsed.select(F.explode(F.array_compact(hits)).alias("keyword"),
-                             F.to_date("timestamp").alias("day"))
+                             utc_day(F.col("timestamp")).alias("day"))
     return exploded.groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("messages"))
