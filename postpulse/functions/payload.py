@@ -44,30 +44,41 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
 
 
-def parse_created(epoch: Column, text: Column) -> Column:
-    """``created_utc`` from a JSON number (epoch seconds) or ISO-8601 text with zone."""
-    iso = F.when(text.rlike(ISO_WITH_ZONE), F.expr("try_cast(__iso AS TIMESTAMP)"))
+# Variant types of a JSON number.
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def parse_created(created: Column) -> Column:
+    """``created_utc`` from its JSON value held as a variant.
+
+    A JSON number is an epoch in seconds (integer or fractional); a JSON
+    string is ISO-8601 text with a zone. Anything else, including a quoted
+    number, gives null.
+    """
+    kind = F.schema_of_variant(created)
+    number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    epoch = F.when(number, F.try_variant_get(created, "$", "double"))
+    text = F.when(kind == "STRING", F.try_variant_get(created, "$", "string"))
+    iso = F.when(text.rlike(ISO_WITH_ZONE), text.try_cast("timestamp"))
     return F.coalesce(epoch_to_timestamp(epoch), iso)
 
 
 def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Parse each envelope's payload into the canonical post fields.
 
-    The schema is declared. Keys match in exact case; integers outside the
-    32-bit range, quoted numbers and fractions give null for that field only;
-    a payload that is not a JSON object gives null fields. ``subreddit`` is
-    the payload's when it is a string, else the topic.
+    One ``from_json`` with a declared schema reads every field; keys match in
+    exact case; integers outside the 32-bit range, quoted numbers and
+    fractions give null for that field only; a payload that is not a JSON
+    object gives null fields. ``created_utc`` is read as a variant so a JSON
+    number and a JSON string can be told apart. ``subreddit`` is the
+    payload's when it is a string, else the topic.
     """
     text = decode_payload(F.col("value"))
-    parsed = (messages
-              .withColumn("__text", text)
-              .withColumn("__p", F.from_json("__text", schemas.PAYLOAD))
-              .withColumn("__e", F.from_json("__text", schemas.PAYLOAD_EPOCH))
-              .withColumn("__iso", F.col("__p.created_utc")))
+    parsed = messages.withColumn("__p", F.from_json(text, schemas.PAYLOAD))
     fields = []
     for name in schemas.POST_FIELDS:
         if name == "created_utc":
-            fields.append(parse_created(F.col("__e.created_utc"), F.col("__iso")).alias(name))
+            fields.append(parse_created(F.col("__p.created_utc")).alias(name))
         elif name == "subreddit":
             fields.append(F.coalesce(F.col("__p.subreddit"), F.col("topic")).alias(name))
         else:

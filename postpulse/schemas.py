@@ -33,16 +33,13 @@ CANONICAL_POST = T.StructType([
     T.StructField("subreddit", T.StringType()),
 ])
 
-# Payload as parsed from JSON: created_utc is read as text and decoded later,
-# since it may be an integer epoch, a fractional epoch or ISO-8601 text.
+# Payload as parsed from JSON: created_utc is kept as a variant and decoded
+# later, since it may be an integer epoch, a fractional epoch or ISO-8601 text.
 PAYLOAD = T.StructType([
-    f if f.name != "created_utc" else T.StructField("created_utc", T.StringType())
+    f if f.name != "created_utc" else T.StructField("created_utc", T.VariantType())
     for f in CANONICAL_POST.fields
 ])
 
-# The same key read as a JSON number only; quoted text gives null.
-PAYLOAD_EPOCH = T.StructType([T.StructField("created_utc", T.DoubleType())])
-
 POST_ARCHIVE = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("subreddit", T.StringType()),
