@@ -185,13 +185,37 @@ def with_sort_key(posts: DataFrame, sort: str, as_of: Column | None = None,
     raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
 
 
+def stack_sort_keys(posts: DataFrame, sorts: Sequence[str], as_of: Column | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """One row per post and sort with that sort's key: ``subreddit, id, *keep, sort, __key``.
+
+    Every sort's key is computed from the same row, so the posts are read
+    and shuffled once for all sorts; rising keeps only posts 0 to 24 hours
+    old at ``as_of``.
+    """
+    keyed = posts
+    entries = []
+    for sort in sorts:
+        keyed, _ = with_sort_key(keyed, sort, as_of, keep_all=True)
+        keyed = keyed.withColumnRenamed("__key", f"__key_{sort}").withColumnRenamed("__eligible", f"__ok_{sort}")
+        entries.append(F.struct(F.lit(sort).alias("sort"), F.col(f"__key_{sort}").alias("key"),
+                                F.col(f"__ok_{sort}").alias("ok")))
+    stacked = keyed.select("subreddit", "id", *keep, F.explode(F.array(*entries)).alias("__s"))
+    return (stacked.where(F.col("__s.ok"))
+            .select("subreddit", "id", *keep, F.col("__s.sort").alias("sort"), F.col("__s.key").alias("__key")))
+
+
+def sort_order() -> list[Column]:
+    """Ranking order of keyed posts: key descending (nulls last), then id."""
+    return [F.col("__key").desc_nulls_last(), F.col("id").asc_nulls_last()]
+
+
 def rank_posts(posts: DataFrame, sort: str, n: int = 0, as_of: Column | None = None,
                group: str = "subreddit") -> DataFrame:
     """Rank current posts within each ``group`` by ``sort``; ties go to the smaller id."""
     if sort not in SORTS:
         raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
     keyed, key_name = with_sort_key(posts, sort, as_of)
-    order = [F.col("__key").desc_nulls_last(), F.col("id").asc_nulls_last()]
-    ranked = rank_within(keyed, [group], order, n)
+    ranked = rank_within(keyed, [group], sort_order(), n)
     cols = [group, "id", "rank"] + ([F.col("__key").alias(key_name)] if key_name else [])
     return ranked.select(*cols)

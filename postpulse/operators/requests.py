@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.keywords import is_valid_regex, pattern_column
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
-from postpulse.operators.ranking import SORTS, rank_within, with_sort_key
+from postpulse.operators.ranking import SORTS, sort_order, rank_within, stack_sort_keys
 from postpulse.operators.sizing import broadcast_if_small
 
 DEFAULT_LIMIT = 100
@@ -67,19 +67,8 @@ def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, l
         posts.join(broadcast_if_small(wanted, 1_000_000), "subreddit", "left_semi")
         .select("id", "subreddit", "score", "created_utc", "ups", "downs", "num_comments", "title"),
         lexicon)
-    keyed = base
-    keys = []
-    for sort in sorts:
-        keyed, _ = with_sort_key(keyed, sort, as_of, keep_all=True)
-        keyed = (keyed.withColumnRenamed("__key", f"__key_{sort}")
-                 .withColumnRenamed("__eligible", f"__ok_{sort}"))
-        keys.append(F.struct(F.lit(sort).alias("sort"), F.col(f"__key_{sort}").alias("key"),
-                             F.col(f"__ok_{sort}").alias("ok")))
-    stacked = (keyed.select("id", "subreddit", "title", "sentiment", "ups", "downs", "num_comments",
-                            F.explode(F.array(*keys)).alias("__s"))
-               .where(F.col("__s.ok"))
-               .select("*", F.col("__s.sort").alias("sort"), F.col("__s.key").alias("__key")).drop("__s"))
-    order = [F.col("__key").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    stacked = stack_sort_keys(base, sorts, as_of, keep=["title", "sentiment", "ups", "downs", "num_comments"])
+    order = sort_order()
     limited = any(r["n"] > 0 for r in plan)
     unlimited = any(r["m"] <= 0 for r in plan)
     if limited and unlimited:

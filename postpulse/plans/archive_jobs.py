@@ -90,16 +90,15 @@ rank_rising_job = rank_job("rising")
 
 
 def listing_snapshot_job(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
-    """First ``n`` posts of every community under each of the five sorts, as one table."""
+    """First ``n`` posts of every community under each of the five sorts, as one table.
+
+    The five keys are stacked as rows and ranked in one window over
+    ``(subreddit, sort)``, so the archive is shuffled once for all sorts.
+    """
     arch = archive(spark, data_dir)
-    posts = ranking_input(arch)
-    as_of = ranking.default_as_of(arch)
-    parts = [ranking.rank_posts(posts, s, n, as_of).select(
-        "subreddit", F.lit(s).alias("sort"), "rank", "id") for s in ranking.SORTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stacked = ranking.stack_sort_keys(ranking_input(arch), ranking.SORTS, ranking.default_as_of(arch))
+    ranked = ranking.rank_within(stacked, ["subreddit", "sort"], ranking.sort_order(), n)
+    return ranked.select("subreddit", "sort", "rank", "id")
 
 
 def top_posts_per_day_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

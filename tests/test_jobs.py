@@ -98,3 +98,12 @@ def test_author_sentiment_profile(spark, sf001):
     assert set(out) == set(want)
     for a, c in want.items():
         assert (out[a]["good"], out[a]["neutral"], out[a]["bad"]) == (c["good"], c["neutral"], c["bad"])
+
+
+def test_listing_snapshot_equals_each_rank_job(spark, sf001):
+    got = sorted(map(tuple, A.listing_snapshot_job(spark, sf001, n=25).collect()))
+    want = []
+    for sort in ("hot", "top", "new", "controversial", "rising"):
+        ranked = getattr(A, f"rank_{sort}_job")(spark, sf001, n=25)
+        want += [(r["subreddit"], sort, r["rank"], r["id"]) for r in ranked.collect()]
+    assert got == sorted(want)
