@@ -97,3 +97,8 @@ s AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "off
 SELECT topic, partition, "offset", timestamp,
   (epoch_us(prev_max) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
 FROM s WHERE timestamp < prev_max"""
+
+TITLE_TEXT_SQL = """SELECT topic, partition, "offset",
+  coalesce(CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN json_extract_string(t, '$.title') END, ' ')
+  AS title_text
+FROM (SELECT topic, partition, "offset", decode(value) AS t FROM post_messages)"""

@@ -305,3 +305,18 @@ DISTINCT_MESSAGES_SQL = """SELECT DISTINCT topic, partition, "offset", timestamp
 
 MESSAGES_BY_DAY_SQL = """SELECT DISTINCT topic, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
   partition, "offset", timestamp, value FROM post_messages"""
+
+_JSON_OBJECT = "json_valid(t) AND json_type(t) = 'OBJECT'"
+
+KEYWORD_DAY_HITS_SQL = f"""WITH m AS (SELECT timestamp, decode(value) AS t FROM post_messages),
+p AS (SELECT timestamp, CASE WHEN {_JSON_OBJECT} THEN json_extract_string(t, '$.title') END AS title FROM m),
+k AS (SELECT unnest(['spark', 'kafka', 'python', 'football', 'space']) AS keyword)
+SELECT keyword, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages
+FROM p JOIN k ON regexp_matches(p.title, '(' || k.keyword || ')') GROUP BY 1, 2"""
+
+MINUTE_COUNTS_BY_SUBREDDIT_SQL = f"""WITH m AS (SELECT topic, timestamp, decode(value) AS t FROM post_messages),
+s AS (SELECT timestamp, coalesce(CASE WHEN {_JSON_OBJECT} THEN json_extract_string(t, '$.subreddit') END,
+  topic) AS subreddit FROM m)
+SELECT date_trunc('minute', timestamp AT TIME ZONE 'UTC') AS window_start,
+  date_trunc('minute', timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end, subreddit, count(*) AS count
+FROM s GROUP BY 1, 2, 3"""

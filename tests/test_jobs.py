@@ -36,6 +36,9 @@ CHECKED = [
     (T.posts_per_minute_job, T.MINUTE_COUNTS_SQL),
     (T.dedupe_message_stream_job, T.DISTINCT_MESSAGES_SQL),
     (T.archive_messages_by_day_job, T.MESSAGES_BY_DAY_SQL),
+    (T.keyword_hits_per_day_job, T.KEYWORD_DAY_HITS_SQL),
+    (T.posts_per_minute_by_subreddit_job, T.MINUTE_COUNTS_BY_SUBREDDIT_SQL),
+    (M.extract_title_job, M.TITLE_TEXT_SQL),
 ]
 
 
