@@ -15,7 +15,7 @@ from postpulse.operators import activity, approx, ranking, terms
 from postpulse.operators.engagement import engagement_totals
 from postpulse.operators.posts import (distinct_comments, nest_comments, normalize_comments,
                                        normalize_posts)
-from postpulse.plans.common import archive, current, lexicon
+from postpulse.plans.common import DUCKDB_SCORER_CTE, archive, current, engagement_sql, lexicon
 from postpulse.sources.tables import read_table
 
 BY_KEYWORD_DEFAULT = ("spark", "kafka", "python", "football", "space")
@@ -392,3 +392,39 @@ k AS (SELECT subreddit, count(*) AS n,
 SELECT s.subreddit, coalesce(k.n, 0) AS token_count, coalesce(k.known, 0) AS known_count,
   CASE WHEN coalesce(k.n, 0) > 0 THEN k.known / k.n END AS known_share
 FROM s LEFT JOIN k ON k.subreddit = s.subreddit"""
+
+_SCORED_CURRENT = (CURRENT_POSTS_SQL + ",\nk AS (SELECT id AS key, * FROM cur),\n"
+                   "src AS (SELECT key, title AS text FROM k),\n" + DUCKDB_SCORER_CTE)
+
+COMPOUND_SCORES_SQL = _SCORED_CURRENT + "\nSELECT key AS id, compound FROM labelled"
+
+TITLE_LABELS_SQL = _SCORED_CURRENT + "\nSELECT key AS id, sentiment FROM labelled"
+
+KEYWORD_SENTIMENT_SQL = (CURRENT_POSTS_SQL + ",\nk AS (SELECT id AS key, * FROM cur "
+                         "WHERE regexp_matches(title, '(spark)|(kafka)')),\n"
+                         "src AS (SELECT key, title AS text FROM k),\n" + DUCKDB_SCORER_CTE + "\n"
+                         + engagement_sql("", "k"))
+
+SUBREDDIT_SENTIMENT_SQL = _SCORED_CURRENT + "\n" + engagement_sql("p.subreddit", "k")
+
+PER_KEYWORD_SENTIMENT_SQL = _SCORED_CURRENT + """
+SELECT w.keyword, l.sentiment, count(*) AS sentiment_count,
+  CAST(coalesce(sum(p.ups), 0) AS BIGINT) AS total_ups, CAST(coalesce(sum(p.downs), 0) AS BIGINT) AS total_downs,
+  CAST(coalesce(sum(p.num_comments), 0) AS BIGINT) AS total_num_comments
+FROM k p JOIN labelled l ON l.key = p.key
+JOIN (SELECT unnest(['spark', 'kafka', 'python', 'football', 'space']) AS keyword) w
+  ON regexp_matches(p.title, '(' || w.keyword || ')')
+WHERE l.sentiment IS NOT NULL GROUP BY 1, 2"""
+
+COMMENT_SENTIMENT_SQL = """WITH c AS (SELECT DISTINCT * FROM post_comments WHERE NOT is_more),
+k AS (SELECT id AS key, post_id, ups, downs,
+  CASE WHEN body IS NULL OR body = '' THEN 'Deleted' ELSE body END AS body FROM c),
+src AS (SELECT key, body AS text FROM k),
+""" + DUCKDB_SCORER_CTE + """
+SELECT p.post_id, l.sentiment, count(*) AS comment_count, CAST(coalesce(sum(p.ups), 0) AS BIGINT) AS total_ups,
+  CAST(coalesce(sum(p.downs), 0) AS BIGINT) AS total_downs
+FROM k p JOIN labelled l ON l.key = p.key WHERE l.sentiment IS NOT NULL GROUP BY 1, 2"""
+
+RATINGS_CONFUSION_SQL = _SCORED_CURRENT + """
+SELECT r.label AS rated, l.sentiment AS predicted, count(*) AS ratings
+FROM title_ratings r JOIN labelled l ON l.key = r.post_id WHERE l.sentiment IS NOT NULL GROUP BY 1, 2"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.payload import decode_payload, extract_title, parse_posts, utc_hour
 from postpulse.operators import approx, messages
+from postpulse.plans.common import DUCKDB_MESSAGES_CTE
 from postpulse.sources.tables import read_table
 
 
@@ -102,3 +103,13 @@ TITLE_TEXT_SQL = """SELECT topic, partition, "offset",
   coalesce(CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN json_extract_string(t, '$.title') END, ' ')
   AS title_text
 FROM (SELECT topic, partition, "offset", decode(value) AS t FROM post_messages)"""
+
+REJECTION_COUNTS_SQL = "WITH " + DUCKDB_MESSAGES_CTE + """,
+r AS (SELECT topic, CASE WHEN o IS NULL THEN 'not_object'
+  WHEN NOT list_contains(json_keys(o), 'id') THEN 'missing_id'
+  WHEN NOT list_contains(json_keys(o), 'title') THEN 'missing_title'
+  WHEN NOT list_contains(json_keys(o), 'selftext') THEN 'missing_selftext'
+  WHEN NOT list_contains(json_keys(o), 'num_comments') THEN 'missing_num_comments'
+  WHEN NOT list_contains(json_keys(o), 'ups') THEN 'missing_ups'
+  WHEN NOT list_contains(json_keys(o), 'downs') THEN 'missing_downs' END AS reason FROM obj)
+SELECT topic, reason, count(*) AS messages FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""

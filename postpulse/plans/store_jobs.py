@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import with_sentiment
 from postpulse.operators.engagement import engagement_totals
-from postpulse.plans.common import lexicon
+from postpulse.plans.common import DUCKDB_SCORER_CTE, engagement_sql, lexicon
 from postpulse.sources.tables import read_table
 
 
@@ -65,3 +65,12 @@ STORED_LISTING_SQL = "SELECT local_id, reddit_id, title, selftext, subreddit FRO
 REPEATED_STORED_SQL = """SELECT reddit_id, count(*) AS copies, min(local_id) AS first_local_id,
   max(local_id) AS last_local_id
 FROM stored_posts WHERE reddit_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+_SCORED_STORED = ("WITH k AS (SELECT local_id AS key, * FROM stored_posts),\n"
+                  "src AS (SELECT key, title AS text FROM k),\n" + DUCKDB_SCORER_CTE)
+
+STORED_TOTALS_SQL = _SCORED_STORED + "\n" + engagement_sql("", "k")
+
+STORED_BATCH_TOTALS_SQL = _SCORED_STORED + "\n" + engagement_sql("p.batch_id", "k")
+
+STORED_LABELS_SQL = _SCORED_STORED + "\nSELECT key AS local_id, sentiment FROM labelled"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts
-from postpulse.plans.common import archive, lexicon
+from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_SCORER_CTE, archive, engagement_sql, lexicon
 from postpulse.session import run_dir
 from postpulse.sources.tables import read_table
 from postpulse.sources.topics import message_stream
@@ -320,3 +320,27 @@ s AS (SELECT timestamp, coalesce(CASE WHEN {_JSON_OBJECT} THEN json_extract_stri
 SELECT date_trunc('minute', timestamp AT TIME ZONE 'UTC') AS window_start,
   date_trunc('minute', timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end, subreddit, count(*) AS count
 FROM s GROUP BY 1, 2, 3"""
+
+_SCORED_MESSAGES = ("WITH " + DUCKDB_MESSAGES_CTE + ",\nsrc AS (SELECT key, title AS text FROM parsed),\n"
+                    + DUCKDB_SCORER_CTE)
+
+MESSAGE_SENTIMENT_TOTALS_SQL = _SCORED_MESSAGES + "\n" + engagement_sql("", "parsed")
+
+SUBREDDIT_MESSAGE_TOTALS_SQL = _SCORED_MESSAGES + "\n" + engagement_sql("p.subreddit", "parsed")
+
+LABEL_MINUTE_COUNTS_SQL = _SCORED_MESSAGES + """
+SELECT date_trunc('minute', p.timestamp AT TIME ZONE 'UTC') AS window_start,
+  date_trunc('minute', p.timestamp AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end,
+  l.sentiment, count(*) AS count
+FROM parsed p JOIN labelled l ON l.key = p.key WHERE l.sentiment IS NOT NULL GROUP BY 1, 2, 3"""
+
+_SCORED_FILTERED = ("WITH " + DUCKDB_MESSAGES_CTE + ",\n"
+                    "f AS (SELECT * FROM parsed WHERE regexp_matches(title, '(spark)|(kafka)')),\n"
+                    "src AS (SELECT key, title AS text FROM f),\n" + DUCKDB_SCORER_CTE)
+
+FILTERED_SENTIMENT_TOTALS_SQL = _SCORED_FILTERED + "\n" + engagement_sql("", "f")
+
+FEED_ROWS_SQL = _SCORED_FILTERED + """
+SELECT p.topic, p.partition, p."offset", p.timestamp, substring(p.title, 1, 50) AS title, l.sentiment,
+  p.ups, p.downs, p.num_comments
+FROM f p JOIN labelled l ON l.key = p.key"""

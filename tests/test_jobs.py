@@ -39,6 +39,23 @@ CHECKED = [
     (T.keyword_hits_per_day_job, T.KEYWORD_DAY_HITS_SQL),
     (T.posts_per_minute_by_subreddit_job, T.MINUTE_COUNTS_BY_SUBREDDIT_SQL),
     (M.extract_title_job, M.TITLE_TEXT_SQL),
+    (M.rejected_message_report_job, M.REJECTION_COUNTS_SQL),
+    (A.score_sentiment_job, A.COMPOUND_SCORES_SQL),
+    (A.label_sentiment_job, A.TITLE_LABELS_SQL),
+    (A.sentiment_sql_function_job, A.TITLE_LABELS_SQL),
+    (A.keyword_sentiment_report_job, A.KEYWORD_SENTIMENT_SQL),
+    (A.sentiment_totals_by_subreddit_job, A.SUBREDDIT_SENTIMENT_SQL),
+    (A.sentiment_totals_by_keyword_job, A.PER_KEYWORD_SENTIMENT_SQL),
+    (A.comment_sentiment_totals_job, A.COMMENT_SENTIMENT_SQL),
+    (A.sentiment_vs_ratings_job, A.RATINGS_CONFUSION_SQL),
+    (S.sentiment_totals_job, S.STORED_TOTALS_SQL),
+    (S.stored_sentiment_by_batch_job, S.STORED_BATCH_TOTALS_SQL),
+    (S.label_stored_posts_job, S.STORED_LABELS_SQL),
+    (T.running_sentiment_totals_job, T.MESSAGE_SENTIMENT_TOTALS_SQL),
+    (T.running_totals_by_subreddit_job, T.SUBREDDIT_MESSAGE_TOTALS_SQL),
+    (T.sentiment_per_minute_job, T.LABEL_MINUTE_COUNTS_SQL),
+    (T.live_sentiment_dashboard_job, T.FILTERED_SENTIMENT_TOTALS_SQL),
+    (T.sentiment_feed_job, T.FEED_ROWS_SQL),
 ]
 
 
