@@ -108,6 +108,24 @@ parsed AS (
   FROM obj)"""
 
 
+# Every canonical field of the parsed messages in DuckDB, as relation ``pp``;
+# follows DUCKDB_MESSAGES_CTE in the same WITH clause.
+DUCKDB_POSTS_CTE = r"""pp AS (
+  SELECT p.key, p.topic, p.partition, p."offset", p.timestamp, p.title,
+    json_extract_string(b.o, '$.selftext') AS selftext, json_extract_string(b.o, '$.url') AS url,
+    CASE WHEN json_type(b.o, '$.score') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract_string(b.o, '$.score') AS INTEGER) END AS score,
+    json_extract_string(b.o, '$.authorName') AS authorName, json_extract_string(b.o, '$.id') AS id,
+    CASE WHEN json_type(b.o, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN make_timestamp(CAST(round(CAST(json_extract_string(b.o, '$.created_utc') AS DOUBLE) * 1000000) AS BIGINT))
+      WHEN json_type(b.o, '$.created_utc') = 'VARCHAR'
+       AND regexp_matches(json_extract_string(b.o, '$.created_utc'),
+         '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$')
+      THEN CAST(TRY_CAST(json_extract_string(b.o, '$.created_utc') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS created_utc,
+    json_extract_string(b.o, '$.permalink') AS permalink, p.ups, p.downs, p.num_comments, p.subreddit
+  FROM parsed p JOIN obj b ON b.key = p.key)"""
+
+
 def engagement_sql(keys: str, source: str) -> str:
     """DuckDB totals per ``keys`` and label over ``source`` joined to ``labelled``."""
     return (f"SELECT {keys}{', ' if keys else ''}l.sentiment, count(*) AS sentiment_count, "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.payload import decode_payload, extract_title, parse_posts, utc_hour
 from postpulse.operators import approx, messages
-from postpulse.plans.common import DUCKDB_MESSAGES_CTE
+from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE
 from postpulse.sources.tables import read_table
 
 
@@ -113,3 +113,16 @@ r AS (SELECT topic, CASE WHEN o IS NULL THEN 'not_object'
   WHEN NOT list_contains(json_keys(o), 'ups') THEN 'missing_ups'
   WHEN NOT list_contains(json_keys(o), 'downs') THEN 'missing_downs' END AS reason FROM obj)
 SELECT topic, reason, count(*) AS messages FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+_PARSED_POSTS = "WITH " + DUCKDB_MESSAGES_CTE + ",\n" + DUCKDB_POSTS_CTE
+
+PARSED_POSTS_SQL = _PARSED_POSTS + """
+SELECT topic, partition, "offset", timestamp, title, selftext, url, score, authorName, id, created_utc, permalink,
+  ups, downs, num_comments, subreddit FROM pp"""
+
+INGEST_LAG_SQL = _PARSED_POSTS + """
+SELECT subreddit, count(*) AS messages,
+  min((epoch_us(timestamp) - epoch_us(created_utc)) / 1e6) AS min_lag_seconds,
+  avg((epoch_us(timestamp) - epoch_us(created_utc)) / 1e6) AS avg_lag_seconds,
+  max((epoch_us(timestamp) - epoch_us(created_utc)) / 1e6) AS max_lag_seconds
+FROM pp WHERE created_utc IS NOT NULL GROUP BY 1"""

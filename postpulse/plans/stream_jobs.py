@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts
-from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_SCORER_CTE, archive, engagement_sql, lexicon
+from postpulse.plans.common import (DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE, DUCKDB_SCORER_CTE, archive,
+                                    engagement_sql, lexicon)
 from postpulse.session import run_dir
 from postpulse.sources.tables import read_table
 from postpulse.sources.topics import message_stream
@@ -344,3 +345,15 @@ FEED_ROWS_SQL = _SCORED_FILTERED + """
 SELECT p.topic, p.partition, p."offset", p.timestamp, substring(p.title, 1, 50) AS title, l.sentiment,
   p.ups, p.downs, p.num_comments
 FROM f p JOIN labelled l ON l.key = p.key"""
+
+_PARSED_POSTS = "WITH " + DUCKDB_MESSAGES_CTE + ",\n" + DUCKDB_POSTS_CTE
+
+FILTERED_POSTS_SQL = _PARSED_POSTS + """
+SELECT topic, partition, "offset", title, selftext, url, score, authorName, id, created_utc, permalink,
+  ups, downs, num_comments, subreddit FROM pp WHERE regexp_matches(title, '(spark)|(kafka)')"""
+
+LATEST_POSTS_SQL = _PARSED_POSTS + """,
+g AS (SELECT id, arg_max(pp, (timestamp, "offset", topic, partition)) AS r, count(*) AS messages
+  FROM pp WHERE id IS NOT NULL GROUP BY id)
+SELECT r.title, r.selftext, r.url, r.score, r.authorName, r.id, r.created_utc, r.permalink, r.ups, r.downs,
+  r.num_comments, r.subreddit, r.timestamp AS last_seen, messages FROM g"""

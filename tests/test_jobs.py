@@ -56,6 +56,10 @@ CHECKED = [
     (T.sentiment_per_minute_job, T.LABEL_MINUTE_COUNTS_SQL),
     (T.live_sentiment_dashboard_job, T.FILTERED_SENTIMENT_TOTALS_SQL),
     (T.sentiment_feed_job, T.FEED_ROWS_SQL),
+    (M.parse_posts_job, M.PARSED_POSTS_SQL),
+    (M.ingest_lag_by_subreddit_job, M.INGEST_LAG_SQL),
+    (T.keyword_filter_stream_job, T.FILTERED_POSTS_SQL),
+    (T.upsert_post_snapshot_job, T.LATEST_POSTS_SQL),
 ]
 
 
