@@ -428,3 +428,14 @@ FROM k p JOIN labelled l ON l.key = p.key WHERE l.sentiment IS NOT NULL GROUP BY
 RATINGS_CONFUSION_SQL = _SCORED_CURRENT + """
 SELECT r.label AS rated, l.sentiment AS predicted, count(*) AS ratings
 FROM title_ratings r JOIN labelled l ON l.key = r.post_id WHERE l.sentiment IS NOT NULL GROUP BY 1, 2"""
+
+AUTHOR_PROFILE_SQL = (CURRENT_POSTS_SQL + ",\nk AS (SELECT id AS key, coalesce(author, 'Deleted') AS authorName, "
+                      "title FROM cur WHERE title IS NOT NULL),\nsrc AS (SELECT key, title AS text FROM k),\n"
+                      + DUCKDB_SCORER_CTE + """,
+c AS (SELECT p.authorName, count(*) AS posts,
+  count(*) FILTER (WHERE l.sentiment = 'good') AS good,
+  count(*) FILTER (WHERE l.sentiment = 'neutral') AS neutral,
+  count(*) FILTER (WHERE l.sentiment = 'bad') AS bad
+  FROM k p JOIN labelled l ON l.key = p.key GROUP BY 1 HAVING count(*) >= 3)
+SELECT authorName, posts, good, neutral, bad, good / posts AS good_share, neutral / posts AS neutral_share,
+  bad / posts AS bad_share FROM c""")

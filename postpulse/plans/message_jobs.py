@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.payload import decode_payload, extract_title, parse_posts, utc_hour
 from postpulse.operators import approx, messages
-from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE
+from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE, DUCKDB_SCORER_CTE
 from postpulse.sources.tables import read_table
 
 
@@ -126,3 +126,13 @@ SELECT subreddit, count(*) AS messages,
   avg((epoch_us(timestamp) - epoch_us(created_utc)) / 1e6) AS avg_lag_seconds,
   max((epoch_us(timestamp) - epoch_us(created_utc)) / 1e6) AS max_lag_seconds
 FROM pp WHERE created_utc IS NOT NULL GROUP BY 1"""
+
+_SCORED_MESSAGES = ("WITH " + DUCKDB_MESSAGES_CTE + ",\nsrc AS (SELECT key, title AS text FROM parsed),\n"
+                    + DUCKDB_SCORER_CTE)
+
+HOURLY_SHARE_SQL = _SCORED_MESSAGES + """,
+c AS (SELECT p.subreddit, date_trunc('hour', p.timestamp AT TIME ZONE 'UTC') AS hour, l.sentiment,
+  count(*) AS messages FROM parsed p JOIN labelled l ON l.key = p.key
+  WHERE p.title IS NOT NULL GROUP BY 1, 2, 3)
+SELECT subreddit, hour, sentiment, messages,
+  messages / sum(messages) OVER (PARTITION BY subreddit, hour) AS share FROM c"""

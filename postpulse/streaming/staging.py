@@ -8,6 +8,13 @@ Layout under one root folder, tied to one checkpoint:
 * ``quarantine``: rejected messages with their reason, by ``batch_id``.
 * ``ids``: the highest local id given out by each batch. It lives outside
   the purged data, so ids keep rising after a purge and are never reused.
+* ``purged``: the batches removed by purges, so a new session that recovers
+  the table's partitions from its folder drops them again.
+
+A purge removes a snapshot's batches with two operations whatever their
+number: one dynamic-overwrite write replaces each purged partition's files
+with a single tombstone row (null ``local_id``; readers skip it), and one
+``DROP PARTITION`` statement removes the partitions from the table.
 * ``checkpoint``: the stream's offsets; batch ids restart with a new
   checkpoint, so a store never changes checkpoint.
 """
@@ -78,6 +85,10 @@ class StagingStore:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def purged_path(self) -> str:
+        return f"{self.root}/purged"
+
     def create(self) -> "StagingStore":
         """Create the table if absent; rows already in its folder are kept."""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STORED_POST.fields)
@@ -88,10 +99,25 @@ class StagingStore:
         except Exception as err:
             if "does not exist" not in str(err) and "FileNotFound" not in str(err):
                 raise
+        self._drop_partitions(self._purged_batches())
         return self
 
+    def _purged_batches(self) -> list[int]:
+        try:
+            log = self.spark.read.schema(ID_LOG).parquet(self.purged_path)
+        except Exception:
+            return []
+        return [r[0] for r in log.select("batch_id").distinct().collect()]
+
+    def _drop_partitions(self, batch_ids: list[int], chunk: int = 500) -> None:
+        ids = sorted(set(int(b) for b in batch_ids))
+        for i in range(0, len(ids), chunk):
+            specs = ", ".join(f"PARTITION (batch_id = {b})" for b in ids[i:i + chunk])
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {specs}")
+
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).select(*STORED_COLUMNS)
+        """Stored rows; tombstones of purged batches are skipped."""
+        return self.spark.table(self.table).where(F.col("local_id").isNotNull()).select(*STORED_COLUMNS)
 
     def batches(self) -> list[int]:
         """Batch ids with committed rows, from the table's partition list."""
@@ -121,7 +147,13 @@ class StagingStore:
          .partitionBy("batch_id").parquet(self.ids_path))
 
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate one micro-batch of envelopes; store accepted posts, quarantine the rest."""
+        """Validate one micro-batch of envelopes; store accepted posts, quarantine the rest.
+
+        A batch already reported and purged by a cycle is not stored again
+        when the stream retries it.
+        """
+        if batch_id in set(self._purged_batches()):
+            return
         checked = batch.withColumn("reason", rejection_reason(F.col("value"))).persist()
         try:
             rejected = checked.where(F.col("reason").isNotNull()).select(
@@ -166,12 +198,24 @@ class StagingStore:
 
     def purge(self, batch_ids: list[int]) -> None:
         """Remove exactly the rows of the given batches."""
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in schemas.STORED_POST.fields if f.name != "batch_id")
-        for b in batch_ids:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(b)}) "
-                           f"SELECT {empty} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION (batch_id = {int(b)})")
+        ids = sorted(set(int(b) for b in batch_ids))
+        if not ids:
+            return
+        tombstones = self.spark.createDataFrame(
+            [(None,) * (len(STORED_COLUMNS) - 1) + (b,) for b in ids], schemas.STORED_POST)
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode_key, None)
+        self.spark.conf.set(mode_key, "dynamic")
+        try:
+            tombstones.write.mode("overwrite").insertInto(self.table)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(mode_key)
+            else:
+                self.spark.conf.set(mode_key, previous)
+        (self.spark.createDataFrame([(None, b) for b in ids], ID_LOG)
+         .write.mode("append").parquet(self.purged_path))
+        self._drop_partitions(ids)
 
 
 def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s: float = 0.0,
@@ -196,6 +240,9 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
         if not snapshot:
             break
         rows = store.read().where(F.col("batch_id").isin(snapshot))
+        if rows.limit(1).count() == 0:
+            store.purge(snapshot)
+            break
         totals = engagement_totals(with_sentiment(
             rows.select("title", "ups", "downs", "num_comments"), lexicon))
         (totals.withColumn("cycle", F.lit(cycle))

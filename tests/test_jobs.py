@@ -60,6 +60,8 @@ CHECKED = [
     (M.ingest_lag_by_subreddit_job, M.INGEST_LAG_SQL),
     (T.keyword_filter_stream_job, T.FILTERED_POSTS_SQL),
     (T.upsert_post_snapshot_job, T.LATEST_POSTS_SQL),
+    (A.author_sentiment_profile_job, A.AUTHOR_PROFILE_SQL),
+    (M.hourly_sentiment_share_job, M.HOURLY_SHARE_SQL),
 ]
 
 
