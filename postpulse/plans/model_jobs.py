@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.operators.classifier import majority_labels, predict, train
 from postpulse.plans.common import current, lexicon
@@ -12,10 +16,31 @@ from postpulse.session import work_dir
 from postpulse.sources.tables import read_table
 
 
-def default_model_path(spark: SparkSession) -> str:
+REGISTRY = T.StructType([
+    T.StructField("trained_at", T.TimestampType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def models_root(spark: SparkSession) -> str:
     return f"{work_dir(spark)}/models/title_sentiment"
 
 
+def register_model(spark: SparkSession, root: str, path: str) -> None:
+    """Append a trained model's folder to the registry; earlier models stay."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(now, path)], REGISTRY).write.mode("append").parquet(f"{root}/registry")
+
+
+def latest_model(spark: SparkSession, root: str) -> str | None:
+    try:
+        reg = spark.read.schema(REGISTRY).parquet(f"{root}/registry")
+    except Exception:
+        return None
+    row = reg.orderBy(F.col("trained_at").desc()).select("path").first()
+    return row["path"] if row else None
+
+
 def rated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated current posts with a title: ``post_id, title, majority``."""
     labels = majority_labels(read_table(spark, data_dir, "title_ratings"))
@@ -31,12 +56,22 @@ def is_held_out(post_id) -> F.Column:
 
 def train_title_sentiment_classifier_job(spark: SparkSession, data_dir: str,
                                          model_path: str | None = None) -> DataFrame:
-    """Fit on posts whose id does not end in a digit, save the model, report held-out predictions."""
+    """Fit on posts whose id does not end in a digit, save the model, report held-out predictions.
+
+    The model goes to ``model_path``, or to a new folder under the work
+    folder that is then recorded as the latest model; nothing is overwritten.
+    """
     rated = rated_posts(spark, data_dir)
     training = rated.where(~is_held_out(F.col("post_id")))
     held_out = rated.where(is_held_out(F.col("post_id")))
     model = train(training, lexicon(spark, data_dir))
-    model.write().overwrite().save(model_path or default_model_path(spark))
+    if model_path:
+        model.save(model_path)
+    else:
+        root = models_root(spark)
+        path = f"{root}/model-{uuid.uuid4().hex[:12]}"
+        model.save(path)
+        register_model(spark, root, path)
     return predict(model, held_out).select("post_id", "majority", "predicted")
 
 
@@ -44,13 +79,13 @@ def predict_title_sentiment_job(spark: SparkSession, data_dir: str,
                                 model_path: str | None = None) -> DataFrame:
     """Predicted label of every current post's title from the saved classifier.
 
-    The model is trained first when none is saved at ``model_path``.
+    Uses ``model_path``, else the latest registered model; one is trained
+    first when there is none.
     """
-    path = model_path or default_model_path(spark)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
-        train_title_sentiment_classifier_job(spark, data_dir, path)
-        model = PipelineModel.load(path)
+    path = model_path or latest_model(spark, models_root(spark))
+    if path is None:
+        train_title_sentiment_classifier_job(spark, data_dir)
+        path = latest_model(spark, models_root(spark))
+    model = PipelineModel.load(path)
     posts = current(spark, data_dir).select(F.col("id"), "subreddit", "title")
     return predict(model, posts).select("id", "subreddit", "predicted")
