@@ -66,13 +66,20 @@ def _sql_double(value: float) -> str:
     return repr(float(value)) + "D"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Word valences and modifier kinds, keyed by lower-case word."""
+    """Word valences and modifier kinds, keyed by lower-case word.
+
+    A lexicon within the inline bound is held as dictionaries and compiled
+    into the scoring expression. A larger one is kept as a DataFrame
+    ``table`` of entries ``(w, k, v)``, one row per lower-case word, and
+    batch jobs join titles' tokens to it instead.
+    """
 
     valences: dict[str, float]
     kinds: dict[str, str]
     words: frozenset[str] = frozenset()
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> "Lexicon":
@@ -83,9 +90,7 @@ class Lexicon:
         """
         rows = lexicon.select("word", "valence", "kind").limit(max_entries + 1).collect()
         if len(rows) > max_entries:
-            raise ValueError(
-                f"lexicon has more than {max_entries} entries; raise max_entries "
-                "only if executors can hold it in every task")
+            return cls({}, {}, frozenset(), table=entry_table(lexicon))
         valences: dict[str, float] = {}
         kinds: dict[str, str] = {}
         words: set[str] = set()
@@ -146,6 +151,22 @@ class Lexicon:
                 f"pmod(ascii({word}) * 31 + char_length({word}), {buckets}) + 1)[{word}]")
 
 
+def entry_table(lexicon: DataFrame) -> DataFrame:
+    """Lexicon entries ``(w, k, v)`` with the codes of :meth:`Lexicon.lookup_sql`, one row per word.
+
+    A valued word wins over a modifier of the same lower-case spelling.
+    """
+    kind = F.col("kind")
+    code = (F.when((kind == "word") & F.col("valence").isNotNull(), F.lit("w"))
+            .when(kind == "booster", F.lit("b")).when(kind == "dampener", F.lit("d"))
+            .when(kind == "negator", F.lit("n")))
+    entries = (lexicon.select(F.lower("word").alias("w"), code.alias("k"),
+                              F.when(kind == "word", F.col("valence")).alias("v"))
+               .where(F.col("w").isNotNull() & F.col("k").isNotNull()))
+    return (entries.groupBy("w").agg(F.max_by(F.struct("k", "v"), F.col("k") == "w").alias("e"))
+            .select("w", F.col("e.k").alias("k"), F.col("e.v").alias("v")))
+
+
 def tokens_sql(text: str) -> str:
     """SQL for the token array of ``text`` (rule 1)."""
     return (f"filter(transform(split({text}, '\\\\s+'), "
@@ -157,14 +178,16 @@ def _is_upper(tok: str) -> str:
     return f"({tok} = upper({tok}) AND {tok} <> lower({tok}))"
 
 
-def compound_sql(text: str, lexicon: Lexicon) -> str:
+def compound_sql(text: str, lexicon: Lexicon, entries_col: str | None = None) -> str:
     """SQL expression for the compound score of the string expression ``text``.
 
     Three nested one-element ``transform`` calls bind, per row: the tokens;
     their lower-cased forms and all-capitals flags; and their lexicon
     entries, the capital difference and the position of the first ``but``.
     One indexed ``transform`` then applies rules 3-6 to every token and an
-    ``aggregate`` sums the result.
+    ``aggregate`` sums the result. With ``entries_col`` the lexicon entries
+    of the tokens come from that array column (aligned with the tokens)
+    instead of the inline lookup.
     """
 
     def step(j: str) -> str:
@@ -199,6 +222,12 @@ def compound_sql(text: str, lexicon: Lexicon) -> str:
                 f"WHEN s < 0D THEN s - {amp} ELSE s END), u -> u / sqrt(u * u + "
                 f"{NORMALIZATION_ALPHA}D))[0], 4))[0]")
 
+    if entries_col:
+        lookup = f"coalesce({entries_col}, array())"
+    else:
+        if lexicon.table is not None:
+            raise ValueError("this lexicon is too large to inline; score with with_sentiment in a batch job")
+        lookup = f"transform(y.lw, w -> {lexicon.lookup_sql('w')})"
     tokens = f"named_struct('txt', {text}, 'tk', {tokens_sql(text)})"
     cased = (f"transform(array({tokens}), x -> named_struct('txt', x.txt, "
              f"'lw', transform(x.tk, t -> lower(t)), "
@@ -207,7 +236,7 @@ def compound_sql(text: str, lexicon: Lexicon) -> str:
               f"'ex', char_length(y.txt) - char_length(replace(y.txt, '!', '')), "
               f"'qu', char_length(y.txt) - char_length(replace(y.txt, '?', '')), "
               f"'lw', y.lw, 'up', y.up, "
-              f"'lk', transform(y.lw, w -> {lexicon.lookup_sql('w')}), "
+              f"'lk', {lookup}, "
               f"'cd', exists(y.up, b -> b) AND exists(y.up, b -> NOT b), "
               f"'bi', array_position(y.lw, 'but') - 1))[0]")
     return (f"CASE WHEN {text} IS NULL THEN CAST(NULL AS DOUBLE) ELSE "
@@ -244,11 +273,38 @@ def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "title",
     derives from it, so each text is scored once.
     """
     tmp = compound_col or "__compound"
-    out = df.withColumn(tmp, compound_score(text_col, lexicon))
+    if lexicon.table is not None:
+        out = _joined_compound(df, lexicon, text_col, tmp)
+    else:
+        out = df.withColumn(tmp, compound_score(text_col, lexicon))
     out = out.withColumn(label_col, label_from_compound(F.col(tmp)))
     return out if compound_col else out.drop(tmp)
 
 
+def _joined_compound(df: DataFrame, lexicon: Lexicon, text_col: str, out_col: str) -> DataFrame:
+    """Score with a lexicon too large to inline: tokens are joined to its entries.
+
+    Rows get a stable id (checkpointed once), tokens are exploded with their
+    positions and left-joined to the entry table, and each row's entries are
+    regrouped in token order; the same rule expression then runs on them.
+    Adaptive execution splits a skewed token key in the join.
+    """
+    if df.isStreaming:
+        raise ValueError("a lexicon too large to inline can only score batch data")
+    from postpulse.session import work_dir
+    work_dir(df.sparkSession)
+    base = df.withColumn("__row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    lowered = F.expr(f"transform({tokens_sql(f'`{text_col}`')}, t -> lower(t))")
+    toks = base.select("__row", F.posexplode(lowered).alias("__pos", "__w"))
+    looked = toks.join(lexicon.table, toks["__w"] == lexicon.table["w"], "left")
+    per_row = (looked.groupBy("__row")
+               .agg(F.sort_array(F.collect_list(F.struct("__pos", F.struct("k", "v").alias("e")))).alias("__l"))
+               .select("__row", F.transform("__l", lambda x: x["e"]).alias("__lk")))
+    joined = base.join(per_row, "__row", "left")
+    scored = joined.withColumn(out_col, F.expr(compound_sql(f"`{text_col}`", lexicon, entries_col="__lk")))
+    return scored.drop("__row", "__lk")
+
+
 def register_sentiment_function(spark: SparkSession, lexicon: Lexicon,
                                 name: str = "sentiment") -> str:
     """Register ``name(text STRING) RETURNS STRING`` as a temporary SQL function.

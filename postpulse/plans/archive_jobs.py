@@ -182,9 +182,20 @@ def sentiment_totals_by_keyword_job(spark: SparkSession, data_dir: str,
 def lexicon_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community: title tokens, those the lexicon knows, and the share."""
     lex = lexicon(spark, data_dir)
+    posts = current(spark, data_dir).select("subreddit", lower_tokens("title").alias("tk"))
+    if lex.table is not None:
+        # A lexicon too large to inline: count known tokens through a join.
+        words = read_table(spark, data_dir, "lexicon").select(F.lower("word").alias("term")).distinct()
+        toks = posts.select("subreddit", F.explode("tk").alias("term"))
+        known_per = toks.join(words, "term", "left_semi").groupBy("subreddit").agg(
+            F.count(F.lit(1)).alias("known_count"))
+        totals = posts.groupBy("subreddit").agg(F.sum(F.size("tk")).cast("long").alias("token_count"))
+        agg = totals.join(known_per, "subreddit", "left").select(
+            "subreddit", "token_count", F.coalesce("known_count", F.lit(0)).cast("long").alias("known_count"))
+        return agg.withColumn("known_share", F.when(F.col("token_count") > 0,
+                                                    F.col("known_count") / F.col("token_count")))
     known = sorted(lex.words)
     known_arr = F.array(*[F.lit(w) for w in known]) if known else F.array().cast("array<string>")
-    posts = current(spark, data_dir).select("subreddit", lower_tokens("title").alias("tk"))
     per_post = posts.select(
         "subreddit", F.size("tk").alias("n"),
         F.size(F.filter("tk", lambda t: F.array_contains(known_arr, t))).alias("k"))

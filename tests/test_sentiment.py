@@ -86,5 +86,25 @@ def test_lexicon_from_table_is_case_insensitive(spark):
 
 def test_lexicon_size_is_checked(spark):
     df = spark.range(30).selectExpr("CAST(id AS STRING) AS word", "1.0 AS valence", "'word' AS kind")
+    large = Lexicon.from_table(df, max_entries=10)
+    assert large.table is not None and not large.valences
+    from postpulse.functions.sentiment import compound_sql
     with pytest.raises(ValueError):
-        Lexicon.from_table(df, max_entries=10)
+        compound_sql("title", large)
+    assert Lexicon.from_table(df, max_entries=30).table is None
+
+
+def test_large_lexicon_join_path_equals_inline(spark):
+    import os
+    from postpulse.sources.tables import read_table
+    from pyspark.sql import functions as F
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = read_table(spark, d, "lexicon")
+    inline = Lexicon.from_table(table)
+    joined = Lexicon.from_table(table, max_entries=10)
+    assert joined.table is not None and inline.table is None
+    posts = read_table(spark, d, "post_archive").select("id", "fetched_at", "title")
+    a = with_sentiment(posts, inline, compound_col="c").select("id", "fetched_at", "c", "sentiment")
+    b = with_sentiment(posts, joined, compound_col="c").select("id", "fetched_at", "c", "sentiment")
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
