@@ -79,13 +79,18 @@ def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_
 
 
 def dense_index(df: DataFrame, start: int, out_col: str = "index") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in their current partition order."""
+    return dense_index_counted(df, start, out_col)[0]
+
+
+def dense_index_counted(df: DataFrame, start: int, out_col: str = "index") -> tuple[DataFrame, int]:
     """Number rows ``start + 1, start + 2, ...`` in their current partition order.
 
     The DataFrame form of ``zipWithIndex``: one pass counts the rows of each
     partition (one small row per partition reaches the driver), and a second
     adds the count of earlier partitions to each row's position. No shuffle
     and no sort; ``df`` must be deterministic (persist it first when its
-    source is not).
+    source is not). Also returns the number of rows.
     """
     tagged = (df.withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
@@ -97,10 +102,11 @@ def dense_index(df: DataFrame, start: int, out_col: str = "index") -> DataFrame:
         offset_of[p] = running - first
         running += n
     if not offset_of:
-        return tagged.withColumn(out_col, F.lit(None).cast("long")).drop("__part", "__pos")
+        return tagged.withColumn(out_col, F.lit(None).cast("long")).drop("__part", "__pos"), 0
     shift = F.create_map(*[x for p, o in offset_of.items() for x in (F.lit(p), F.lit(o))])
-    return (tagged.withColumn(out_col, (shift[F.col("__part")] + F.col("__pos") + 1).cast("long"))
-            .drop("__part", "__pos"))
+    numbered = (tagged.withColumn(out_col, (shift[F.col("__part")] + F.col("__pos") + 1).cast("long"))
+                .drop("__part", "__pos"))
+    return numbered, running - start
 
 
 def prefix_max_before(df: DataFrame, groups: Sequence[str], order_col: str, value_col: str,

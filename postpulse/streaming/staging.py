@@ -32,7 +32,7 @@ from postpulse.functions.payload import decode_payload, parse_posts
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 from postpulse.operators.messages import rejection_reason
-from postpulse.operators.ranking import dense_index
+from postpulse.operators.ranking import dense_index_counted
 
 STORED_COLUMNS = [f.name for f in schemas.STORED_POST.fields]
 
@@ -165,7 +165,7 @@ class StagingStore:
 
             accepted = parse_posts(checked.where(F.col("reason").isNull()))
             base = self._highest_id_before(batch_id)
-            numbered = dense_index(accepted, base, out_col="local_id")
+            numbered, count = dense_index_counted(accepted, base, out_col="local_id")
             rows = numbered.select(
                 "local_id",
                 F.col("id").alias("reddit_id"), "title", "selftext", "subreddit",
@@ -177,9 +177,7 @@ class StagingStore:
             session.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) "
                         f"SELECT {cols} FROM {view}")
             session.catalog.dropTempView(view)
-            stored = self.read().where(F.col("batch_id") == batch_id).agg(
-                F.max("local_id")).first()[0]
-            self._write_id_log(batch_id, int(stored) if stored is not None else base)
+            self._write_id_log(batch_id, base + count)
         finally:
             checked.unpersist()
 
