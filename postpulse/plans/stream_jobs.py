@@ -292,7 +292,8 @@ def rate_limited_replay_job(spark: SparkSession, data_dir: str, max_per_trigger:
     finally:
         query.stop()
     admitted = spark.read.parquet(f"{root}/admitted")
-    return admitted.select("topic", "partition", "offset", "timestamp", "value", "batch_id")
+    return admitted.select("topic", "partition", "offset", "timestamp", "value",
+                           F.col("batch_id").cast("long").alias("batch_id"))
 
 
 # -- reference SQL (DuckDB) for checking results -----------------------------
