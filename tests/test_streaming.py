@@ -189,3 +189,43 @@ def test_rate_limited_replay_laws(spark, sf0001, messages, scratch):
     w = Window.partitionBy("topic", "partition").orderBy("offset")
     inverted = got.withColumn("prev", F.lag("batch_id").over(w)).where(F.col("prev") > F.col("batch_id"))
     assert inverted.count() == 0
+
+
+def test_retried_staging_batch_leaves_no_duplicates(spark, messages, scratch):
+    store = StagingStore(spark, os.path.join(scratch, "store"), "retry_" + uuid.uuid4().hex[:8]).create()
+    batch = messages.limit(200)
+    store.append_batch(batch, 0)
+    first = sorted(map(tuple, store.read().collect()), key=str)
+    store.append_batch(batch, 0)
+    assert sorted(map(tuple, store.read().collect()), key=str) == first
+    store.append_batch(messages.limit(50), 1)
+    ids = [r[0] for r in store.read().select("local_id").collect()]
+    assert len(ids) == len(set(ids)) and min(r[0] for r in store.read().where("batch_id = 1")
+                                             .select("local_id").collect()) > max(r[0] for r in first)
+
+
+def test_replayed_snapshot_batch_changes_nothing(spark, messages, scratch):
+    from postpulse.streaming.snapshot import PostSnapshot
+    snap = PostSnapshot(spark, os.path.join(scratch, "snap"))
+    snap.merge_batch(messages.limit(300), 0)
+    snap.merge_batch(messages, 1)
+    once = rows(snap.read())
+    snap.merge_batch(messages, 1)
+    assert rows(snap.read()) == once
+
+
+def test_dedupe_and_archive_across_a_restart(spark, sf0001, messages, scratch):
+    src = os.path.join(scratch, "src")
+    first, second = messages.randomSplit([0.5, 0.5], seed=11)
+    stage(first.union(second.limit(40)), src, parts=2)
+    d_out, a_out = os.path.join(scratch, "d"), os.path.join(scratch, "a")
+    T.dedupe_message_stream_job(spark, sf0001, out_dir=d_out, messages_path=src, max_files_per_trigger=1)
+    T.archive_messages_by_day_job(spark, sf0001, out_dir=a_out, messages_path=src, max_files_per_trigger=1)
+    stage(second.union(first.limit(40)), src, parts=2, mode="append")
+    got = T.dedupe_message_stream_job(spark, sf0001, out_dir=d_out, messages_path=src, max_files_per_trigger=1)
+    archived = T.archive_messages_by_day_job(spark, sf0001, out_dir=a_out, messages_path=src,
+                                             max_files_per_trigger=1)
+    want = messages.select("topic", "partition", "offset", "timestamp", "value").distinct()
+    assert rows(got) == rows(want)
+    assert rows(archived.drop("day")) == rows(want.select("topic", "partition", "offset", "timestamp", "value")
+                                              .select("topic", "partition", "offset", "timestamp", "value"))
