@@ -450,3 +450,20 @@ c AS (SELECT p.authorName, count(*) AS posts,
   FROM k p JOIN labelled l ON l.key = p.key GROUP BY 1 HAVING count(*) >= 3)
 SELECT authorName, posts, good, neutral, bad, good / posts AS good_share, neutral / posts AS neutral_share,
   bad / posts AS bad_share FROM c""")
+
+LISTING_SNAPSHOT_SQL = CURRENT_POSTS_SQL + """,
+k AS (SELECT subreddit, id, score, created_utc, ups, downs FROM cur),
+keys AS (
+  SELECT subreddit, id, 'top' AS sort, CAST(score AS DOUBLE) AS key FROM k
+  UNION ALL SELECT subreddit, id, 'new', created_utc FROM k
+  UNION ALL SELECT subreddit, id, 'hot',
+    round(sign(score) * log10(greatest(abs(score), 1)) + created_utc / 45000.0, 7) FROM k
+  UNION ALL SELECT subreddit, id, 'controversial', CASE WHEN ups > 0 AND downs > 0
+    THEN round(pow(CAST(ups + downs AS DOUBLE), CAST(least(ups, downs) AS DOUBLE) / greatest(ups, downs)), 7)
+    ELSE 0.0 END FROM k
+  UNION ALL SELECT subreddit, id, 'rising', round(score / greatest(age, 1.0), 7)
+    FROM (SELECT *, (epoch((SELECT max(fetched_at) FROM post_archive)) - created_utc) / 3600.0 AS age FROM k)
+    WHERE age BETWEEN 0 AND 24),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY subreddit, sort ORDER BY key DESC NULLS LAST, id ASC)
+  AS INTEGER) AS rank FROM keys)
+SELECT subreddit, sort, rank, id FROM r WHERE rank <= 25"""

@@ -62,6 +62,7 @@ CHECKED = [
     (T.upsert_post_snapshot_job, T.LATEST_POSTS_SQL),
     (A.author_sentiment_profile_job, A.AUTHOR_PROFILE_SQL),
     (M.hourly_sentiment_share_job, M.HOURLY_SHARE_SQL),
+    (A.listing_snapshot_job, A.LISTING_SNAPSHOT_SQL),
 ]
 
 
