@@ -99,15 +99,24 @@ class StagingStore:
         except Exception as err:
             if "does not exist" not in str(err) and "FileNotFound" not in str(err):
                 raise
-        self._drop_partitions(self._purged_batches())
+        present = self.batches()
+        if present:
+            self._drop_partitions(self._purged_among(present))
         return self
 
-    def _purged_batches(self) -> list[int]:
+    def _purge_log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(ID_LOG).parquet(self.purged_path)
+            return self.spark.read.schema(ID_LOG).parquet(self.purged_path)
         except Exception:
+            return None
+
+    def _purged_among(self, batch_ids: list[int]) -> list[int]:
+        """Those of ``batch_ids`` that a cycle has already purged."""
+        log = self._purge_log()
+        if log is None:
             return []
-        return [r[0] for r in log.select("batch_id").distinct().collect()]
+        hits = log.where(F.col("batch_id").isin(list(batch_ids))).select("batch_id").distinct()
+        return [r[0] for r in hits.collect()]
 
     def _drop_partitions(self, batch_ids: list[int], chunk: int = 500) -> None:
         ids = sorted(set(int(b) for b in batch_ids))
@@ -152,7 +161,7 @@ class StagingStore:
         A batch already reported and purged by a cycle is not stored again
         when the stream retries it.
         """
-        if batch_id in set(self._purged_batches()):
+        if self._purged_among([batch_id]):
             return
         checked = batch.withColumn("reason", rejection_reason(F.col("value"))).persist()
         try:

@@ -229,3 +229,17 @@ def test_dedupe_and_archive_across_a_restart(spark, sf0001, messages, scratch):
     assert rows(got) == rows(want)
     assert rows(archived.drop("day")) == rows(want.select("topic", "partition", "offset", "timestamp", "value")
                                               .select("topic", "partition", "offset", "timestamp", "value"))
+
+
+def test_recovered_table_does_not_bring_back_purged_batches(spark, messages, lexicon, scratch):
+    root = os.path.join(scratch, "store")
+    store = StagingStore(spark, root, "first_" + uuid.uuid4().hex[:8]).create()
+    store.append_batch(messages.limit(100), 0)
+    store.append_batch(messages.limit(60), 1)
+    run_cycles(store, lexicon, os.path.join(scratch, "totals"), max_cycles=1)
+    store.append_batch(messages.limit(30), 2)
+    again = StagingStore(spark, root, "second_" + uuid.uuid4().hex[:8]).create()
+    assert again.batches() == [2]
+    from postpulse.operators.messages import rejection_reason
+    accepted = messages.limit(30).where(rejection_reason(F.col("value")).isNull()).count()
+    assert again.read().count() == store.read().count() == accepted
