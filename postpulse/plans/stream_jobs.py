@@ -119,8 +119,8 @@ def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir:
     set (``state_partitions``, default the session's shuffle partitions)
     before the query starts.
     """
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    partitions = int(state_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
                               lexicon(spark, data_dir))
     return _complete(spark, live.running_totals(lab, ["subreddit"]), "running_totals_by_subreddit", out_dir)
