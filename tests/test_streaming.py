@@ -243,3 +243,44 @@ def test_recovered_table_does_not_bring_back_purged_batches(spark, messages, lex
     from postpulse.operators.messages import rejection_reason
     accepted = messages.limit(30).where(rejection_reason(F.col("value")).isNull()).count()
     assert again.read().count() == store.read().count() == accepted
+
+
+def test_watermarked_minutes_drop_only_too_late_messages(spark, sf0001, scratch):
+    import datetime as dt
+    from postpulse import schemas
+
+    def envelopes(times, first_offset):
+        # Made-up messages for the test: only their times matter.
+        return spark.createDataFrame(
+            [(None, b"{}", "t", 0, first_offset + i, dt.datetime(2026, 5, 1, h, m, s)) for i, (h, m, s) in
+             enumerate(times)], schemas.ENVELOPE)
+
+    src = os.path.join(scratch, "src")
+    envelopes([(10, 0, 5), (10, 0, 50), (10, 1, 10), (10, 30, 0)], 0).coalesce(1).write.parquet(src)
+    out = os.path.join(scratch, "out")
+    T.posts_per_minute_watermarked_job(spark, sf0001, out_dir=out, allowed_delay="10 minutes",
+                                       messages_path=src, max_files_per_trigger=1)
+    # 09:00 is more than ten minutes behind 10:30 and is dropped; 10:25 is within the delay.
+    envelopes([(9, 0, 0), (10, 25, 0), (10, 50, 0)], 10).coalesce(1).write.mode("append").parquet(src)
+    got = T.posts_per_minute_watermarked_job(spark, sf0001, out_dir=out, allowed_delay="10 minutes",
+                                             messages_path=src, max_files_per_trigger=1)
+    counts = {r["window_start"].strftime("%H:%M"): r["count"] for r in got.collect()}
+    assert counts.get("10:00") == 2 and counts.get("10:01") == 1 and counts.get("10:25") == 1
+    assert "09:00" not in counts
+    assert got.count() == got.select("window_start").distinct().count()
+
+
+def test_a_failing_output_stops_the_others_and_raises(spark, scratch):
+    from postpulse.streaming.sinks import await_queries
+
+    def explode(batch, batch_id):
+        raise RuntimeError("output failed")
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "5").load()
+    failing = (ticks.writeStream.foreachBatch(explode)
+               .option("checkpointLocation", os.path.join(scratch, "cp1")).start())
+    endless = (ticks.writeStream.format("noop").trigger(processingTime="1 second")
+               .option("checkpointLocation", os.path.join(scratch, "cp2")).start())
+    with pytest.raises(Exception, match="output failed"):
+        await_queries(spark, [failing, endless])
+    assert not endless.isActive and not failing.isActive
