@@ -103,8 +103,10 @@ def dense_index_counted(df: DataFrame, start: int, out_col: str = "index") -> tu
         running += n
     if not offset_of:
         return tagged.withColumn(out_col, F.lit(None).cast("long")).drop("__part", "__pos"), 0
-    shift = F.create_map(*[x for p, o in offset_of.items() for x in (F.lit(p), F.lit(o))])
-    numbered = (tagged.withColumn(out_col, (shift[F.col("__part")] + F.col("__pos") + 1).cast("long"))
+    # Offsets indexed by partition id: an O(1) array lookup per row.
+    offsets = [offset_of.get(p, 0) for p in range(max(offset_of) + 1)]
+    shift = F.array(*[F.lit(o).cast("long") for o in offsets])
+    numbered = (tagged.withColumn(out_col, (F.get(shift, F.col("__part")) + F.col("__pos") + 1).cast("long"))
                 .drop("__part", "__pos"))
     return numbered, running - start
 
