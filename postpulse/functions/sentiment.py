@@ -125,30 +125,46 @@ class Lexicon:
         """SQL for the lexicon entry ``struct<k: string, v: double>`` of a lower-case word.
 
         ``k`` is ``w`` for a valued word, or ``b``, ``d``, ``n`` for a booster,
-        dampener or negator; null when the word is unknown. A literal map is
-        searched linearly, so the words are split into small maps by a bucket
-        key (first code point and length) that selects one map by index.
+        dampener or negator; null when the word is unknown.
         """
         entries = self._entries()
-        if not entries:
-            return "CAST(NULL AS STRUCT<k: STRING, v: DOUBLE>)"
-        buckets = max(1, len(entries) // ENTRIES_PER_BUCKET)
-        groups: list[list[str]] = [[] for _ in range(buckets)]
-        for w in sorted(entries):
-            groups[(ord(w[0]) * 31 + len(w)) % buckets].append(w)
-        maps = []
-        for words in groups:
-            if not words:
-                maps.append("map_from_arrays(array(''), array(named_struct('k', CAST(NULL AS STRING), "
-                            "'v', CAST(NULL AS DOUBLE))))")
-                continue
-            parts = ", ".join(
-                f"{_sql_string(w)}, named_struct('k', '{entries[w][0]}', 'v', "
-                f"{_sql_double(entries[w][1]) if entries[w][1] is not None else 'CAST(NULL AS DOUBLE)'})"
-                for w in words)
-            maps.append(f"map({parts})")
-        return (f"element_at(array({', '.join(maps)}), "
-                f"pmod(ascii({word}) * 31 + char_length({word}), {buckets}) + 1)[{word}]")
+        values = {w: (f"named_struct('k', '{k}', 'v', "
+                      f"{_sql_double(v) if v is not None else 'CAST(NULL AS DOUBLE)'})")
+                  for w, (k, v) in entries.items()}
+        null = "named_struct('k', CAST(NULL AS STRING), 'v', CAST(NULL AS DOUBLE))"
+        return _bucketed_lookup_sql(values, word, null, "STRUCT<k: STRING, v: DOUBLE>")
+
+    def known_sql(self, word: str) -> str:
+        """SQL that is true when a lower-case word is in the lexicon (any kind)."""
+        if not self.words:
+            return "false"
+        lookup = _bucketed_lookup_sql({w: "true" for w in self.words}, word, "CAST(NULL AS BOOLEAN)", "BOOLEAN")
+        return f"coalesce({lookup}, false)"
+
+
+def _bucketed_lookup_sql(values: dict[str, str], word: str, null_value: str, value_type: str) -> str:
+    """Look ``word`` up in literal maps of at most a few entries each.
+
+    A literal map is searched linearly, so the words are split into small
+    maps by a bucket key (first code point and length) that selects one map
+    by array index; ``values`` maps each word to a SQL literal.
+    """
+    # Tokens have at least two characters, so an empty word can never match.
+    values = {w: v for w, v in values.items() if w}
+    if not values:
+        return f"CAST(NULL AS {value_type})"
+    buckets = max(1, len(values) // ENTRIES_PER_BUCKET)
+    groups: list[list[str]] = [[] for _ in range(buckets)]
+    for w in sorted(values):
+        groups[(ord(w[0]) * 31 + len(w)) % buckets].append(w)
+    maps = []
+    for words in groups:
+        if not words:
+            maps.append(f"map_from_arrays(array(''), array({null_value}))")
+            continue
+        maps.append("map(" + ", ".join(f"{_sql_string(w)}, {values[w]}" for w in words) + ")")
+    return (f"element_at(array({', '.join(maps)}), "
+            f"pmod(ascii({word}) * 31 + char_length({word}), {buckets}) + 1)[{word}]")
 
 
 def entry_table(lexicon: DataFrame) -> DataFrame:

@@ -194,11 +194,10 @@ def lexicon_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "subreddit", "token_count", F.coalesce("known_count", F.lit(0)).cast("long").alias("known_count"))
         return agg.withColumn("known_share", F.when(F.col("token_count") > 0,
                                                     F.col("known_count") / F.col("token_count")))
-    known = sorted(lex.words)
-    known_arr = F.array(*[F.lit(w) for w in known]) if known else F.array().cast("array<string>")
+
     per_post = posts.select(
         "subreddit", F.size("tk").alias("n"),
-        F.size(F.filter("tk", lambda t: F.array_contains(known_arr, t))).alias("k"))
+        F.size(F.expr(f"filter(tk, t -> {lex.known_sql('t')})")).alias("k"))
     agg = per_post.groupBy("subreddit").agg(
         F.sum("n").cast("long").alias("token_count"), F.sum("k").cast("long").alias("known_count"))
     return agg.withColumn("known_share", F.when(F.col("token_count") > 0,
