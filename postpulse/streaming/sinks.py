@@ -78,19 +78,27 @@ def read_appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         return spark.createDataFrame([], like.schema)
 
 
-def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query stops; if one fails, stop the others and raise its error."""
+def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery], poll_s: float = 0.5) -> None:
+    """Wait until every query stops; if one fails, stop the others and raise its error.
+
+    Only these queries are watched: a failure of some other query in the
+    session neither raises here nor is cleared.
+    """
     pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
             for q in list(pending):
                 if not q.isActive:
                     pending.remove(q)
                     err = q.exception()
                     if err is not None:
                         raise err
+            if pending:
+                try:
+                    pending[0].awaitTermination(poll_s)
+                except Exception:
+                    # A failed query raises here; the next pass reports its error.
+                    continue
     finally:
         for q in pending:
             if q.isActive:
