@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Working folders of local sessions that name none, by application id.
+_local_folders: dict[str, str] = {}
+
 
 def build_session(app_name: str = "postpulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -49,7 +52,7 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
     Taken from ``spark.checkpoint.dir``. Only a local-mode session may fall
-    back to a fresh temporary folder, which is then recorded in the session.
+    back to a fresh temporary folder, the same one for the whole application.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
@@ -59,8 +62,10 @@ def work_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
-        base = tempfile.mkdtemp(prefix="postpulse-")
-        spark.conf.set(CHECKPOINT_CONF, base)
+        app = spark.sparkContext.applicationId
+        if app not in _local_folders:
+            _local_folders[app] = tempfile.mkdtemp(prefix="postpulse-")
+        base = _local_folders[app]
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
     return base.rstrip("/")
