@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from postpulse.session import run_dir
 
 
+ID_SLOTS = 1 << 22  # size of the table that keeps unlabelled texts out of a join
+
 _shipped: set[str] = set()
 
 
@@ -65,3 +68,27 @@ def rows_of(schema: pa.Schema, columns: list) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
              for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the label columns of the documents that ``labels`` covers.
+
+    A fixed-size table of labelled ids keeps most other texts out of the
+    shuffle. Of several labels for one id any one counts.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    slot = F.pmod(F.xxhash64(doc_id), F.lit(ID_SLOTS))
+    known = labels.withColumn("doc_id", doc_id).dropDuplicates(["doc_id"])
+    used = np.zeros(ID_SLOTS, bool)
+    used[known.select(slot.alias("slot")).distinct().toArrow().column("slot").to_numpy()] = True
+    table = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
+
+    def known_only(batches):
+        for b in batches:
+            at = b.column(2).to_numpy()
+            yield pa.RecordBatch.from_arrays(b.columns[:2], names=["doc_id", "text"]).filter(
+                pa.array((table.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)))
+
+    texts = docs.select(doc_id.alias("doc_id"), "text", slot.alias("slot")).transform(
+        in_batches, known_only, "doc_id long, text string")
+    return texts.join(known, "doc_id")
