@@ -143,7 +143,7 @@ def hot_key(score: Column, created_seconds: Column) -> Column:
 def controversial_key(ups: Column, downs: Column) -> Column:
     """``(ups + downs) ** (min / max)`` when both are positive, else 0, rounded."""
     both = (ups > 0) & (downs > 0)
-    raw = F.pow((ups + downs).cast("double"),
+    raw = F.pow(ups.cast("double") + downs.cast("double"),
                 F.least(ups, downs).cast("double") / F.greatest(ups, downs).cast("double"))
     return F.round(F.when(both, raw).otherwise(F.lit(0.0)), ROUND_PLACES)
 

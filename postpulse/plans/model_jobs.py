@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postpulse.operators.classifier import majority_labels, predict, train
 from postpulse.plans.common import current, lexicon
 from postpulse.session import work_dir
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_if_present, read_table
 
 
 REGISTRY = T.StructType([
@@ -33,9 +33,8 @@ def register_model(spark: SparkSession, root: str, path: str) -> None:
 
 
 def latest_model(spark: SparkSession, root: str) -> str | None:
-    try:
-        reg = spark.read.schema(REGISTRY).parquet(f"{root}/registry")
-    except Exception:
+    reg = read_if_present(spark, f"{root}/registry", REGISTRY)
+    if reg is None:
         return None
     row = reg.orderBy(F.col("trained_at").desc()).select("path").first()
     return row["path"] if row else None

@@ -2,7 +2,7 @@
 
 Every job reads the message table as a stream (the folder's
 ``post_messages.parquet``, or any folder of envelope files given as
-``messages_path``), runs until the available input is processed, and returns
+``messages_path``, or any stream of envelopes, such as one from Kafka), runs until the available input is processed, and returns
 its committed output read back. Checkpoints and outputs go to a fresh folder
 under the session's work folder unless ``out_dir`` is given; running a job
 again with the same ``out_dir`` resumes from its checkpoint.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +31,19 @@ from postpulse.streaming.sinks import (await_queries, read_appended, read_latest
 from postpulse.streaming.snapshot import PostSnapshot
 from postpulse.streaming.staging import StagingStore
 
-MESSAGES_FILE = "post_messages.parquet"
+#: A pattern that names the table itself, so that a stream reads it as one file or as a folder of files.
+MESSAGES_TABLE = "post_messages.parque[t]"
 DASHBOARD_KEYWORDS = ("spark", "kafka")
 
 
-def messages(spark: SparkSession, data_dir: str, messages_path: str | None = None,
+def messages(spark: SparkSession, data_dir: str, messages_path: str | DataFrame | None = None,
              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message stream of a job: a given stream of envelopes, a folder of them, or the data folder's table."""
+    if isinstance(messages_path, DataFrame):
+        return messages_path
     if messages_path:
         return message_stream(spark, messages_path, max_files_per_trigger=max_files_per_trigger)
-    return message_stream(spark, data_dir.rstrip("/"), glob=MESSAGES_FILE,
+    return message_stream(spark, f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}",
                           max_files_per_trigger=max_files_per_trigger)
 
 
@@ -61,14 +66,14 @@ def _append(spark: SparkSession, result: DataFrame, label: str, out_dir: str | N
 # -- live views --------------------------------------------------------------
 
 def posts_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         messages_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                         messages_path: str | DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per UTC minute of message time, every row counted; complete mode."""
     stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
     return _complete(spark, live.minute_counts(stream.select("timestamp")), "posts_per_minute", out_dir)
 
 
 def posts_per_minute_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                      messages_path: str | None = None,
+                                      messages_path: str | DataFrame | None = None,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per UTC minute and parsed community; complete mode."""
     parsed = parse_posts(messages(spark, data_dir, messages_path, max_files_per_trigger))
@@ -76,7 +81,7 @@ def posts_per_minute_by_subreddit_job(spark: SparkSession, data_dir: str, out_di
 
 
 def sentiment_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             messages_path: str | None = None,
+                             messages_path: str | DataFrame | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Labelled messages per UTC minute and sentiment label; complete mode."""
     lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
@@ -87,7 +92,7 @@ def sentiment_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 def posts_per_minute_watermarked_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                      allowed_delay: str = "10 minutes",
-                                     messages_path: str | None = None,
+                                     messages_path: str | DataFrame | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Minute counts with bounded state, in append mode: closed windows only.
 
@@ -101,7 +106,7 @@ def posts_per_minute_watermarked_job(spark: SparkSession, data_dir: str, out_dir
 
 
 def running_sentiment_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 messages_path: str | None = None,
+                                 messages_path: str | DataFrame | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts and engagement per label since the stream began; complete mode."""
     lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
@@ -111,7 +116,7 @@ def running_sentiment_totals_job(spark: SparkSession, data_dir: str, out_dir: st
 
 def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                     state_partitions: int | None = None,
-                                    messages_path: str | None = None,
+                                    messages_path: str | DataFrame | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts and engagement per community and label; complete mode.
 
@@ -127,7 +132,7 @@ def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir:
 
 
 def sentiment_feed_job(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DASHBOARD_KEYWORDS,
-                       out_dir: str | None = None, messages_path: str | None = None,
+                       out_dir: str | None = None, messages_path: str | DataFrame | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-message feed of keyword-matching messages; append mode, each message once."""
     kw.check_keywords(spark, keywords)
@@ -138,7 +143,7 @@ def sentiment_feed_job(spark: SparkSession, data_dir: str, keywords: Sequence[st
 
 def keyword_hits_per_day_job(spark: SparkSession, data_dir: str,
                              keywords: Sequence[str] = ("spark", "kafka", "python", "football", "space"),
-                             out_dir: str | None = None, messages_path: str | None = None,
+                             out_dir: str | None = None, messages_path: str | DataFrame | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per keyword and UTC day of message time; complete mode."""
     parsed = parse_posts(messages(spark, data_dir, messages_path, max_files_per_trigger))
@@ -148,7 +153,7 @@ def keyword_hits_per_day_job(spark: SparkSession, data_dir: str,
 def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
                                  keywords: Sequence[str] = DASHBOARD_KEYWORDS,
                                  out_dir: str | None = None, trigger: dict | None = None,
-                                 messages_path: str | None = None,
+                                 messages_path: str | DataFrame | None = None,
                                  max_files_per_trigger: int | None = None,
                                  console: bool = False) -> DataFrame:
     """Feed, running totals and minute counts of the filtered stream, as three queries.
@@ -187,7 +192,7 @@ def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
 
 def keyword_filter_stream_job(spark: SparkSession, data_dir: str,
                               keywords: Sequence[str] = kw.DEFAULT_KEYWORDS,
-                              out_dir: str | None = None, messages_path: str | None = None,
+                              out_dir: str | None = None, messages_path: str | DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Filter raw topics by keyword and republish matches to ``filtered_posts``.
 
@@ -199,14 +204,16 @@ def keyword_filter_stream_job(spark: SparkSession, data_dir: str,
     await_queries(spark, [q])
     try:
         return ingest.read_republished(spark, f"{root}/topics")
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = ingest.filtered_posts(spark.createDataFrame([], stream.schema), keywords)
         return empty.select("topic", "partition", "offset", *[c for c in empty.columns
                                                               if c not in ("topic", "partition", "offset", "timestamp")])
 
 
 def dedupe_message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              messages_path: str | None = None,
+                              messages_path: str | DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct messages by (topic, partition, offset); append mode, each emitted once."""
     stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
@@ -215,7 +222,7 @@ def dedupe_message_stream_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def archive_messages_by_day_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                messages_path: str | None = None,
+                                messages_path: str | DataFrame | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct messages landed in a folder table partitioned by topic and UTC day."""
     root = out_dir or run_dir(spark, "archive_messages_by_day")
@@ -240,8 +247,7 @@ def ingest_listings_to_topics_job(spark: SparkSession, data_dir: str, subreddits
     arch = archive(spark, data_dir)
     as_of = ranking.default_as_of(arch) if sort == "rising" else None
     if subreddits is None:
-        chosen = read_table(spark, data_dir, "communities").select("subreddit")
-        arch = arch.join(chosen, "subreddit", "left_semi")
+        subreddits = read_table(spark, data_dir, "communities").select("subreddit")
     published = ingest.publish_listings(arch, sort, limit, subreddits, as_of)
     root = out_dir or run_dir(spark, "ingest_listings_to_topics")
     ingest.write_topics(published, f"{root}/topics", brokers)
@@ -254,7 +260,7 @@ def ingest_listings_to_topics_job(spark: SparkSession, data_dir: str, subreddits
 # -- store and snapshot ------------------------------------------------------
 
 def stage_posts_to_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             table: str | None = None, messages_path: str | None = None,
+                             table: str | None = None, messages_path: str | DataFrame | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate messages and append accepted posts to the staging table with new ids."""
     root = out_dir or run_dir(spark, "staging")
@@ -266,7 +272,7 @@ def stage_posts_to_table_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def upsert_post_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             messages_path: str | None = None,
+                             messages_path: str | DataFrame | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest version of each post id, merged per micro-batch into a bucketed table."""
     root = out_dir or run_dir(spark, "post_snapshot")

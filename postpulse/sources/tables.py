@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postpulse import schemas
 
@@ -20,6 +22,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A folder table, or None where its folder does not exist yet.
+
+    Any other failure to read is raised: taking it for an empty table would
+    make a writer start over and replace what is there.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet",
                subreddits: list[str] | None = None) -> DataFrame:
     """Read archived posts (Parquet or JSON lines) with the declared archive schema.

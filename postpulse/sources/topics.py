@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 
+#: So much of a backlog of files at most becomes one micro-batch.
+BYTES_PER_TRIGGER = 64 << 30
+
 ENVELOPE_COLUMNS = [f.name for f in schemas.ENVELOPE.fields]
 
 
@@ -33,6 +36,8 @@ def message_stream(spark: SparkSession, path: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
     stream = reader.load(path)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(list(topics)))

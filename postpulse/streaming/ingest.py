@@ -41,24 +41,30 @@ REPUBLISHED = T.StructType([
 
 
 def publish_listings(archive: DataFrame, sort: str = "top", limit: int = 100,
-                     subreddits: Sequence[str] | None = None, as_of=None) -> DataFrame:
+                     subreddits: Sequence[str] | DataFrame | None = None, as_of=None) -> DataFrame:
     """Each chosen community's ranked, limited listing as JSON messages, one topic per community.
 
-    ``archive`` is the raw archive; an unknown sort is rejected before any
+    A post belongs to the community of its latest fetch. ``subreddits`` is a list
+    or a table with that column. ``archive`` is the raw archive; an unknown sort is rejected before any
     data is read. ``limit <= 0`` keeps every post. Values carry every
     canonical field, nulls written explicitly. Rising listings are aged at
     ``as_of`` (default: the latest fetch in ``archive``).
     """
     if sort not in SORTS:
         raise ValueError(f"unknown sort {sort!r}; expected one of {', '.join(SORTS)}")
-    rows = archive if subreddits is None else archive.where(F.col("subreddit").isin(list(subreddits)))
-    posts = current_posts(rows)
+    # Posts are ranked from their narrow columns; text is read for the kept fetches only.
+    posts = current_posts(archive.select("id", "fetched_at", "subreddit", "score", "created_utc", "ups", "downs"))
+    if isinstance(subreddits, DataFrame):
+        posts = posts.join(subreddits, "subreddit", "left_semi")
+    elif subreddits is not None:
+        posts = posts.where(F.col("subreddit").isin(list(subreddits)))
     if sort == "rising" and as_of is None:
         as_of = default_as_of(archive)
     ranked = rank_posts(posts.select("id", "subreddit", "score", "created_utc", "ups", "downs"),
                         sort, limit, as_of)
-    canonical = normalize_posts(posts, keep_fetched_at=False)
-    joined = canonical.join(ranked.select("id", "rank"), "id")
+    kept = ranked.select("id", "rank").join(posts.select("id", "fetched_at"), "id")
+    fetched = archive.join(kept.select("id", "fetched_at"), ["id", "fetched_at"], "left_semi").dropDuplicates(["id"])
+    joined = normalize_posts(fetched, keep_fetched_at=False).join(kept.select("id", "rank"), "id")
     return joined.select(F.col("subreddit").alias("topic"), "id", F.col("rank").cast("int"),
                          serialize_posts(joined).alias("value"))
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from postpulse.sources.tables import read_if_present
 
 
 def with_trigger(writer, trigger: dict | None):
@@ -33,8 +35,8 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
 
 
 def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = None,
-                  checkpoint: str | None = None, rows: int = 1000) -> StreamingQuery:
-    """Print each micro-batch's output to the console, untruncated (for watching a live view)."""
+                  checkpoint: str | None = None, rows: int = 2**31 - 1) -> StreamingQuery:
+    """Print every row of each micro-batch's output to the console, untruncated (for watching a live view)."""
     writer = (df.writeStream.format("console").outputMode(mode)
               .option("truncate", "false").option("numRows", str(rows)))
     if checkpoint:
@@ -62,9 +64,8 @@ def start_snapshots(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
 
 def read_latest_snapshot(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The latest epoch's rows; empty with ``like``'s schema when nothing was written."""
-    try:
-        snaps = spark.read.schema(like.schema.add("epoch", "long")).parquet(path)
-    except AnalysisException:
+    snaps = read_if_present(spark, path, StructType([*like.schema.fields, StructField("epoch", LongType())]))
+    if snaps is None:
         return spark.createDataFrame([], like.schema)
     latest = snaps.select(F.max("epoch")).scalar()
     return snaps.where(F.col("epoch") == latest).drop("epoch")
@@ -72,10 +73,8 @@ def read_latest_snapshot(spark: SparkSession, path: str, like: DataFrame) -> Dat
 
 def read_appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Rows committed by a file sink; empty with ``like``'s schema when none were."""
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
+    rows = read_if_present(spark, path, like.schema)
+    return spark.createDataFrame([], like.schema) if rows is None else rows
 
 
 def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery], poll_s: float = 0.5) -> None:

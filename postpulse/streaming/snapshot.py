@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from postpulse import schemas
 from postpulse.functions.payload import parse_posts
+from postpulse.sources.tables import read_if_present
 
 DEFAULT_BUCKETS = 64
 
@@ -52,10 +53,7 @@ class PostSnapshot:
         return f"{self.root}/checkpoint"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.commits_path, COMMITS)
 
     def _latest_versions(self, commits: DataFrame | None, before: int | None = None) -> list[tuple[int, int]]:
         """Newest committed version per bucket: at most one row per bucket."""

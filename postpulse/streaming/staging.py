@@ -33,6 +33,7 @@ from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 from postpulse.operators.messages import rejection_reason
 from postpulse.operators.ranking import dense_index_counted
+from postpulse.sources.tables import read_if_present
 
 STORED_COLUMNS = [f.name for f in schemas.STORED_POST.fields]
 
@@ -61,6 +62,9 @@ CYCLE_TOTALS = T.StructType([
 ])
 
 
+CYCLE_PLAN = T.StructType([T.StructField("cycle", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+
+
 class StagingStore:
     """A staging table of stored posts under ``root``, registered as ``table``."""
 
@@ -68,6 +72,7 @@ class StagingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = table
+        self._first_batch: int | None = None
 
     @property
     def rows_path(self) -> str:
@@ -105,10 +110,7 @@ class StagingStore:
         return self
 
     def _purge_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(ID_LOG).parquet(self.purged_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.purged_path, ID_LOG)
 
     def _purged_among(self, batch_ids: list[int]) -> list[int]:
         """Those of ``batch_ids`` that a cycle has already purged."""
@@ -134,10 +136,7 @@ class StagingStore:
         return sorted(int(r[0].split("=", 1)[1]) for r in parts)
 
     def _highest_id_before(self, batch_id: int) -> int:
-        try:
-            log = self.spark.read.schema(ID_LOG).parquet(self.ids_path)
-        except Exception:
-            log = None
+        log = read_if_present(self.spark, self.ids_path, ID_LOG)
         best = 0
         if log is not None:
             v = log.where(F.col("batch_id") < batch_id).agg(F.max("max_local_id")).first()[0]
@@ -145,10 +144,18 @@ class StagingStore:
         return best
 
     def seed_ids(self) -> None:
-        """Record the highest id already in the table, so new ids start above it."""
+        """Record the highest ids already in the table, so new rows and batches come after them."""
         top = self.read().agg(F.max("local_id")).first()[0]
-        if top is not None:
-            self._write_id_log(-1, int(top))
+        self._write_id_log(max(self.batches(), default=-1), int(top or 0))
+
+    def first_batch(self) -> int:
+        """Batch id of the stream's first micro-batch: above all that the table held before the stream began."""
+        if self._first_batch is None:
+            if read_if_present(self.spark, self.ids_path, ID_LOG) is None:
+                self.seed_ids()
+            log = read_if_present(self.spark, self.ids_path, ID_LOG)
+            self._first_batch = log.agg(F.min("batch_id")).first()[0] + 1
+        return self._first_batch
 
     def _write_id_log(self, batch_id: int, max_id: int) -> None:
         (self.spark.createDataFrame([(max_id, batch_id)], ID_LOG)
@@ -158,9 +165,11 @@ class StagingStore:
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch of envelopes; store accepted posts, quarantine the rest.
 
-        A batch already reported and purged by a cycle is not stored again
-        when the stream retries it.
+        ``batch_id`` is the stream's own number; in the table it follows the
+        batches that were there before. A batch already reported and purged by
+        a cycle is not stored again when the stream retries it.
         """
+        batch_id += self.first_batch()
         if self._purged_among([batch_id]):
             return
         checked = batch.withColumn("reason", rejection_reason(F.col("value"))).persist()
@@ -198,10 +207,8 @@ class StagingStore:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def quarantine(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(QUARANTINE).parquet(self.quarantine_path)
-        except Exception:
-            return self.spark.createDataFrame([], QUARANTINE)
+        rows = read_if_present(self.spark, self.quarantine_path, QUARANTINE)
+        return self.spark.createDataFrame([], QUARANTINE) if rows is None else rows
 
     def purge(self, batch_ids: list[int]) -> None:
         """Remove exactly the rows of the given batches."""
@@ -225,6 +232,15 @@ class StagingStore:
         self._drop_partitions(ids)
 
 
+def _last_plan(spark: SparkSession, path: str) -> tuple[int, set[int]] | None:
+    """The latest cycle that was begun, with its batches."""
+    plans = read_if_present(spark, path, CYCLE_PLAN)
+    if plans is None:
+        return None
+    rows = plans.where(F.col("cycle") == plans.select(F.max("cycle")).scalar()).collect()
+    return (rows[0]["cycle"], {r["batch_id"] for r in rows}) if rows else None
+
+
 def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s: float = 0.0,
                max_cycles: int | None = None) -> DataFrame:
     """Total sentiment engagement over rows stored since the last cycle, then purge them.
@@ -232,20 +248,28 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
     Each cycle takes one snapshot (the batch partitions committed now),
     labels and totals it, writes the totals under the cycle number, and only
     then drops exactly those partitions; rows stored meanwhile fall to the
-    next cycle. The loop stops at the first empty snapshot. Cycle numbers
+    next cycle. The batches of a cycle are noted before its totals are written,
+    so a cycle stopped at any point is finished, not counted again. The loop stops at the first empty snapshot. Cycle numbers
     continue from those already in ``results_path``.
     """
     spark = store.spark
-    try:
-        done = spark.read.schema(CYCLE_TOTALS).parquet(results_path).agg(F.max("cycle")).first()[0]
-    except Exception:
-        done = None
-    first = (done or 0) + 1
+    plans_path = results_path.rstrip("/") + "_batches"
+    totals = read_if_present(spark, results_path, CYCLE_TOTALS)
+    done = (totals.agg(F.max("cycle")).first()[0] if totals is not None else None) or 0
+    planned = _last_plan(spark, plans_path)
+    if planned and planned[0] <= done:
+        # The last cycle was reported but perhaps not purged before the stop.
+        store.purge(sorted(planned[1] & set(store.batches())))
+        planned = None
+    first = done + 1
     cycle = first
     while max_cycles is None or cycle < first + max_cycles:
-        snapshot = store.batches()
+        present = store.batches()
+        # A cycle that was stopped before its report covers the same batches again.
+        snapshot = sorted(planned[1] & set(present)) if planned and planned[0] == cycle else present
         if not snapshot:
             break
+        spark.createDataFrame([(cycle, b) for b in snapshot], CYCLE_PLAN).write.mode("append").parquet(plans_path)
         rows = store.read().where(F.col("batch_id").isin(snapshot))
         if rows.limit(1).count() == 0:
             store.purge(snapshot)
@@ -259,9 +283,8 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
         cycle += 1
         if delay_s:
             time.sleep(delay_s)
-    try:
-        out = spark.read.schema(CYCLE_TOTALS).parquet(results_path)
-    except Exception:
+    out = read_if_present(spark, results_path, CYCLE_TOTALS)
+    if out is None:
         out = spark.createDataFrame([], CYCLE_TOTALS)
     return out.select("cycle", "sentiment", "sentiment_count", "total_ups", "total_downs",
                       "total_num_comments")

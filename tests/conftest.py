@@ -24,8 +24,6 @@ def sf_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(app_name="postpulse-tests", master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postpulse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
