@@ -5,7 +5,7 @@ texts. Both back off from word pairs to words and from words to continuation
 counts that they share, so an expression too rare to tell the classes apart
 weighs the same in both. A text counts each expression once, or a few texts
 that repeat one phrase would mark it. A text's score compares the two log-likelihoods per
-word, over the whole text and over its most toxic passage.
+word over the whole text, and notes its most telling expression.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ DISCOUNT = 0.75
 #: A word or pair has its own parameters from this share of all words on, so the model has a fixed largest size.
 WORD_SHARE = 1 / 100_000
 PAIR_SHARE = 1 / 500_000
-MIN_COUNT = 3
-PASSAGE = 8                # words
+MIN_COUNT = 3              # texts that must show a word ...
+MIN_PAIR_COUNT = 20        # ... or a pair; fewer say more about those texts than about a class
 CALIBRATION_ROWS = 20_000  # labelled rows kept out of the counts to calibrate scores
 COUNTED = 1 << 20
 TOXIC_FROM = 0.3
@@ -82,7 +82,7 @@ class ClassModels:
         self.word, self.backoff, self.pair = ratio(word_p), ratio(backoff), ratio(pair_p)
 
     def features(self, text: bytes) -> tuple[float, float]:
-        """Mean log-likelihood ratio per word, of the text and of its most toxic passage."""
+        """Log-likelihood ratio of a text: per word, and of its most toxic expression."""
         ids = _numbered(text, self.numbers)
         if not len(ids):
             return 0.0, 0.0
@@ -97,9 +97,7 @@ class ClassModels:
             again = np.ones(len(pairs), bool)
             again[np.unique(pairs, return_index=True)[1]] = False
             each[1:][again] = 0
-        sums = np.r_[0.0, np.cumsum(each, dtype=np.float64)]
-        width = min(PASSAGE, len(ids))
-        return float(sums[-1] / len(ids)), float((sums[width:] - sums[:-width]).max() / PASSAGE)
+        return float(each.mean()), float(each.max())
 
 
 def train(labelled: DataFrame) -> ClassModels:
@@ -144,7 +142,7 @@ def train(labelled: DataFrame) -> ClassModels:
     before = pairs.groupBy((F.col("pair") % size).alias("word")).count().toArrow()
     continuations = np.zeros(size)
     continuations[before.column("word").to_numpy()] = before.column("count").to_numpy()
-    least = max(MIN_COUNT, totals.sum() * PAIR_SHARE)
+    least = max(MIN_PAIR_COUNT, totals.sum() * PAIR_SHARE)
     kept = pairs.where(F.col("toxic") + F.col("ordinary") >= least).orderBy("pair").toArrow()
     return ClassModels(names, counts, totals, kept.column("pair").to_numpy(),
                        np.stack([kept.column(c).to_numpy().astype(np.float64) for c in ("ordinary", "toxic")], axis=1),
@@ -166,16 +164,16 @@ def logistic_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: DataFrame, model) -> DataFrame:
-    """``doc_id, whole, passage`` for rows ``doc_id, text``."""
+    """``doc_id, whole, expression`` for rows ``doc_id, text``."""
 
     def score(batches):
         for b in batches:
             found = np.array([model.value.features(t) for t in raw_texts(b.column(1))]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])],
-                                             names=["doc_id", "whole", "passage"])
+                                             names=["doc_id", "whole", "expression"])
 
     return texts.select(F.col("doc_id").cast("long"), "text").transform(
-        in_batches, score, "doc_id long, whole double, passage double")
+        in_batches, score, "doc_id long, whole double, expression double")
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -193,8 +191,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     scores = _features(docs, model)
     if seen.toxic.nunique() < 2:
         return scores.select("doc_id", F.lit(0.0).alias("score"))
-    a, b, bias = (float(w) for w in logistic_fit(seen[["whole", "passage"]].to_numpy(), seen.toxic.to_numpy()))
-    return scores.select("doc_id", (1 / (1 + F.exp(-(a * F.col("whole") + b * F.col("passage") + bias)))).alias("score"))
+    a, b, bias = (float(w) for w in logistic_fit(seen[["whole", "expression"]].to_numpy(), seen.toxic.to_numpy()))
+    return scores.select("doc_id", (1 / (1 + F.exp(-(a * F.col("whole") + b * F.col("expression") + bias)))).alias("score"))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
