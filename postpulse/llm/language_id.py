@@ -72,9 +72,13 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _sample(labelled: DataFrame, per_class: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Class, slots and relative frequencies of a fixed pseudo-random sample."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "label").withColumn("at", F.row_number().over(order))
-              .where(F.col("at") <= per_class).select("doc_id"))
+    rows = labelled.select("doc_id", "label", F.xxhash64("doc_id").alias("order"))
+    sizes = rows.groupBy("label").count()
+    # Only the lowest hashes can be chosen; a large class leaves the others in their tasks.
+    lowest = rows.join(sizes, "label").where(
+        F.pmod("order", F.lit(1 << 30)) <= (1 << 30) * 4.0 * (per_class + 10) / F.col("count"))
+    order = Window.partitionBy("label").orderBy(F.pmod("order", F.lit(1 << 30)), "doc_id")
+    chosen = lowest.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_class).select("doc_id")
 
     def features(batches):
         schema = pa.schema([("label", pa.string()), ("slots", pa.binary()), ("shares", pa.binary())])
