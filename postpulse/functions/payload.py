@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse import schemas
 
@@ -63,6 +64,17 @@ def parse_created(created: Column) -> Column:
     return F.coalesce(epoch_to_timestamp(epoch), iso)
 
 
+#: Text fields are read as variants, which tell a JSON string from other values.
+_TEXT_FIELDS = {f.name for f in schemas.PAYLOAD.fields if isinstance(f.dataType, T.StringType)}
+_PAYLOAD_VALUES = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType)
+                                for f in schemas.PAYLOAD.fields])
+
+
+def json_string(value: Column) -> Column:
+    """Text of a variant that holds a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Parse each envelope's payload into the canonical post fields.
 
@@ -74,26 +86,43 @@ def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partitio
     payload's when it is a string, else the topic.
     """
     text = decode_payload(F.col("value"))
-    parsed = messages.withColumn("__p", F.from_json(text, schemas.PAYLOAD))
+    parsed = messages.withColumn("__p", F.from_json(F.when(is_json_object(text), text), _PAYLOAD_VALUES))
     fields = []
     for name in schemas.POST_FIELDS:
         if name == "created_utc":
             fields.append(parse_created(F.col("__p.created_utc")).alias(name))
         elif name == "subreddit":
-            fields.append(F.coalesce(F.col("__p.subreddit"), F.col("topic")).alias(name))
+            fields.append(F.coalesce(json_string(F.col("__p.subreddit")), F.col("topic")).alias(name))
+        elif name in _TEXT_FIELDS:
+            fields.append(json_string(F.col(f"__p.{name}")).alias(name))
         else:
             fields.append(F.col(f"__p.{name}").alias(name))
     return parsed.select(*[F.col(c) for c in keep], *fields)
 
 
+def is_json(text: Column) -> Column:
+    """True when ``text`` is exactly one valid JSON value.
+
+    The lenient JSON readers accept single quotes, raw line breaks in strings
+    and anything after the first value; a variant inside brackets doesn't. It
+    also refuses an object with a repeated key, which is valid JSON.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = (F.try_variant_get(inside, "$[0]", "variant").isNotNull()
+              & F.try_variant_get(inside, "$[1]", "variant").isNull())
+    keys = F.json_object_keys(text)
+    return F.coalesce(single, F.lit(False)) | F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is exactly one valid JSON object."""
+    return is_json(text) & F.json_object_keys(text).isNotNull()
 
 
 def extract_title(value: Column) -> Column:
     """Title text of a raw payload; one space when there is no usable title."""
-    return F.coalesce(F.get_json_object(decode_payload(value), "$.title"), F.lit(" "))
+    text = decode_payload(value)
+    return F.coalesce(F.when(is_json(text), F.get_json_object(text, "$.title")), F.lit(" "))
 
 
 def title_preview(title: Column, length: int = PREVIEW_LENGTH) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.payload import decode_payload
+from postpulse.functions.payload import decode_payload, is_json_object
 from postpulse.operators.ranking import prefix_max_before
 
 # Keys the staging writer needs, in the order they are checked.
@@ -20,7 +20,8 @@ def rejection_reason(value: Column) -> Column:
     ``missing_<key>`` for the first required key absent in exact case. A key
     present with a null value counts as present.
     """
-    keys = F.json_object_keys(decode_payload(value))
+    text = decode_payload(value)
+    keys = F.when(is_json_object(text), F.json_object_keys(text))
     reason = F.lit(None).cast("string")
     for k in reversed(REQUIRED_KEYS):
         reason = F.when(~F.array_contains(keys, F.lit(k)), F.lit(f"missing_{k}")).otherwise(reason)

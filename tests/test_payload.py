@@ -87,3 +87,33 @@ def test_serialize_round_trip(spark):
 def test_title_preview_counts_code_points(spark, title, want):
     df = spark.createDataFrame([(title,)], "title string")
     assert df.select(title_preview(F.col("title"))).first()[0] == want
+
+
+def test_only_valid_json_counts(spark):
+    # Made-up payloads, most of them malformed on purpose.
+    keys = '"id": "a", "selftext": "s", "num_comments": 1, "ups": 1, "downs": 0'
+    cases = {
+        "{%s, \"title\": \"t\"}" % keys: ("t", "t", None),
+        "{%s, \"title\": \"t\"} garbage" % keys: (None, " ", "not_object"),
+        "{%s, \"title\": 't'}" % keys: (None, " ", "not_object"),
+        "{%s, \"title\": \"a\nb\"}" % keys: (None, " ", "not_object"),
+        "{%s, \"title\": \"t\"}, {}" % keys: (None, " ", "not_object"),
+        "{%s, \"title\": \"t\", \"x\": 1, \"x\": 2}" % keys: ("t", "t", None),
+        "[1]": (None, " ", "not_object"),
+        "": (None, " ", "not_object"),
+    }
+    rows = [(text.encode(), "news", 0, i) for i, text in enumerate(cases)]
+    messages = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long").withColumn(
+        "timestamp", F.current_timestamp())
+    parsed = {r["offset"]: r["title"] for r in parse_posts(messages).collect()}
+    other = {r["offset"]: (r["t"], r["r"]) for r in messages.select(
+        "offset", extract_title(F.col("value")).alias("t"), rejection_reason(F.col("value")).alias("r")).collect()}
+    assert [(parsed[i], *other[i]) for i in range(len(cases))] == list(cases.values())
+
+
+def test_text_fields_take_json_strings_only(spark):
+    value = b'{"id": "a", "title": 5, "subreddit": 42}'
+    messages = spark.createDataFrame([(value, "news", 0, 0)], "value binary, topic string, partition int, offset long").withColumn(
+        "timestamp", F.current_timestamp())
+    row = parse_posts(messages).first()
+    assert (row["id"], row["title"], row["subreddit"]) == ("a", None, "news")
