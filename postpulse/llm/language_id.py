@@ -75,7 +75,8 @@ def _sample(labelled: DataFrame, per_class: int) -> list[tuple[str, np.ndarray,
     rows = labelled.select("doc_id", "label", F.xxhash64("doc_id").alias("order"))
     sizes = rows.groupBy("label").count()
     # Only the lowest hashes can be chosen; a large class leaves the others in their tasks.
-    lowest = rows.join(sizes, "label").where(
+    # The sizes have one row per class, far less than the weights of a class.
+    lowest = rows.join(F.broadcast(sizes), "label").where(
         F.pmod("order", F.lit(1 << 30)) <= (1 << 30) * 4.0 * (per_class + 10) / F.col("count"))
     order = Window.partitionBy("label").orderBy(F.pmod("order", F.lit(1 << 30)), "doc_id")
     chosen = lowest.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_class).select("doc_id")
