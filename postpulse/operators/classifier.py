@@ -33,19 +33,14 @@ def majority_labels(ratings: DataFrame) -> DataFrame:
 
 
 def feature_sql(lexicon: Lexicon) -> str:
-    positive = "array(" + ", ".join(f"'{w}'" for w, v in sorted(lexicon.valences.items())
-                                     if v > 0 and "'" not in w) + ")" if any(
-        v > 0 for v in lexicon.valences.values()) else "array()"
-    negative = "array(" + ", ".join(f"'{w}'" for w, v in sorted(lexicon.valences.items())
-                                     if v < 0 and "'" not in w) + ")" if any(
-        v < 0 for v in lexicon.valences.values()) else "array()"
+    """Each title is tokenized once for the word counts, and each token looked up once."""
     title = "coalesce(title, '')"
-    toks = f"transform({tokens_sql(title)}, t -> lower(t))"
-    return (f"SELECT *, {toks} AS tokens, "
-            f"coalesce({compound_sql(title, lexicon)}, 0D) AS compound, "
-            f"CAST(size(filter({toks}, t -> array_contains({positive}, t))) AS DOUBLE) AS n_pos, "
-            f"CAST(size(filter({toks}, t -> array_contains({negative}, t))) AS DOUBLE) AS n_neg "
-            f"FROM __THIS__")
+    valence = f"coalesce(({lexicon.lookup_sql('t')}).v, 0D)"
+    return (f"SELECT *, CAST(size(filter(valences, v -> v > 0D)) AS DOUBLE) AS n_pos, "
+            f"CAST(size(filter(valences, v -> v < 0D)) AS DOUBLE) AS n_neg "
+            f"FROM (SELECT *, transform(tokens, t -> {valence}) AS valences "
+            f"FROM (SELECT *, transform({tokens_sql(title)}, t -> lower(t)) AS tokens, "
+            f"coalesce({compound_sql(title, lexicon)}, 0D) AS compound FROM __THIS__))")
 
 
 def build_pipeline(lexicon: Lexicon) -> Pipeline:

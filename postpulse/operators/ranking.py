@@ -3,7 +3,7 @@
 Two strategies give the same ranks (1, 2, ... with no gaps or ties, the
 order being total):
 
-* ``N`` in ``1..WINDOW_LIMIT_MAX``: ``row_number()`` over the group with a
+* ``N`` up to Spark's window-group limit: ``row_number()`` over the group with a
   filter ``rank <= N``. Spark inserts a partial window-group limit before the
   shuffle, so each map task sends at most ``N`` rows per group, however large
   the group.
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from postpulse.session import work_dir
 
-WINDOW_LIMIT_MAX = 1000
+#: Up to this rank Spark limits each group before the shuffle.
+WINDOW_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 ROUND_PLACES = 7
 
 SORTS = ("hot", "top", "new", "controversial", "rising")
@@ -35,7 +36,7 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n
                 rank_col: str = "rank") -> DataFrame:
     """Rank rows of each group by ``order``; keep ranks ``<= n`` when ``n > 0``."""
     groups = list(groups)
-    if 0 < n <= WINDOW_LIMIT_MAX:
+    if 0 < n <= int(df.sparkSession.conf.get(WINDOW_LIMIT_SETTING, "1000")):
         w = Window.partitionBy(*groups).orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
     ranked = _range_rank(df, groups, order, rank_col)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 from postpulse.operators.ranking import SORTS, sort_order, rank_within, stack_sort_keys
 from postpulse.operators.sizing import broadcast_if_small
+from postpulse.session import work_dir
 
 DEFAULT_LIMIT = 100
 
@@ -46,7 +46,8 @@ def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, l
     partial top-N runs before the shuffle). A request without a limit keeps
     every post of its communities (for rising, every recent one) and needs
     no ranking. The limit applies before the keyword filter, whose pattern
-    is a per-row column.
+    is a per-row column. Requests that agree on a community, sort, limit and
+    pattern share one evaluation, and only its totals are joined to them.
     """
     valid = requests.join(validation.where("valid").select("request_id"), "request_id", "left_semi")
     limit = F.coalesce(F.col("post_limit"), F.lit(DEFAULT_LIMIT))
@@ -61,6 +62,8 @@ def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, l
         return engagement_totals(empty, ["request_id"])
     sorts = sorted(r["sort"] for r in plan)
     depth = max((r["n"] for r in plan if r["n"] > 0), default=1)
+    listing = ["subreddit", "sort", "__limit", "__pattern"]
+    listings = req.select(*listing).distinct()
 
     wanted = req.select("subreddit").distinct()
     base = with_sentiment(
@@ -72,17 +75,20 @@ def run_requests(requests: DataFrame, validation: DataFrame, posts: DataFrame, l
     limited = any(r["n"] > 0 for r in plan)
     unlimited = any(r["m"] <= 0 for r in plan)
     if limited and unlimited:
-        # Both branches read the scored rows; keep them rather than score twice.
-        # They are deterministic, so a lost block is recomputed identically.
-        stacked = stacked.persist(StorageLevel.MEMORY_AND_DISK)
-    cols = ["request_id", "id", "title", "sentiment", "ups", "downs", "num_comments", "__pattern"]
+        # Both branches read the scored rows; write them rather than score twice.
+        work_dir(posts.sparkSession)
+        stacked = stacked.checkpoint()
+    cols = [*listing, "title", "sentiment", "ups", "downs", "num_comments"]
     parts = []
     if limited:
         ranked = rank_within(stacked, ["subreddit", "sort"], order, depth)
-        parts.append(ranked.join(req.where(F.col("__limit") > 0), ["subreddit", "sort"])
+        parts.append(ranked.join(listings.where(F.col("__limit") > 0), ["subreddit", "sort"])
                      .where(F.col("rank") <= F.col("__limit")).select(*cols))
     if unlimited:
-        parts.append(stacked.join(req.where(F.col("__limit") <= 0), ["subreddit", "sort"]).select(*cols))
+        parts.append(stacked.join(listings.where(F.col("__limit") <= 0), ["subreddit", "sort"]).select(*cols))
     chosen = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     hits = chosen.where(F.col("title").isNotNull() & F.regexp(F.col("title"), F.col("__pattern")))
-    return engagement_totals(hits, ["request_id"])
+    totals = engagement_totals(hits, listing)
+    sums = [c for c in totals.columns if c not in (*listing, "sentiment")]
+    return (totals.join(req, listing).groupBy("request_id", "sentiment")
+            .agg(*[F.sum(c).alias(c) for c in sums]))

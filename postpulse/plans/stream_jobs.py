@@ -122,13 +122,16 @@ def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir:
 
     The number of state partitions is fixed by the first checkpoint, so it is
     set (``state_partitions``, default the session's shuffle partitions)
-    before the query starts.
+    before the query starts, and put back when it ends.
     """
-    partitions = int(state_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
                               lexicon(spark, data_dir))
-    return _complete(spark, live.running_totals(lab, ["subreddit"]), "running_totals_by_subreddit", out_dir)
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions or before)))
+    try:
+        return _complete(spark, live.running_totals(lab, ["subreddit"]), "running_totals_by_subreddit", out_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def sentiment_feed_job(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DASHBOARD_KEYWORDS,
