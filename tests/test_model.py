@@ -2,8 +2,11 @@
 
 import os
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from postpulse.functions.sentiment import Lexicon
+from postpulse.operators.classifier import feature_sql
 from postpulse.plans import model_jobs as ML
 from tests.conftest import sf_dir
 
@@ -26,3 +29,10 @@ def test_training_excludes_held_out_posts(spark):
     rated = ML.rated_posts(spark, sf_dir("sf0.01"))
     training = rated.where(~ML.is_held_out(F.col("post_id")))
     assert training.where(F.col("post_id").rlike("[0-9]$")).count() == 0
+
+
+def test_features_count_words_with_an_apostrophe(spark):
+    lexicon = Lexicon.from_dict({"rock'n'roll": 2.0, "awful": -1.5})
+    titles = spark.createDataFrame([("Rock'n'roll, awful awful",), (None,)], "title string")
+    rows = SQLTransformer(statement=feature_sql(lexicon)).transform(titles).select("n_pos", "n_neg").collect()
+    assert sorted(map(tuple, rows)) == [(0.0, 0.0), (1.0, 2.0)]
