@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.keywords import title_matches
 from postpulse.functions.text import lower_tokens
 from postpulse.operators.ranking import rank_within
 
@@ -27,6 +30,23 @@ def top_terms(posts: DataFrame, k: int = 10, group: str = "subreddit") -> DataFr
     return rank_within(counts, [group], order, k).select(group, "rank", "term", "occurrences")
 
 
+def related_terms(posts: DataFrame, keywords: Sequence[str], k: int = 20) -> DataFrame:
+    """The ``k`` title terms that set posts matching the keywords apart from all others.
+
+    ``lift`` is the share of matching titles with the term minus the share of
+    other titles with it. Terms that the keywords match themselves are left out.
+    """
+    titles = posts.where(F.col("title").isNotNull()).select(
+        title_matches(F.col("title"), keywords).alias("hit"), F.array_distinct(lower_tokens("title")).alias("terms"))
+    matching, others = titles.agg(F.count_if("hit"), F.count_if(~F.col("hit"))).first()
+    counts = (titles.select("hit", F.explode("terms").alias("term")).where(~title_matches(F.col("term"), keywords))
+              .groupBy("term").agg(F.count_if("hit").alias("matching_posts"), F.count_if(~F.col("hit")).alias("other_posts")))
+    lift = F.round(F.col("matching_posts") / F.lit(max(1, matching)) - F.col("other_posts") / F.lit(max(1, others)), 7)
+    order = [F.desc("lift"), F.asc("term")]
+    best = counts.withColumn("lift", lift).where(F.col("lift") > 0).orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "term", "matching_posts", "other_posts", "lift")
+
+
 def heavy_hitters(posts: DataFrame, report_above: float = 0.015, max_items: int = 4096,
                   candidates: int = 200, group: str = "subreddit") -> DataFrame:
     """Frequent title terms per group from a bounded-memory frequent-items sketch.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
-from postpulse.functions.payload import serialize_posts, title_preview
+from postpulse.functions.payload import serialize_posts, title_preview, utc_day_of_epoch
 from postpulse.functions.sentiment import register_sentiment_function, with_sentiment
 from postpulse.functions.text import lower_tokens
 from postpulse.operators import activity, approx, ranking, terms
@@ -242,8 +242,25 @@ def author_sentiment_profile_job(spark: SparkSession, data_dir: str, min_posts:
                       *[(F.col(lab) / F.col("posts")).alias(f"{lab}_share") for lab in ("good", "neutral", "bad")])
 
 
+def sentiment_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and day, the share of good titles and its change since the last active day."""
+    posts = current(spark, data_dir).where(F.col("title").isNotNull() & F.col("created_utc").isNotNull())
+    labelled = with_sentiment(posts.select("subreddit", "created_utc", "title"), lexicon(spark, data_dir))
+    days = labelled.groupBy("subreddit", utc_day_of_epoch(F.col("created_utc")).alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg((F.col("sentiment") == "good").cast("double")).alias("good_share"))
+    before = F.lag("good_share").over(Window.partitionBy("subreddit").orderBy("day"))
+    return days.withColumn("change", F.col("good_share") - before)
+
+
 # -- terms and sketches ------------------------------------------------------
 
+def suggest_related_keywords_job(spark: SparkSession, data_dir: str,
+                                 keywords: Sequence[str] = kw.DEFAULT_KEYWORDS, k: int = 20) -> DataFrame:
+    """Title words that set posts matching the keywords apart, as suggestions for further keywords."""
+    kw.check_keywords(spark, keywords)
+    return terms.related_terms(current(spark, data_dir).select("title"), keywords, k)
+
+
 def top_title_terms_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent lower-cased title tokens of each community."""
     return terms.top_terms(current(spark, data_dir).select("subreddit", "title"), k)
@@ -450,6 +467,25 @@ c AS (SELECT p.authorName, count(*) AS posts,
 SELECT authorName, posts, good, neutral, bad, good / posts AS good_share, neutral / posts AS neutral_share,
   bad / posts AS bad_share FROM c""")
 
+SENTIMENT_DRIFT_SQL = _SCORED_CURRENT + """,
+d AS (SELECT k.subreddit, CAST(to_timestamp(k.created_utc) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
+  count(*) FILTER (WHERE l.sentiment = 'good') / count(*) AS good_share
+  FROM k JOIN labelled l ON l.key = k.key WHERE l.sentiment IS NOT NULL AND k.created_utc IS NOT NULL GROUP BY 1, 2)
+SELECT subreddit, day, posts, good_share,
+  good_share - lag(good_share) OVER (PARTITION BY subreddit ORDER BY day) AS change FROM d"""
+
+RELATED_TERMS_SQL = CURRENT_POSTS_SQL + """,
+t AS (SELECT id, regexp_matches(title, '(spark)|(kafka)') AS hit, string_split_regex(title, '[ \\t\\n\\v\\f\\r]+') AS words
+  FROM cur WHERE title IS NOT NULL),
+w AS (SELECT DISTINCT id, hit, lower(x) AS term FROM (SELECT id, hit, unnest(list_filter(list_transform(words,
+    lambda w: regexp_replace(w, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')), lambda w: length(w) >= 2)) AS x FROM t)),
+c AS (SELECT term, count(*) FILTER (WHERE hit) AS matching_posts, count(*) FILTER (WHERE NOT hit) AS other_posts
+  FROM w WHERE NOT regexp_matches(term, '(spark)|(kafka)') GROUP BY 1),
+l AS (SELECT *, round(matching_posts / greatest(1, (SELECT count(*) FROM t WHERE hit))
+  - other_posts / greatest(1, (SELECT count(*) FROM t WHERE NOT hit)), 7) AS lift FROM c)
+SELECT row_number() OVER (ORDER BY lift DESC, term) AS rank, term, matching_posts, other_posts, lift
+FROM l WHERE lift > 0 ORDER BY lift DESC, term LIMIT 20"""
+
 LISTING_SNAPSHOT_SQL = CURRENT_POSTS_SQL + """,
 k AS (SELECT subreddit, id, score, created_utc, ups, downs FROM cur),
 keys AS (

@@ -153,6 +153,23 @@ def keyword_hits_per_day_job(spark: SparkSession, data_dir: str,
     return _complete(spark, live.keyword_day_hits(parsed, keywords), "keyword_hits_per_day", out_dir)
 
 
+def activity_spike_alerts_job(spark: SparkSession, data_dir: str, factor: float = 3.0, out_dir: str | None = None,
+                              trigger: dict | None = None, messages_path: str | DataFrame | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hours in which a topic has more than ``factor`` times the messages of a mean hour of the day before.
+
+    Every trigger writes all hours anew with their spikes marked, so a late
+    message can add or withdraw an earlier alert.
+    """
+    root = out_dir or run_dir(spark, "activity_spike_alerts")
+    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
+    hours = live.hourly_messages(ingest.deduplicate_messages(stream.select("topic", "partition", "offset", "timestamp")))
+    q = start_snapshots(hours, f"{root}/hours", f"{root}/checkpoint", trigger, shape=lambda h: live.with_spikes(h, factor))
+    await_queries(spark, [q])
+    like = live.with_spikes(spark.createDataFrame([], hours.schema), factor)
+    return read_latest_snapshot(spark, f"{root}/hours", like).where("spike").drop("spike")
+
+
 def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
                                  keywords: Sequence[str] = DASHBOARD_KEYWORDS,
                                  out_dir: str | None = None, trigger: dict | None = None,
@@ -312,6 +329,13 @@ MINUTE_COUNTS_SQL = """SELECT date_trunc('minute', timestamp AT TIME ZONE 'UTC')
   count(*) AS count
 FROM post_messages GROUP BY 1, 2"""
 
+SPIKE_HOURS_SQL = """WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM post_messages),
+h AS (SELECT topic, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour_start, count(*) AS messages FROM d GROUP BY 1, 2),
+b AS (SELECT *, min(hour_start) OVER (PARTITION BY topic) AS first, coalesce(sum(messages) OVER (PARTITION BY topic
+  ORDER BY hour_start RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS before FROM h)
+SELECT topic, hour_start, messages, before / 24 AS baseline FROM b
+WHERE hour_start >= first + INTERVAL 24 HOURS AND messages * 24 > 3 * before"""
+
 DISTINCT_MESSAGES_SQL = """SELECT DISTINCT topic, partition, "offset", timestamp, value FROM post_messages"""
 
 MESSAGES_BY_DAY_SQL = """SELECT DISTINCT topic, CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day,

@@ -98,6 +98,14 @@ STORED_POST = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# A staging table whose rows also name the message that they came from.
+TRACED_POST = T.StructType([
+    *STORED_POST.fields,
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
 COMMUNITIES = T.StructType([
     T.StructField("subreddit", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -137,6 +145,7 @@ TABLES = {
     "post_archive": POST_ARCHIVE,
     "post_comments": POST_COMMENTS,
     "stored_posts": STORED_POST,
+    "traced_posts": TRACED_POST,
     "communities": COMMUNITIES,
     "lexicon": LEXICON,
     "job_requests": JOB_REQUESTS,

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
-from postpulse.functions.payload import parse_posts, title_preview, utc_day
+from postpulse.functions.payload import parse_posts, title_preview, utc_day, utc_hour
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 
@@ -68,6 +68,27 @@ def watermarked_minute_counts(messages: DataFrame, allowed_delay: str = "10 minu
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 
+def hourly_messages(messages: DataFrame) -> DataFrame:
+    """Messages per topic and UTC hour of message time."""
+    return messages.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def with_spikes(hours: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Add each hour's ``baseline`` and whether it is a ``spike``.
+
+    The baseline is the mean of the 24 hours before, empty ones included. A
+    topic's first 24 hours have no full day before them and are no spikes.
+    """
+    by_hour = Window.partitionBy("topic").orderBy("hour")
+    day_before = F.coalesce(F.sum("messages").over(by_hour.rangeBetween(-24, -1)), F.lit(0))
+    first = F.min("hour").over(Window.partitionBy("topic"))
+    spike = (F.col("hour") >= F.col("first") + 24) & (F.col("messages") * 24 > F.col("before") * F.lit(factor))
+    return (hours.withColumn("hour", F.expr("unix_seconds(hour_start) div 3600"))
+            .withColumns({"before": day_before, "first": first})
+            .select("topic", "hour_start", "messages", (F.col("before") / 24).alias("baseline"), spike.alias("spike")))
+
+
 def keyword_day_hits(parsed: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Messages per keyword and UTC day of message time whose title matches that keyword."""
     words = kw.distinct_keywords(keywords)

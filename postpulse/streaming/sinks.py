@@ -8,7 +8,7 @@ partition, and readers take the latest epoch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +44,19 @@ def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = No
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def snapshot_writer(path: str):
-    """``foreachBatch`` function writing each whole result under its epoch."""
+def snapshot_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
+    """``foreachBatch`` function writing each whole result, shaped if wanted, under its epoch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        ((shape(batch) if shape else batch).withColumn("epoch", F.lit(epoch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(path))
     return write
 
 
 def start_snapshots(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    mode: str = "complete", name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(snapshot_writer(path))
+                    mode: str = "complete", name: str | None = None,
+                    shape: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    writer = (df.writeStream.outputMode(mode).foreachBatch(snapshot_writer(path, shape))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)

@@ -10,7 +10,7 @@ import pytest
 from postpulse.session import build_session
 
 TABLES = ["post_archive", "post_messages", "post_comments", "stored_posts", "communities",
-          "lexicon", "job_requests", "title_ratings"]
+          "lexicon", "job_requests", "title_ratings", "traced_posts"]
 
 
 def data_root() -> str:
