@@ -1,16 +1,18 @@
 """Finding personal data, and words that give it away.
 
-Addresses, numbers and cards are found by their form. Around them, the corpus
-decides: for each protected value and each word near it, the pointwise mutual
-information says how much of the value's information content the word reveals.
-A word that reveals nearly all of it is itself personal data. In a sanitised
-text it is generalised to its class, or removed where it has none.
+Addresses, numbers and cards are found by their form. For other words the
+corpus decides: for each protected value and each word of the documents that
+hold it, the pointwise mutual information says how much of the value's
+information content the word reveals. A word that reveals nearly all of it is
+itself personal data, wherever it stands. In a sanitised text it is generalised
+to its class, or removed where it has none.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,6 @@ from postpulse.llm.tables import in_batches, raw_texts, read_corpus, rows_of, st
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-NEAR_WORDS = 5          # words on either side of a value that are judged
 DISCLOSURE = 0.8        # share of a value's information content that a word may not reveal
 MIN_EVIDENCE = 3        # documents that must show a value and a word together
 TERM_SLOTS = 1 << 22
@@ -69,12 +70,24 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def words_near(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Spans of the words before and after a value, a few on either side."""
-    low = max(0, start - 40 * NEAR_WORDS)
-    before = [m.span() for m in _WORD.finditer(text, low, start)][-NEAR_WORDS:]
-    after = [m.span() for m in _WORD.finditer(text, end, end + 40 * NEAR_WORDS)][:NEAR_WORDS]
-    return before + after
+def words_outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Each word that no span touches, in lower case, with its start and end."""
+    taken, at, reach = sorted((start, end) for _, start, end in spans), 0, 0
+    for m in _WORD.finditer(text):
+        start, end = m.span()
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start:
+            yield m[0].lower(), start, end
+
+
+def _terms(text: str) -> set[str]:
+    return set(map(str.lower, set(_WORD.findall(text))))
+
+
+def _values(text: str, spans: list[tuple[int, int, int]]) -> set[int]:
+    return {xxhash.xxh3_64_intdigest(f"{kind}:{text[a:b].lower()}") - (1 << 63) for kind, a, b in spans}
 
 
 def _as_text(spans, kinds=KINDS) -> str:
@@ -82,61 +95,100 @@ def _as_text(spans, kinds=KINDS) -> str:
 
 
 def values_found(docs: DataFrame) -> DataFrame:
-    """One row per document: counts, spans, and each value with the words near it."""
+    """One row per document: counts, spans, and its different values."""
     schema = pa.schema([("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in KINDS), ("spans", pa.string()),
-                        ("near", pa.list_(pa.struct([("value", pa.int64()), ("term", pa.string()),
-                                                     ("start", pa.int64()), ("stop", pa.int64())])))])
+                        ("held", pa.list_(pa.int64()))])
 
     def find(batches):
         for b in batches:
             columns = [[] for _ in range(6)]
             for text in raw_texts(b.column(1)):
                 text = text.decode("utf-8", "replace")
-                spans, near = base_spans(text), []
-                for kind, start, stop in spans:
-                    value = xxhash.xxh3_64_intdigest(f"{kind}:{text[start:stop].lower()}") - (1 << 63)
-                    for a, z in words_near(text, start, stop):
-                        if not any(s < z and a < e for _, s, e in spans):
-                            near.append({"value": value, "term": text[a:z].lower(), "start": a, "stop": z})
-                for column, item in zip(columns, [*(sum(s[0] == k for s in spans) for k in range(4)), _as_text(spans), near]):
+                spans = base_spans(text)
+                for column, item in zip(columns, [*(sum(s[0] == k for s in spans) for k in range(4)), _as_text(spans), list(_values(text, spans))]):
                     column.append(item)
             yield from rows_of(schema, [b.column(0), *columns])
 
     return docs.select(F.col("doc_id").cast("long"), "text").transform(
-        in_batches, find, ", ".join(["doc_id long", *(f"n_{k} long" for k in KINDS), "spans string",
-                                     "near array<struct<value: long, term: string, start: long, stop: long>>"]))
+        in_batches, find, ", ".join(["doc_id long", *(f"n_{k} long" for k in KINDS), "spans string", "held array<long>"]))
 
 
-def _slot(term: str) -> int:
-    return xxhash.xxh3_64_intdigest(term) % TERM_SLOTS
+class _Slots(dict):
+    """Whether a word may be a wanted one; the last words stay remembered."""
 
+    def __init__(self, table: np.ndarray):
+        self.table = table
 
-def documents_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, n_term``: in how many of all texts each wanted word occurs.
+    def __missing__(self, term):
+        if len(self) >= COUNTED // 2:
+            self.clear()
+        self[term] = found = bool(self.table[xxhash.xxh3_64_intdigest(term) % TERM_SLOTS])
+        return found
 
-    A fixed-size table of the wanted words' hashes decides what is handed on;
-    a word that only shares a hash is counted for nothing.
-    """
+
+def _table(slots: DataFrame):
+    """Broadcast table of the slots in use; it has a fixed size, and what only shares a slot must be dropped later."""
+    used = np.zeros(TERM_SLOTS, bool)
+    used[slots.distinct().toArrow().column("slot").to_numpy()] = True
+    return slots.sparkSession.sparkContext.broadcast(used)
+
+
+def _term_table(terms: DataFrame):
     def slots(batches):
         for b in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([_slot(t) for t in b.column(0).to_pylist()], pa.int64())], names=["slot"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([xxhash.xxh3_64_intdigest(t) % TERM_SLOTS for t in b.column(0).to_pylist()], pa.int64())], names=["slot"])
+
+    return _table(terms.select("term").transform(in_batches, slots, "slot long"))
+
+
+def documents_per_pair(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """``value, term, together``: in how many texts a wanted value and a word both occur, wherever they stand."""
+    table = _table(values.select(F.pmod("value", F.lit(TERM_SLOTS)).alias("slot")))
+    schema = pa.schema([("value", pa.int64()), ("term", pa.string()), ("n", pa.int64())])
+
+    def count(batches):
+        counts, size = defaultdict(Counter), 0
+
+        def rows():
+            for value, terms in counts.items():
+                yield from rows_of(schema, [[value] * len(terms), list(terms), list(terms.values())])
 
-    wanted = np.zeros(TERM_SLOTS, bool)
-    wanted[terms.select("term").transform(in_batches, slots, "slot long").distinct().toArrow().column("slot").to_numpy()] = True
-    table = docs.sparkSession.sparkContext.broadcast(wanted)
+        for b in batches:
+            for text in raw_texts(b.column(0)):
+                text = text.decode("utf-8", "replace")
+                spans = base_spans(text)
+                wanted = [v for v in _values(text, spans) if table.value[v % TERM_SLOTS]]
+                terms = {t for t, _, _ in words_outside(text, spans)} if wanted else ()
+                for v in wanted:
+                    size -= len(counts[v])
+                    counts[v].update(terms)
+                    size += len(counts[v])
+                    if size > COUNTED:
+                        yield from rows()
+                        counts.clear()
+                        size = 0
+        yield from rows()
+
+    return (docs.select("text").transform(in_batches, count, "value long, term string, n long")
+            .groupBy("value", "term").agg(F.sum("n").alias("together")))
+
+
+def documents_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term, n_term``: in how many of all texts each wanted word occurs."""
+    table = _term_table(terms)
     schema = pa.schema([("term", pa.string()), ("n", pa.int64())])
 
     def count(batches):
-        counts = Counter()
+        counts, wanted = Counter(), _Slots(table.value)
 
         def rows():
-            words = [w for w in counts if table.value[_slot(w)]]
-            yield from rows_of(schema, [words, [counts[w] for w in words]])
+            yield from rows_of(schema, [list(counts), list(counts.values())])
             counts.clear()
 
         for b in batches:
             for text in raw_texts(b.column(0)):
-                counts.update(set(_WORD.findall(text.decode("utf-8", "replace").lower())))
+                counts.update(filter(wanted.__getitem__, _terms(text.decode("utf-8", "replace"))))
                 if len(counts) > COUNTED:
                     yield from rows()
         yield from rows()
@@ -144,6 +196,28 @@ def documents_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select("text").transform(in_batches, count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
+def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id, start, stop`` of every occurrence of the terms outside the values found by form."""
+    table = _term_table(terms)
+    schema = pa.schema([("doc_id", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
+
+    def find(batches):
+        wanted = _Slots(table.value)
+        for b in batches:
+            out = [[], [], [], []]
+            for doc, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))):
+                text = text.decode("utf-8", "replace")
+                if here := set(filter(wanted.__getitem__, _terms(text))):
+                    for term, start, stop in words_outside(text, base_spans(text)):
+                        if term in here:
+                            for column, item in zip(out, (doc, term, start, stop)):
+                                column.append(item)
+            yield from rows_of(schema, out)
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, find, "doc_id long, term string, start long, stop long")
+            .join(terms, "term", "left_semi").drop("term"))
+
+
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_evidence: int = MIN_EVIDENCE) -> DataFrame:
     """All personal data of each document.
 
@@ -151,19 +225,19 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_evidence
     are ``kind:start:end`` in characters, comma-joined, ``term`` for words that
     give a value away. With N documents, of which n hold a value, a word reveals
     ``log(N * together / (n * n_term)) / log(N / n)`` of it. Null texts have no
-    spans; rows that repeat a ``doc_id`` count as one document.
+    spans. A value counts once for rows that repeat a ``doc_id``.
     """
     found = stored(values_found(docs), "personal-values")
     total = found.count()
-    near = found.select("doc_id", F.inline("near"))
-    together = near.groupBy("value", "term").agg(F.countDistinct("doc_id").alias("together")).where(F.col("together") >= min_evidence)
-    together = stored(together, "values-with-words")
-    per_value = near.groupBy("value").agg(F.countDistinct("doc_id").alias("n_value"))
+    # A value of fewer documents can't share enough of them with any word.
+    per_value = stored(found.select("doc_id", F.explode("held").alias("value")).groupBy("value")
+                       .agg(F.countDistinct("doc_id").alias("n_value")).where(F.col("n_value").between(min_evidence, total - 1)), "shared-values")
+    together = stored(documents_per_pair(docs, per_value).where(F.col("together") >= min_evidence)
+                      .join(per_value, "value"), "values-with-words")
     per_term = documents_per_term(docs, together)
     reveals = F.log(total * F.col("together") / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
-    telling = (together.join(per_value, "value").join(per_term, "term").where(F.col("n_value") < total)
-               .where(reveals >= disclosure).select("value", "term"))
-    terms = (near.join(telling, ["value", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("at"))
+    telling = stored(together.join(per_term, "term").where(reveals >= disclosure).select("term").distinct(), "telling-words")
+    terms = (places_of(docs, telling).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("at"))
              .select("doc_id", F.expr(f"array_join(transform(at, s -> concat('{TERM}:', s.start, ':', s.stop)), ',')").alias("terms")))
     return found.join(terms, "doc_id", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.col("spans").alias("base_spans"),

@@ -152,6 +152,17 @@ def test_a_name_that_gives_an_address_away_is_generalised(spark):
     assert clean[30][0] == rows[30][1]
 
 
+def test_a_telling_name_is_found_wherever_it_stands(spark):
+    # Made-up people and addresses. The name stands far from the address, and in a text without it.
+    rows = [(i, f"Quillon will see to it that all questions about topic {i} get an answer; write to q.team@mail.example.org") for i in range(4)]
+    rows += [(i, f"all questions about topic {i} that get an answer will see to it; write") for i in range(4, 60)]
+    rows += [(60, "Quillon called again, and QUILLON wrote")]
+    clean = by_id(personal_data.sanitised(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert clean[0][0] == rows[0][1].replace("Quillon", "[NAME]").replace("q.team@mail.example.org", "[EMAIL]")
+    assert clean[60][0] == "[NAME] called again, and [NAME] wrote"
+    assert clean[30][0] == rows[30][1]
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=12)]) for i in range(300)]
