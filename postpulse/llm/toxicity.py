@@ -6,147 +6,158 @@ counts that they share, so an expression too rare to tell the classes apart
 weighs the same in both. A text counts each expression once, or a few texts
 that repeat one phrase would mark it. A text's score compares the two log-likelihoods per
 word over the whole text, and notes its most telling expression.
+
+Counts and parameters are Spark tables that grow with the labelled texts. Tasks
+hold the most frequent entries; a text's other expressions are joined to the
+tables, so how many entries tasks hold changes no score.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.repeat_filter import may_repeat, repeat_table, used_slots
 from postpulse.llm.tables import id_remainder, in_batches, labelled_texts, raw_texts, read_corpus, rows_of, stored
 
 DISCOUNT = 0.75
-#: A word or pair has its own parameters from this share of all words on, so the model has a fixed largest size.
-WORD_SHARE = 1 / 100_000
-PAIR_SHARE = 1 / 500_000
 MIN_COUNT = 3              # texts that must show a word ...
 MIN_PAIR_COUNT = 20        # ... or a pair; fewer say more about those texts than about a class
+EVIDENCE = 3               # texts that a word's ratio starts from
 CALIBRATION_ROWS = 20_000  # labelled rows kept out of the counts to calibrate scores
-COUNTED = 1 << 20
+COUNTED = 1 << 21          # expressions that a task counts together
+FREQUENT = 1 << 20         # entries that tasks hold
+FILTER_BITS = 27           # a 16 MB table of the other entries' keys
+REMEMBERED = 1 << 19
 TOXIC_FROM = 0.3
 _WORD = re.compile(r"[^\W_]+")
+_CLASSES = ("ordinary", "toxic")
 
 
-class _Numbers(dict):
-    """Word numbers; a word without its own parameters is number 0."""
+class _Keys(dict):
+    """64-bit keys of words; the last words stay remembered."""
 
     def __missing__(self, word):
-        return 0
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = key = xxhash.xxh3_64_intdigest(word) - (1 << 63)
+        return key
+
 
+def _word_keys(text: bytes, keys: _Keys) -> np.ndarray:
+    return np.fromiter(map(keys.__getitem__, _WORD.findall(text.decode("utf-8", "replace").lower())), np.int64)
 
-def _numbered(text: bytes, numbers: _Numbers) -> np.ndarray:
-    return np.fromiter(map(numbers.__getitem__, _WORD.findall(text.decode("utf-8", "replace").lower())), np.int64)
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ (mixed >> np.uint64(29))) + second.view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
-def _count_words(batches):
-    schema = pa.schema([("word", pa.string()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
-    counts = Counter(), Counter()
+
+def _count(batches):
+    """In how many texts of each class each word (``first`` is 0) and each pair occurs."""
+    schema = pa.schema([(n, pa.int64()) for n in ("first", "second", *_CLASSES)])
+    keys, held, size = _Keys(), [], 0
 
     def rows():
-        words = list(counts[0].keys() | counts[1].keys())
-        yield from rows_of(schema, [words, [counts[1][w] for w in words], [counts[0][w] for w in words]])
-        counts[0].clear(), counts[1].clear()
+        key, first, second, toxic = (np.concatenate(c) for c in zip(*held))
+        _, at, which = np.unique(key, return_index=True, return_inverse=True)
+        n, marked = np.bincount(which), np.bincount(which, toxic).astype(np.int64)
+        yield from rows_of(schema, [first[at], second[at], n - marked, marked])
 
     for b in batches:
         for text, toxic in zip(raw_texts(b.column(0)), b.column(1).to_pylist()):
-            counts[toxic].update(set(_WORD.findall(text.decode("utf-8", "replace").lower())))
-            if len(counts[0]) + len(counts[1]) > COUNTED // 2:
+            words = _word_keys(text, keys)
+            pairs, at = np.unique(pair_keys(words[:-1], words[1:]), return_index=True)
+            alone = np.unique(words)
+            held.append((np.r_[alone, pairs], np.r_[np.zeros_like(alone), words[at]], np.r_[alone, words[at + 1]] if len(at) else alone,
+                         np.full(len(alone) + len(pairs), toxic, np.int8)))
+            size += len(alone) + len(pairs)
+            if size > COUNTED:
                 yield from rows()
-    yield from rows()
-
-
-class ClassModels:
-    """Log-likelihood ratio of toxic to ordinary text for words and pairs."""
-
-    def __init__(self, words: list[str], counts: np.ndarray, totals: np.ndarray, pairs: np.ndarray,
-                 pair_counts: np.ndarray, continuations: np.ndarray):
-        """``counts``: per word number (0 for all rare words) and class; ``pairs``: first * size + second, sorted."""
-        self.numbers = _Numbers({w: i + 1 for i, w in enumerate(words)})
-        size, totals = len(words) + 1, np.maximum(totals, 1)
-        shared = (continuations + 1) / (continuations.sum() + size)
-        left = np.minimum(counts, DISCOUNT).sum(axis=0) + 1
-        word_p = (np.maximum(counts - DISCOUNT, 0) + left * shared[:, None]) / (totals + 1)
-        first, second = pairs // size, pairs % size
-        seen = np.maximum(pair_counts - DISCOUNT, 0)
-        context = np.stack([np.maximum(counts[:, c], np.bincount(first, pair_counts[:, c], size)) for c in (0, 1)], 1)
-        spent = np.stack([np.bincount(first, seen[:, c], size) for c in (0, 1)], axis=1)
-        backoff = (context - spent + 1) / (context + 1)
-        pair_p = seen / (context[first] + 1) + backoff[first] * word_p[second]
-        ratio = lambda p: (np.log(p[:, 1]) - np.log(p[:, 0])).astype(np.float32)
-        self.size, self.pairs = size, pairs
-        self.word, self.backoff, self.pair = ratio(word_p), ratio(backoff), ratio(pair_p)
-
-    def features(self, text: bytes) -> tuple[float, float]:
-        """Log-likelihood ratio of a text: per word, and of its most toxic expression."""
-        ids = _numbered(text, self.numbers)
-        if not len(ids):
-            return 0.0, 0.0
-        each = self.word[ids]
-        if len(ids) > 1 and len(self.pairs):
-            each[1:] += self.backoff[ids[:-1]]
-            pairs = ids[:-1] * self.size + ids[1:]
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            known = self.pairs[at] == pairs
-            each[1:][known] = self.pair[at[known]]
-            # A phrase repeated over and over says no more than once.
-            again = np.ones(len(pairs), bool)
-            again[np.unique(pairs, return_index=True)[1]] = False
-            each[1:][again] = 0
-        return float(each.mean()), float(each.max())
-
-
-def train(labelled: DataFrame) -> ClassModels:
-    """Count both models over all rows ``text, toxic`` (0 or 1)."""
-    words = stored(labelled.select("text", "toxic").transform(in_batches, _count_words, "word string, toxic long, ordinary long")
-                   .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-counts")
-    totals = words.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    totals = np.array([totals[0] or 0, totals[1] or 0], np.float64)
-    least = max(MIN_COUNT, totals.sum() * WORD_SHARE)
-    frequent = words.where(F.col("toxic") + F.col("ordinary") >= least).orderBy("word").toArrow()
-    names = frequent.column("word").to_pylist()
-    own = np.stack([frequent.column(c).to_numpy().astype(np.float64) for c in ("ordinary", "toxic")], axis=1)
-    counts = np.concatenate([[totals - own.sum(axis=0)], own])
-    size, spark = len(names) + 1, labelled.sparkSession
-    numbers = spark.sparkContext.broadcast(_Numbers({w: i + 1 for i, w in enumerate(names)}))
-
-    def count_pairs(batches):
-        held = ([], [])
-
-        def rows():
-            both = [np.concatenate([np.zeros(0, np.int64), *h]) for h in held]
-            pairs, at = np.unique(np.concatenate(both), return_inverse=True)
-            n = [np.bincount(a, minlength=len(pairs)) for a in (at[:len(both[0])], at[len(both[0]):])]
-            held[0].clear(), held[1].clear()
-            if len(pairs):
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n[1]), pa.array(n[0])],
-                                                 names=["pair", "toxic", "ordinary"])
-
-        waiting = 0
-        for b in batches:
-            for text, toxic in zip(raw_texts(b.column(0)), b.column(1).to_pylist()):
-                ids = _numbered(text, numbers.value)
-                held[toxic].append(np.unique(ids[:-1] * size + ids[1:]))
-                waiting += len(ids)
-                if waiting > 4 * COUNTED:
-                    yield from rows()
-                    waiting = 0
+                held, size = [], 0
+    if size:
         yield from rows()
 
-    pairs = stored(labelled.select("text", "toxic").transform(in_batches, count_pairs, "pair long, toxic long, ordinary long")
-                   .groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "pair-counts")
-    before = pairs.groupBy((F.col("pair") % size).alias("word")).count().toArrow()
-    continuations = np.zeros(size)
-    continuations[before.column("word").to_numpy()] = before.column("count").to_numpy()
-    least = max(MIN_PAIR_COUNT, totals.sum() * PAIR_SHARE)
-    kept = pairs.where(F.col("toxic") + F.col("ordinary") >= least).orderBy("pair").toArrow()
-    return ClassModels(names, counts, totals, kept.column("pair").to_numpy(),
-                       np.stack([kept.column(c).to_numpy().astype(np.float64) for c in ("ordinary", "toxic")], axis=1),
-                       continuations)
+
+def _with_pair_keys(batches):
+    for b in batches:
+        key = pair_keys(b.column(0).to_numpy(), b.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(key), *b.columns[2:]], names=["key", *b.schema.names[2:]])
+
+
+class ClassModels(NamedTuple):
+    """Log-likelihood ratios of toxic to ordinary text."""
+
+    words: DataFrame    # key, ratio, backoff: of the words that tasks don't hold
+    pairs: DataFrame    # key, ratio
+    held: Broadcast     # keys in order, ratios, backoffs, filter of the other keys, ratio of a rare word
+
+
+def train(labelled: DataFrame, frequent: int = FREQUENT) -> ClassModels:
+    """Count both models over all rows ``text, toxic`` (0 or 1)."""
+    counts = stored(labelled.select("text", "toxic").transform(in_batches, _count, "first long, second long, ordinary long, toxic long")
+                    .groupBy("first", "second").agg(*(F.sum(c).alias(c) for c in _CLASSES)), "expression-counts")
+    seen = F.col("ordinary") + F.col("toxic")
+    pairs = counts.where("first <> 0")
+    before = pairs.groupBy("second").agg(F.count("*").alias("before"))
+    words = stored(counts.where("first = 0").drop("first").join(before, "second", "left").fillna(0, ["before"])
+                   .withColumnRenamed("second", "key"), "word-counts")
+    own = seen >= MIN_COUNT
+    sums = words.agg(
+        F.count_if(own).alias("n"), F.sum("before").alias("before"), F.sum(F.when(~own, F.col("before"))).alias("rare_before"),
+        *(F.sum(c).alias(c) for c in _CLASSES), *(F.sum(F.when(~own, F.col(c))).alias(f"rare_{c}") for c in _CLASSES),
+        *(F.sum(F.when(own, F.least(F.col(c), F.lit(DISCOUNT)))).alias(f"left_{c}") for c in _CLASSES)).first().asDict()
+    sums = {k: float(v or 0) for k, v in sums.items()}
+    left = {c: sums[f"left_{c}"] + min(sums[f"rare_{c}"], DISCOUNT) + 1 for c in _CLASSES}
+
+    # Each word starts with a few texts of both classes in their usual shares, so that few texts don't outweigh many.
+    usual = {c: EVIDENCE * (sums[c] + 1) / (sums["ordinary"] + sums["toxic"] + 2) for c in _CLASSES}
+
+    def probability(c, n, continuations):
+        shared = (continuations + 1) / (sums["before"] + sums["n"] + 1)
+        return (n + left[c] * shared + usual[c]) / (max(sums[c], 1) + 1)
+
+    rare = [probability(c, max(sums[f"rare_{c}"] - DISCOUNT, 0), sums["rare_before"]) for c in _CLASSES]
+    less = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
+    ratio = lambda name: F.log(F.col(f"{name}_toxic") / F.col(f"{name}_ordinary"))
+    kept = pairs.where(seen >= MIN_PAIR_COUNT)
+    after = kept.groupBy(F.col("first").alias("key")).agg(
+        *(F.sum(c).alias(f"all_{c}") for c in _CLASSES), *(F.sum(less(c)).alias(f"spent_{c}") for c in _CLASSES))
+    context = lambda c: F.greatest(F.col(c), F.coalesce(f"all_{c}", F.lit(0))) + 1
+    words = words.where(own).join(after, "key", "left").select(
+        "key", seen.alias("n"), *(context(c).alias(f"context_{c}") for c in _CLASSES),
+        *(probability(c, less(c), F.col("before")).alias(f"p_{c}") for c in _CLASSES),
+        *((1 - F.coalesce(f"spent_{c}", F.lit(0.0)) / context(c)).alias(f"backoff_{c}") for c in _CLASSES))
+    words = stored(words, "word-model")
+    first = words.select(F.col("key").alias("first"), *(f"{x}_{c}" for c in _CLASSES for x in ("context", "backoff")))
+    second = words.select(F.col("key").alias("second"), *(f"p_{c}" for c in _CLASSES))
+    pairs = kept.join(first, "first").join(second, "second").select("first", "second", seen.alias("n"), *(
+        (less(c) / F.col(f"context_{c}") + F.col(f"backoff_{c}") * F.col(f"p_{c}")).alias(f"pair_{c}") for c in _CLASSES))
+    pairs = stored(pairs.select("first", "second", "n", ratio("pair").alias("ratio"))
+                   .transform(in_batches, _with_pair_keys, "key long, n long, ratio double"), "pair-model")
+    words = words.select("key", "n", ratio("p").alias("ratio"), ratio("backoff").alias("backoff"))
+
+    entries = words.unionByName(pairs.withColumn("backoff", F.lit(0.0)))
+    sizes = entries.groupBy("n").count().orderBy(F.desc("n")).toArrow()
+    fits = int((np.cumsum(sizes.column("count").to_numpy()) <= frequent).sum())
+    least = sizes.column("n")[fits - 1].as_py() if fits else 1 << 62
+    held = entries.where(F.col("n") >= least).toArrow()
+    order = np.argsort(held.column("key").to_numpy())
+    others = entries.where(F.col("n") < least).select("key").transform(
+        # The filter keeps what it meets twice.
+        in_batches, lambda batches: used_slots((np.repeat(b.column(0).to_numpy().view(np.uint64), 2) for b in batches), FILTER_BITS),
+        "segment int, used binary, again binary")
+    return ClassModels(words.where(F.col("n") < least), pairs.where(F.col("n") < least), labelled.sparkSession.sparkContext.broadcast((
+        held.column("key").to_numpy()[order], *(held.column(c).to_numpy()[order] for c in ("ratio", "backoff")),
+        repeat_table(others, FILTER_BITS), float(np.log(rare[1] / rare[0])))))
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -163,20 +174,74 @@ def logistic_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _features(texts: DataFrame, model) -> DataFrame:
-    """``doc_id, whole, expression`` for rows ``doc_id, text``."""
+def _features(texts: DataFrame, model: ClassModels) -> DataFrame:
+    """``doc_id, whole, expression`` for rows ``doc_id, text``: ratio per word, and of the most toxic expression."""
+    open_fields = [("pair", "long"), ("before", "long"), ("word", "long"), ("ratio", "double"), ("backoff", "double")]
+    ddl = f"row long, doc_id long, words long, total double, most double, open array<struct<{', '.join(f'{n}: {t}' for n, t in open_fields)}>>"
+    entry = pa.struct([(n, pa.int64() if t == "long" else pa.float64()) for n, t in open_fields])
+    held = model.held
 
     def score(batches):
-        for b in batches:
-            found = np.array([model.value.features(t) for t in raw_texts(b.column(1))]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found[:, 0]), pa.array(found[:, 1])],
-                                             names=["doc_id", "whole", "expression"])
+        keys, ratios, backoffs, others, rare = held.value
+        known_words = _Keys()
 
-    return texts.select(F.col("doc_id").cast("long"), "text").transform(
-        in_batches, score, "doc_id long, whole double, expression double")
+        def look(wanted):
+            if not len(keys):
+                return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return at, keys[at] == wanted
 
+        def other(wanted, known):
+            found = ~known
+            found[found] = may_repeat(others, wanted[found].view(np.uint64), FILTER_BITS)
+            return found
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+        for b in batches:
+            sizes, totals, most, opened, ends = [], [], [], [], [0]
+            for text in raw_texts(b.column(2)):
+                words = _word_keys(text, known_words)
+                sizes.append(len(words))
+                if not len(words):
+                    totals.append(0.0), most.append(None), ends.append(ends[-1])
+                    continue
+                at, known = look(words)
+                ratio, backoff = np.full(len(words), rare), np.zeros(len(words) + 1)
+                ratio[known], backoff[1:][known] = ratios[at[known]], backoffs[at[known]]
+                unsure = np.r_[False, other(words, known)]
+                # A phrase repeated over and over says no more than once. The first word has none before it.
+                pairs, place = np.unique(np.r_[words[:1], pair_keys(words[:-1], words[1:])], return_index=True)
+                at, known = look(pairs)
+                value = ratio[place] + backoff[place]
+                value[known] = ratios[at[known]]
+                left = ~known & (unsure[place] | unsure[place + 1])
+                left |= other(pairs, known)
+                value, where, pair = value[~left], place[left], pairs[left]
+                totals.append(float(value.sum())), most.append(float(value.max()) if len(value) else None)
+                ends.append(ends[-1] + len(where))
+                if len(where):
+                    # A word that is settled goes by the pair's key, which no word has, so common words don't meet in one task.
+                    opened.append((pair, np.where(unsure[where], words[where - 1], pair), np.where(unsure[where + 1], words[where], pair),
+                                   ratio[where], backoff[where]))
+            columns = [np.concatenate(c) for c in zip(*opened)] or [np.zeros(0)] * len(open_fields)
+            items = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, entry)], fields=list(entry))
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns[:2], pa.array(sizes, pa.int64()), pa.array(totals, pa.float64()), pa.array(most, pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)], names=["row", "doc_id", "words", "total", "most", "open"])
+
+    scored = stored(texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+                    .transform(in_batches, score, ddl), "settled-expressions")
+    value = F.coalesce("pair_ratio", F.coalesce("word_ratio", "ratio") + F.coalesce("before_backoff", "backoff"))
+    rest = (scored.select("row", F.inline("open"))
+            .join(model.pairs.select(F.col("key").alias("pair"), F.col("ratio").alias("pair_ratio")), "pair", "left")
+            .join(model.words.select(F.col("key").alias("word"), F.col("ratio").alias("word_ratio")), "word", "left")
+            .join(model.words.select(F.col("key").alias("before"), F.col("backoff").alias("before_backoff")), "before", "left")
+            .groupBy("row").agg(F.sum(value).alias("rest"), F.max(value).alias("rest_most")))
+    return scored.join(rest, "row", "left").select(
+        "doc_id", ((F.col("total") + F.coalesce("rest", F.lit(0.0))) / F.greatest("words", F.lit(1))).alias("whole"),
+        F.coalesce(F.greatest("most", "rest_most"), F.lit(0.0)).alias("expression"))
+
+
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, score`` of every whole text, learned from rows ``doc_id, text, toxic``.
 
     Scores are probabilities of the label on unseen text. A text without words,
@@ -185,7 +250,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     rows = stored(labelled, "labelled-texts")
     held = (id_remainder(1000) % 5) == 0
-    model = docs.sparkSession.sparkContext.broadcast(train(rows.where(~held)))
+    model = train(rows.where(~held), frequent)
     sample = rows.where(held).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS)
     seen = _features(rows.join(sample, "doc_id", "left_semi"), model).join(rows.select("doc_id", "toxic"), "doc_id").toPandas()
     scores = _features(docs, model)

@@ -207,6 +207,19 @@ def test_toxic_texts_score_higher(spark):
     assert 0 <= scores[9000][0] == scores[9001][0] <= 1
 
 
+def test_words_of_few_texts_count_in_a_large_corpus(spark):
+    # Made-up labels: each made-up insult stands in ten toxic texts, among a million other words.
+    rng = np.random.default_rng(4)
+    plain = np.array([f"w{i}" for i in range(3000)])
+    text = lambda i: " ".join([*rng.permutation(plain)[:1000], *[f"zorg{i // 2 % 60}"] * (i % 2)])
+    learned = spark.createDataFrame([(i, text(i), i % 2) for i in range(1200)], "doc_id long, text string, toxic int")
+    docs = spark.createDataFrame([(i, text(i)) for i in range(2000, 2120)], "doc_id long, text string")
+    scores = by_id(toxicity.toxicity_scores(docs, learned), "score")
+    assert np.mean([(s >= 0.5) == i % 2 for i, (s,) in scores.items()]) > 0.95
+    joined = by_id(toxicity.toxicity_scores(docs, learned, frequent=500), "score")
+    assert joined.keys() == scores.keys() and all(abs(joined[i][0] - s) < 1e-6 for i, (s,) in scores.items())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labelled = spark.createDataFrame([], "doc_id long, text string, label string")
