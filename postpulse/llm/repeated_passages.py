@@ -10,7 +10,9 @@ of the run of equal prefixes an earlier one?
 To order suffixes on many machines, each position is dealt by the smallest hash
 of the short strings inside its window: equal windows have equal hashes, and
 neighbouring windows mostly share theirs and travel as one piece. Pieces whose
-hash certainly occurs once never leave their task.
+hash certainly occurs once never leave their task. Where very many pieces share
+a hash, as around a short line that most documents have, each window is dealt by
+a hash of all its bytes, and a task hands it on for its smallest document only.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ FILTER_BITS = 29     # a 64 MB table
 SCANNED = 1 << 21    # window starts looked at together
 ORDERED = 1 << 22    # bytes of pieces whose suffixes are ordered together
 KNOWN_PIECES = 500_000
+KNOWN_WINDOWS = 200_000
+CROWDED = 10_000     # pieces of one hash, from which on its windows are dealt one by one
+SAMPLED = 16         # one in so many documents is looked at to find such hashes
 _PIECES = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
                      ("piece", pa.binary())])
 _PIECES_DDL = "key long, doc_id long, start long, stop long, piece binary"
@@ -85,11 +90,49 @@ def _runs(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield data, keys[first], first, last, row, offsets[row] - low
 
 
-def _pieces(docs: DataFrame, table, length: int, bits: int) -> DataFrame:
+def crowded_keys(docs: DataFrame, table, length: int, bits: int, crowded: int, sampled: int) -> np.ndarray:
+    """Keys of more than about ``crowded`` pieces. A key missed or added here changes no result."""
+    schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
+
+    def count(batches):
+        for b in batches:
+            for _, keys, *_ in _runs(b.column(0), length):
+                yield from rows_of(schema, list(np.unique(keys[may_repeat(table.value, keys, bits)].view(np.int64), return_counts=True)))
+
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0).select("text").transform(in_batches, count, "key long, n long")
+             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > crowded / sampled))
+    return found.toArrow().column("key").to_numpy()
+
+
+class _Windows:
+    """Single windows of one task, each kept for its smallest document; all later ones are settled."""
+
+    def __init__(self):
+        self.least: dict[bytes, tuple[int, list[int]]] = {}
+
+    def add(self, window: bytes, doc: int, start: int) -> Iterator[tuple[int, int]]:
+        """Document and start of what is settled now."""
+        least, starts = self.least.get(window, (None, []))
+        if least is None or doc < least:
+            self.least[window] = doc, [start]
+            yield from ((least, s) for s in starts)
+        elif doc == least:
+            starts.append(start)
+        else:
+            yield doc, start
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        found = [(xxhash.xxh3_64_intdigest(w) - (1 << 63), doc, s, s + len(w), w) for w, (doc, starts) in self.least.items() for s in starts]
+        self.least.clear()
+        yield from rows_of(_PIECES, list(zip(*found)) or [[]])
+
+
+def _pieces(docs: DataFrame, table, length: int, bits: int, crowded: np.ndarray) -> DataFrame:
     """Pieces that may occur in several documents; a piece that this task saw in an earlier one is settled here."""
 
     def pieces(batches):
         seen: dict[bytes, int] = {}
+        windows, many = _Windows(), set(crowded.tolist())
         for b in batches:
             ids = b.column(0).fill_null(-1).to_pylist()
             for data, keys, first, last, row, offset in _runs(b.column(1), length):
@@ -97,6 +140,12 @@ def _pieces(docs: DataFrame, table, length: int, bits: int) -> DataFrame:
                 raw, out = data.tobytes(), ([], [], [], [], [])
                 for key, a, z, r, o in zip(*(x[maybe].tolist() for x in (keys.view(np.int64), first, last, row, offset))):
                     piece, doc = raw[a:z + length - 1], ids[r]
+                    if key in many:
+                        for w in range(a, z):
+                            for d, start in windows.add(raw[w:w + length], doc, w - o):
+                                for column, value in zip(out, (d, d, start, start + length, None)):
+                                    column.append(value)
+                        continue
                     head = xxhash.xxh3_128_digest(piece)
                     known = seen.get(head)
                     if known is not None and known < doc:
@@ -108,6 +157,9 @@ def _pieces(docs: DataFrame, table, length: int, bits: int) -> DataFrame:
                     for column, value in zip(out, (key, doc, a - o, z - o + length - 1, piece)):
                         column.append(value)
                 yield from rows_of(_PIECES, list(out))
+                if len(windows.least) > KNOWN_WINDOWS:
+                    yield from windows.rows()
+        yield from windows.rows()
 
     return docs.transform(in_batches, pieces, _PIECES_DDL)
 
@@ -182,7 +234,8 @@ def _spans(length: int):
     return spans
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, filter_bits: int = FILTER_BITS) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, filter_bits: int = FILTER_BITS,
+                   crowded: int = CROWDED, sampled: int = SAMPLED) -> DataFrame:
     """``doc_id, start, stop``: byte ranges covered by strings that a document with a smaller id also has.
 
     Every string of ``length`` bytes counts; ranges of one document may overlap.
@@ -193,7 +246,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, filter_bits: int = FIL
         lambda batches: used_slots((run[1] for b in batches for run in _runs(b.column(0), length)), bits),
         "segment int, used binary, again binary")
     table = docs.sparkSession.sparkContext.broadcast(repeat_table(used, bits))
-    return (_pieces(texts, table, length, bits).repartition("key").sortWithinPartitions("key")
+    many = crowded_keys(texts, table, length, bits, crowded, sampled)
+    return (_pieces(texts, table, length, bits, many).repartition("key").sortWithinPartitions("key")
             .transform(in_batches, _spans(length), "doc_id long, start long, stop long"))
 
 

@@ -104,9 +104,10 @@ def test_links_across_blocks_and_bands(spark, block):
     assert [found.get(i, i) for i in range(len(prints))] == label
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("crowded", [0, 3, 10_000])
+def test_repeated_passages(docs, texts, crowded):
     spans = defaultdict(list)
-    for r in repeated_passages.repeated_spans(docs, filter_bits=20).collect():
+    for r in repeated_passages.repeated_spans(docs, filter_bits=20, crowded=crowded, sampled=1).collect():
         spans[r.doc_id].append((r.start, r.stop))
     first = {}
     for i, t in sorted(texts.items()):
@@ -118,6 +119,16 @@ def test_repeated_passages(docs, texts):
         assert kept == bytes(c for a, c in enumerate(raw) if a not in gone), i
 
 
+def test_a_short_common_line_does_not_gather_in_one_group(spark):
+    # Made-up texts: one 47-byte line, with other text around it in each.
+    line = "this line of forty-seven bytes is in all texts."
+    docs = spark.createDataFrame([(i, f"{sha(str(i))}{line}{sha(str(-i - 1))}") for i in range(300)], "doc_id long, text string")
+    table = spark.sparkContext.broadcast(np.full(1 << 17, 255, np.uint8))
+    many = repeated_passages.crowded_keys(docs, table, 50, 20, 100, 1)
+    pieces = repeated_passages._pieces(docs, table, 50, 20, many)
+    assert len(many) and pieces.groupBy("key").count().agg({"count": "max"}).first()[0] <= 100
+
+
 def test_byte_pair_encoding_equals_the_library(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
