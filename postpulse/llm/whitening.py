@@ -208,8 +208,7 @@ def largest_roots(polynomial: list[int], most: int, wanted: int) -> list[Decimal
         held = above_low - above_high
         if not held:
             continue
-        exact = low.bit_length() >= ROOT_BITS
-        if held > 1 and not exact:
+        if held > 1 and low < (high - low) << ROOT_BITS:
             middle = low + high
             above = roots_above(polynomial, middle, bits + 1)
             open_intervals += [(2 * low, middle, bits + 1, above_low, above), (middle, 2 * high, bits + 1, above, above_high)]
@@ -218,7 +217,7 @@ def largest_roots(polynomial: list[int], most: int, wanted: int) -> list[Decimal
             at_high = sign(high, bits)
             if not at_high:
                 low = high
-            while low != high and low.bit_length() < ROOT_BITS:
+            while low < (high - low) << ROOT_BITS:
                 middle, bits = low + high, bits + 1
                 low, high = 2 * low, 2 * high
                 now = sign(middle, bits)
