@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,10 +66,35 @@ def parse_created(created: Column) -> Column:
     return F.coalesce(epoch_to_timestamp(epoch), iso)
 
 
-#: Text fields are read as variants, which tell a JSON string from other values.
 _TEXT_FIELDS = {f.name for f in schemas.PAYLOAD.fields if isinstance(f.dataType, T.StringType)}
-_PAYLOAD_VALUES = T.StructType([T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType)
-                                for f in schemas.PAYLOAD.fields])
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: This key follows the payload in the text that is parsed, so whatever is wrong with the payload hides it.
+_END = "end of payload"
+
+
+def _read_object(value: Column, fields: dict[str, str]) -> Column:
+    """One strict parse of a payload: a struct of ``post``, with the given fields, and ``whole``.
+
+    ``whole`` is true only when the payload is exactly one valid JSON value;
+    ``post`` is null when that isn't an object.
+    """
+    inner = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    text = F.concat(F.lit('{"post":'), decode_payload(value), F.lit(f',"{_END}":true}}'))
+    return F.from_json(text, f"struct<`post`: struct<{inner}>, `{_END}`: boolean>", _STRICT_JSON)
+
+
+def _object_of(parsed: Column) -> Column:
+    return F.when(parsed[_END], parsed["post"])
+
+
+def from_payload(value: Column, fields: Sequence[str], use: Callable[[Column], Column]) -> Column:
+    """``use`` of the payload's object, with the given fields as variants; null when the payload is no JSON object.
+
+    The payload is parsed once, however often ``use`` names the object. A field
+    that is missing is null; one that holds a JSON null isn't.
+    """
+    parsed = F.array(_read_object(value, dict.fromkeys(fields, "variant")))
+    return F.transform(F.transform(parsed, _object_of), use)[0]
 
 
 def json_string(value: Column) -> Column:
@@ -75,54 +102,62 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """Parse each envelope's payload into the canonical post fields.
+def json_integer(value: Column) -> Column:
+    """A variant that holds a JSON integer of at most 32 bits; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
-    One ``from_json`` with a declared schema reads every field; keys match in
-    exact case; integers outside the 32-bit range, quoted numbers and
-    fractions give null for that field only; a payload that is not a JSON
-    object gives null fields. ``created_utc`` is read as a variant so a JSON
-    number and a JSON string can be told apart. ``subreddit`` is the
-    payload's when it is a string, else the topic.
+
+def with_payload(messages: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """Add ``payload``: the fields of each message's JSON object, or null when its value is anything else.
+
+    Text fields and ``created_utc`` are variants, which tell JSON types apart.
+    With ``keep_nulls`` the numbers are too, so a JSON null differs from a
+    missing key.
     """
-    text = decode_payload(F.col("value"))
-    parsed = messages.withColumn("__p", F.from_json(F.when(is_json_object(text), text), _PAYLOAD_VALUES))
+    fields = {f.name: "int" if isinstance(f.dataType, T.IntegerType) and not keep_nulls else "variant" for f in schemas.PAYLOAD.fields}
+    return (messages.withColumn("payload", _read_object(F.col("value"), fields))
+            .withColumn("payload", _object_of(F.col("payload"))))
+
+
+def post_fields(messages: DataFrame) -> list[Column]:
+    """The canonical post fields of messages that :func:`with_payload` has read."""
+    kinds = {f.name: f.dataType for f in messages.schema["payload"].dataType.fields}
     fields = []
     for name in schemas.POST_FIELDS:
+        value = F.col(f"payload.{name}")
         if name == "created_utc":
-            fields.append(parse_created(F.col("__p.created_utc")).alias(name))
+            value = parse_created(value)
         elif name == "subreddit":
-            fields.append(F.coalesce(json_string(F.col("__p.subreddit")), F.col("topic")).alias(name))
+            value = F.coalesce(json_string(value), F.col("topic"))
         elif name in _TEXT_FIELDS:
-            fields.append(json_string(F.col(f"__p.{name}")).alias(name))
-        else:
-            fields.append(F.col(f"__p.{name}").alias(name))
-    return parsed.select(*[F.col(c) for c in keep], *fields)
+            value = json_string(value)
+        elif isinstance(kinds[name], T.VariantType):
+            value = json_integer(value)
+        fields.append(value.alias(name))
+    return fields
 
 
-def is_json(text: Column) -> Column:
-    """True when ``text`` is exactly one valid JSON value.
+def parse_posts(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+    """Parse each envelope's payload into the canonical post fields.
 
-    The lenient JSON readers accept single quotes, raw line breaks in strings
-    and anything after the first value; a variant inside brackets doesn't. It
-    also refuses an object with a repeated key, which is valid JSON.
+    One ``from_json`` with a declared schema reads every field; keys match in
+    exact case; integers outside the 32-bit range, quoted numbers and
+    fractions give null for that field only; a payload that is not exactly one
+    JSON object gives null fields. ``subreddit`` is the payload's when it is a
+    string, else the topic.
     """
-    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = (F.try_variant_get(inside, "$[0]", "variant").isNotNull()
-              & F.try_variant_get(inside, "$[1]", "variant").isNull())
-    keys = F.json_object_keys(text)
-    return F.coalesce(single, F.lit(False)) | F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
+    read = with_payload(messages)
+    return read.select(*keep, *post_fields(read))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one valid JSON object."""
-    return is_json(text) & F.json_object_keys(text).isNotNull()
+def payload_title(value: Column) -> Column:
+    """Title of a raw payload when it is a JSON string, else null."""
+    return from_payload(value, ["title"], lambda post: json_string(post["title"]))
 
 
 def extract_title(value: Column) -> Column:
     """Title text of a raw payload; one space when there is no usable title."""
-    text = decode_payload(value)
-    return F.coalesce(F.when(is_json(text), F.get_json_object(text, "$.title")), F.lit(" "))
+    return F.coalesce(from_payload(value, ["title"], lambda post: post["title"].cast("string")), F.lit(" "))
 
 
 def title_preview(title: Column, length: int = PREVIEW_LENGTH) -> Column:

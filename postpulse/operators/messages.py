@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.payload import decode_payload, is_json_object
+from postpulse.functions.keywords import title_matches
+from postpulse.functions.payload import from_payload, payload_title
 from postpulse.operators.ranking import prefix_max_before
 
 # Keys the staging writer needs, in the order they are checked.
@@ -13,6 +16,14 @@ REQUIRED_KEYS = ("id", "title", "selftext", "num_comments", "ups", "downs")
 MESSAGE_ID = ("topic", "partition", "offset")
 
 
+def missing_key(post: Column) -> Column:
+    """``missing_<key>`` for the first required key that a payload's object lacks, or null; an object that is null is ``not_object``."""
+    reason = F.when(post.isNull(), F.lit("not_object"))
+    for k in REQUIRED_KEYS:
+        reason = reason.when(post[k].isNull(), F.lit(f"missing_{k}"))
+    return reason
+
+
 def rejection_reason(value: Column) -> Column:
     """Why the staging writer would reject a payload, or null when it is accepted.
 
@@ -20,19 +31,20 @@ def rejection_reason(value: Column) -> Column:
     ``missing_<key>`` for the first required key absent in exact case. A key
     present with a null value counts as present.
     """
-    text = decode_payload(value)
-    keys = F.when(is_json_object(text), F.json_object_keys(text))
-    reason = F.lit(None).cast("string")
-    for k in reversed(REQUIRED_KEYS):
-        reason = F.when(~F.array_contains(keys, F.lit(k)), F.lit(f"missing_{k}")).otherwise(reason)
-    return F.when(keys.isNull(), F.lit("not_object")).otherwise(reason)
+    return from_payload(value, REQUIRED_KEYS, missing_key)
+
+
+def with_matching_title(messages: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Messages whose title matches any keyword; nothing else of the payload is read for it."""
+    return messages.where(title_matches(payload_title(F.col("value")), list(keywords)))
 
 
 def rejected_report(messages: DataFrame) -> DataFrame:
     """Messages per topic and rejection reason; accepted messages are not counted."""
+    # Accepted messages have no reason to count; a filter on the reason would parse every payload twice.
     return (messages.select("topic", rejection_reason(F.col("value")).alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages")))
+            .groupBy("topic", "reason").agg(F.count("reason").alias("messages"))
+            .where(F.col("messages") > 0))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

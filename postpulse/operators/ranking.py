@@ -79,37 +79,19 @@ def _range_rank(df: DataFrame, groups: list[str], order: Sequence[Column], rank_
     return ranked.withColumn(rank_col, rank).drop("__part", "__pos", "__first", "__before")
 
 
-def dense_index(df: DataFrame, start: int, out_col: str = "index") -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in their current partition order."""
-    return dense_index_counted(df, start, out_col)[0]
+def spaced_ids(df: DataFrame, start: int, out_col: str = "index") -> DataFrame:
+    """Number rows above ``start``, each partition in steps of the number of partitions.
 
-
-def dense_index_counted(df: DataFrame, start: int, out_col: str = "index") -> tuple[DataFrame, int]:
-    """Number rows ``start + 1, start + 2, ...`` in their current partition order.
-
-    The DataFrame form of ``zipWithIndex``: one pass counts the rows of each
-    partition (one small row per partition reaches the driver), and a second
-    adds the count of earlier partitions to each row's position. No shuffle
-    and no sort; ``df`` must be deterministic (persist it first when its
-    source is not). Also returns the number of rows.
+    Every partition has numbers of its own, so no pass counts rows first. The
+    numbers rise from 1 on within a partition and may have gaps; the highest is
+    about the size of the largest partition times their number. ``df`` must be
+    deterministic (persist it first when its source is not).
     """
-    tagged = (df.withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id()))
-    counts = sorted((r["p"], r["first"], r["n"]) for r in tagged.groupBy(F.col("__part").alias("p"))
-                    .agg(F.min("__pos").alias("first"), F.count(F.lit(1)).alias("n")).collect())
-    offset_of = {}
-    running = start
-    for p, first, n in counts:
-        offset_of[p] = running - first
-        running += n
-    if not offset_of:
-        return tagged.withColumn(out_col, F.lit(None).cast("long")).drop("__part", "__pos"), 0
-    # Offsets indexed by partition id: an O(1) array lookup per row.
-    offsets = [offset_of.get(p, 0) for p in range(max(offset_of) + 1)]
-    shift = F.array(*[F.lit(o).cast("long") for o in offsets])
-    numbered = (tagged.withColumn(out_col, (F.get(shift, F.col("__part")) + F.col("__pos") + 1).cast("long"))
-                .drop("__part", "__pos"))
-    return numbered, running - start
+    place = F.monotonically_increasing_id()  # the partition above 33 bits of the row's place in it
+    step = df.rdd.getNumPartitions()
+    return (df.withColumn("__place", place)
+            .withColumn(out_col, start + 1 + F.shiftright("__place", 33) + F.col("__place").bitwiseAND((1 << 33) - 1) * step)
+            .drop("__place"))
 
 
 def prefix_max_before(df: DataFrame, groups: Sequence[str], order_col: str, value_col: str,

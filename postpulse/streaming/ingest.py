@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from postpulse import schemas
 from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts, serialize_posts, utc_day
-from postpulse.operators.messages import MESSAGE_ID
+from postpulse.operators.messages import MESSAGE_ID, with_matching_title
 from postpulse.operators.posts import current_posts, normalize_posts
 from postpulse.operators.ranking import SORTS, default_as_of, rank_posts
 from postpulse.streaming.sinks import start_append
@@ -80,7 +80,7 @@ def write_topics(messages: DataFrame, path: str, brokers: str | None = None) ->
 
 def filtered_posts(messages: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Parsed messages whose title matches any keyword; identity columns kept."""
-    return kw.filter_keywords(parse_posts(messages), keywords)
+    return parse_posts(with_matching_title(messages, keywords))
 
 
 def republish_envelopes(filtered: DataFrame, topic: str = FILTERED_TOPIC) -> DataFrame:

@@ -15,6 +15,7 @@ from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts, title_preview, utc_day, utc_hour
 from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
+from postpulse.operators.messages import with_matching_title
 
 MINUTE = "1 minute"
 
@@ -22,10 +23,9 @@ MINUTE = "1 minute"
 def labelled_posts(messages: DataFrame, lexicon: Lexicon,
                    keywords: Sequence[str] | None = None) -> DataFrame:
     """Parse envelopes, optionally keep keyword matches, and label each title once."""
-    parsed = parse_posts(messages)
     if keywords is not None:
-        parsed = kw.filter_keywords(parsed, keywords)
-    return with_sentiment(parsed, lexicon)
+        messages = with_matching_title(messages, keywords)
+    return with_sentiment(parse_posts(messages), lexicon)
 
 
 def sentiment_feed(labelled: DataFrame) -> DataFrame:

@@ -21,22 +21,21 @@ with a single tombstone row (null ``local_id``; readers skip it), and one
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse import schemas
-from postpulse.functions.payload import decode_payload, parse_posts
-from postpulse.functions.sentiment import Lexicon, with_sentiment
-from postpulse.operators.engagement import engagement_totals
-from postpulse.operators.messages import rejection_reason
-from postpulse.operators.ranking import dense_index_counted
+from postpulse.functions.payload import decode_payload, post_fields, with_payload
+from postpulse.operators.messages import missing_key
+from postpulse.operators.ranking import spaced_ids
 from postpulse.sources.tables import read_if_present
 
 STORED_COLUMNS = [f.name for f in schemas.STORED_POST.fields]
 
+#: Post fields that a stored row keeps.
+STORED_FIELDS = ("id", "title", "selftext", "subreddit", "num_comments", "ups", "downs")
+
 QUARANTINE = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -52,18 +51,6 @@ ID_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-CYCLE_TOTALS = T.StructType([
-    T.StructField("sentiment", T.StringType()),
-    T.StructField("sentiment_count", T.LongType()),
-    T.StructField("total_ups", T.LongType()),
-    T.StructField("total_downs", T.LongType()),
-    T.StructField("total_num_comments", T.LongType()),
-    T.StructField("cycle", T.IntegerType()),
-])
-
-
-CYCLE_PLAN = T.StructType([T.StructField("cycle", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-
 
 class StagingStore:
     """A staging table of stored posts under ``root``, registered as ``table``."""
@@ -172,22 +159,24 @@ class StagingStore:
         batch_id += self.first_batch()
         if self._purged_among([batch_id]):
             return
-        checked = batch.withColumn("reason", rejection_reason(F.col("value"))).persist()
+        read = with_payload(batch, keep_nulls=True).withColumn("reason", missing_key(F.col("payload")))
+        checked = read.select(
+            "topic", "partition", "offset", "timestamp", "reason",
+            F.when(F.col("reason").isNotNull(), decode_payload(F.col("value"))).alias("text"),
+            *[c for c, name in zip(post_fields(read), schemas.POST_FIELDS) if name in STORED_FIELDS]).persist()
         try:
             rejected = checked.where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "timestamp",
-                decode_payload(F.col("value")).alias("text"), "reason",
+                "topic", "partition", "offset", "timestamp", "text", "reason",
                 F.lit(batch_id).cast("long").alias("batch_id"))
             (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(self.quarantine_path))
 
-            accepted = parse_posts(checked.where(F.col("reason").isNull()))
             base = self._highest_id_before(batch_id)
-            numbered, count = dense_index_counted(accepted, base, out_col="local_id")
-            rows = numbered.select(
-                "local_id",
-                F.col("id").alias("reddit_id"), "title", "selftext", "subreddit",
-                "num_comments", "ups", "downs")
+            highest = Observation()
+            rows = (spaced_ids(checked, base, "local_id").where(F.col("reason").isNull())
+                    .select("local_id", F.col("id").alias("reddit_id"), "title", "selftext", "subreddit",
+                            "num_comments", "ups", "downs")
+                    .observe(highest, F.max("local_id").alias("id")))
             view = f"__staged_batch_{self.table}"
             rows.createOrReplaceTempView(view)
             cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS if c != "batch_id")
@@ -195,7 +184,7 @@ class StagingStore:
             session.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (batch_id = {int(batch_id)}) "
                         f"SELECT {cols} FROM {view}")
             session.catalog.dropTempView(view)
-            self._write_id_log(batch_id, base + count)
+            self._write_id_log(batch_id, highest.get["id"] or base)
         finally:
             checked.unpersist()
 
@@ -230,61 +219,3 @@ class StagingStore:
         (self.spark.createDataFrame([(None, b) for b in ids], ID_LOG)
          .write.mode("append").parquet(self.purged_path))
         self._drop_partitions(ids)
-
-
-def _last_plan(spark: SparkSession, path: str) -> tuple[int, set[int]] | None:
-    """The latest cycle that was begun, with its batches."""
-    plans = read_if_present(spark, path, CYCLE_PLAN)
-    if plans is None:
-        return None
-    rows = plans.where(F.col("cycle") == plans.select(F.max("cycle")).scalar()).collect()
-    return (rows[0]["cycle"], {r["batch_id"] for r in rows}) if rows else None
-
-
-def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s: float = 0.0,
-               max_cycles: int | None = None) -> DataFrame:
-    """Total sentiment engagement over rows stored since the last cycle, then purge them.
-
-    Each cycle takes one snapshot (the batch partitions committed now),
-    labels and totals it, writes the totals under the cycle number, and only
-    then drops exactly those partitions; rows stored meanwhile fall to the
-    next cycle. The batches of a cycle are noted before its totals are written,
-    so a cycle stopped at any point is finished, not counted again. The loop stops at the first empty snapshot. Cycle numbers
-    continue from those already in ``results_path``.
-    """
-    spark = store.spark
-    plans_path = results_path.rstrip("/") + "_batches"
-    totals = read_if_present(spark, results_path, CYCLE_TOTALS)
-    done = (totals.agg(F.max("cycle")).first()[0] if totals is not None else None) or 0
-    planned = _last_plan(spark, plans_path)
-    if planned and planned[0] <= done:
-        # The last cycle was reported but perhaps not purged before the stop.
-        store.purge(sorted(planned[1] & set(store.batches())))
-        planned = None
-    first = done + 1
-    cycle = first
-    while max_cycles is None or cycle < first + max_cycles:
-        present = store.batches()
-        # A cycle that was stopped before its report covers the same batches again.
-        snapshot = sorted(planned[1] & set(present)) if planned and planned[0] == cycle else present
-        if not snapshot:
-            break
-        spark.createDataFrame([(cycle, b) for b in snapshot], CYCLE_PLAN).write.mode("append").parquet(plans_path)
-        rows = store.read().where(F.col("batch_id").isin(snapshot))
-        if rows.limit(1).count() == 0:
-            store.purge(snapshot)
-            break
-        totals = engagement_totals(with_sentiment(
-            rows.select("title", "ups", "downs", "num_comments"), lexicon))
-        (totals.withColumn("cycle", F.lit(cycle))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("cycle").parquet(results_path))
-        store.purge(snapshot)
-        cycle += 1
-        if delay_s:
-            time.sleep(delay_s)
-    out = read_if_present(spark, results_path, CYCLE_TOTALS)
-    if out is None:
-        out = spark.createDataFrame([], CYCLE_TOTALS)
-    return out.select("cycle", "sentiment", "sentiment_count", "total_ups", "total_downs",
-                      "total_num_comments")

@@ -65,8 +65,8 @@ def test_prefix_max_before_matches_brute_force(spark, rows):
     assert got == want
 
 
-def test_dense_index_numbers_every_row_once(spark):
-    from postpulse.operators.ranking import dense_index
-    df = spark.range(0, 1000, numPartitions=7).where("id % 3 <> 0")
-    got = sorted(r["index"] for r in dense_index(df, 41).collect())
-    assert got == list(range(42, 42 + len(got)))
+def test_ids_are_distinct_and_above_the_start(spark):
+    from postpulse.operators.ranking import spaced_ids
+    df = spark.range(0, 100, 1, 7).where("id % 3 = 0 OR id > 60").persist()
+    got = [r["index"] for r in spaced_ids(df, 41).collect()]
+    assert len(set(got)) == len(got) == df.count() and min(got) > 41 and max(got) <= 41 + 7 * 15

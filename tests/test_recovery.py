@@ -1,5 +1,6 @@
 """Streams over folder tables, staging into filled tables, and restarts after a stop at a bad moment."""
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from postpulse.plans import stream_jobs
 from postpulse.plans.common import lexicon
 from postpulse.sources.tables import read_if_present, read_table
-from postpulse.schemas import STORED_POST
-from postpulse.streaming.staging import STORED_COLUMNS, StagingStore, run_cycles
+from postpulse.schemas import ENVELOPE, STORED_POST
+from postpulse.streaming.cycles import PLANNED, PURGED, REPORTED, CycleLog, run_cycles
+from postpulse.streaming.staging import STORED_COLUMNS, StagingStore
 
 
 @pytest.fixture()
@@ -63,6 +65,47 @@ def test_a_cycle_stopped_before_its_purge_is_not_counted_twice(spark, sf0001, sc
     assert store.read().count() == 0
 
 
+def message(offset, payload):
+    return (None, payload.encode(), "news", 0, offset, dt.datetime(2026, 5, 1))
+
+
+GOOD = '{"id": "g%d", "title": "a great day", "selftext": "", "num_comments": 1, "ups": 2, "downs": 0}'
+
+
+@pytest.mark.parametrize("first", ['{"id": "x"}', '{"id": "n", "title": null, "selftext": "", "num_comments": 1, "ups": 2, "downs": 0}'])
+def test_posts_after_a_batch_with_nothing_to_report_are_reported_once(spark, sf0001, scratch, first):
+    """Made-up messages: a batch that is wholly rejected, or has no title to label, and good posts in later ones."""
+    store = StagingStore(spark, f"{scratch}/store", f"cycles_{uuid.uuid4().hex[:8]}").create()
+    words = lexicon(spark, sf0001)
+    for batch, payload in enumerate([first, GOOD % 1, GOOD % 2]):
+        store.append_batch(spark.createDataFrame([message(batch, payload)], ENVELOPE), batch)
+        totals = run_cycles(store, words, f"{scratch}/totals")
+        assert (totals.agg(F.sum("sentiment_count")).first()[0] or 0) == batch
+        assert store.read().count() == 0 and store.batches() == []
+
+
+@pytest.mark.parametrize("stop_at", [PLANNED, REPORTED, PURGED])
+def test_a_cycle_stopped_at_any_state_counts_once(spark, sf0001, scratch, monkeypatch, stop_at):
+    store = StagingStore(spark, f"{scratch}/store", f"cycles_{uuid.uuid4().hex[:8]}").create()
+    words = lexicon(spark, sf0001)
+    store.append_batch(spark.createDataFrame([message(0, GOOD % 1)], ENVELOPE), 0)
+    write = CycleLog.write
+
+    def write_and_stop(log, cycle):
+        if cycle.state == stop_at:
+            raise KeyboardInterrupt
+        return write(log, cycle)
+
+    monkeypatch.setattr(CycleLog, "write", write_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_cycles(store, words, f"{scratch}/totals")
+    monkeypatch.undo()
+    store.append_batch(spark.createDataFrame([message(1, GOOD % 2)], ENVELOPE), 1)
+    totals = run_cycles(store, words, f"{scratch}/totals").collect()
+    assert sum(r["sentiment_count"] for r in totals) == 2 and len(totals) == len({r["cycle"] for r in totals})
+    assert store.read().count() == 0
+
+
 def test_only_a_missing_folder_counts_as_empty(spark, scratch):
     assert read_if_present(spark, f"{scratch}/absent", STORED_POST) is None
     os.makedirs(f"{scratch}/broken")

@@ -13,7 +13,8 @@ from postpulse.operators.engagement import engagement_totals
 from postpulse.plans import stream_jobs as T
 from postpulse.sources.tables import read_table
 from postpulse.streaming import live
-from postpulse.streaming.staging import StagingStore, run_cycles
+from postpulse.streaming.cycles import run_cycles
+from postpulse.streaming.staging import StagingStore
 
 PARTS = 4
 
