@@ -1,11 +1,12 @@
-"""Streaming jobs over the message table, each run to completion.
-
-Every job reads the message table as a stream (the folder's
-``post_messages.parquet``, or any folder of envelope files given as
-``messages_path``, or any stream of envelopes, such as one from Kafka), runs until the available input is processed, and returns
-its committed output read back. Checkpoints and outputs go to a fresh folder
-under the session's work folder unless ``out_dir`` is given; running a job
-again with the same ``out_dir`` resumes from its checkpoint.
+"""Streaming jobs over the message table.
+
+Every job takes the options of a :class:`MessageSource`: where the messages
+come from, which topics, how many at once, and the trigger. By default it reads
+the message table until the available input is processed; with a trigger of its
+own it runs until its queries are stopped. It returns its committed output read
+back. Checkpoints and outputs go to a fresh folder under the session's work
+folder unless ``out_dir`` is given; running a job again with the same
+``out_dir`` resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -19,32 +20,26 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts
+from postpulse.operators.requests import validate_requests
 from postpulse.plans.common import (DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE, DUCKDB_SCORER_CTE, archive,
                                     engagement_sql, lexicon)
 from postpulse.session import run_dir
-from postpulse.sources.tables import read_table
-from postpulse.sources.topics import message_stream
+from postpulse.sources.tables import read_if_present, read_table
+from postpulse.sources.topics import MessageSource
 from postpulse.streaming import ingest, live
 from postpulse.streaming.replay import number_backlog, replay
-from postpulse.streaming.sinks import (await_queries, read_appended, read_latest_snapshot,
-                                       start_append, start_console, start_snapshots)
+from postpulse.streaming.requests import matched_totals, served_topics, totals_per_request
+from postpulse.streaming.sinks import (await_output, await_queries, read_appended, read_latest_snapshot,
+                                       start_append, start_pages, start_snapshots)
 from postpulse.streaming.snapshot import PostSnapshot
 from postpulse.streaming.staging import StagingStore
 
-#: A pattern that names the table itself, so that a stream reads it as one file or as a folder of files.
-MESSAGES_TABLE = "post_messages.parque[t]"
 DASHBOARD_KEYWORDS = ("spark", "kafka")
 
 
-def messages(spark: SparkSession, data_dir: str, messages_path: str | DataFrame | None = None,
-             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message stream of a job: a given stream of envelopes, a folder of them, or the data folder's table."""
-    if isinstance(messages_path, DataFrame):
-        return messages_path
-    if messages_path:
-        return message_stream(spark, messages_path, max_files_per_trigger=max_files_per_trigger)
-    return message_stream(spark, f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}",
-                          max_files_per_trigger=max_files_per_trigger)
+def messages(spark: SparkSession, data_dir: str, **source) -> DataFrame:
+    """The stream of messages that the options of a :class:`MessageSource` describe."""
+    return MessageSource(**source).stream(spark, data_dir)
 
 
 def _complete(spark: SparkSession, result: DataFrame, label: str, out_dir: str | None,
@@ -65,59 +60,48 @@ def _append(spark: SparkSession, result: DataFrame, label: str, out_dir: str | N
 
 # -- live views --------------------------------------------------------------
 
-def posts_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         messages_path: str | DataFrame | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def posts_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Messages per UTC minute of message time, every row counted; complete mode."""
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
-    return _complete(spark, live.minute_counts(stream.select("timestamp")), "posts_per_minute", out_dir)
+    stream = messages(spark, data_dir, **source)
+    return _complete(spark, live.minute_counts(stream.select("timestamp")), "posts_per_minute", out_dir, source.get("trigger"))
 
 
-def posts_per_minute_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                      messages_path: str | DataFrame | None = None,
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
+def posts_per_minute_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Messages per UTC minute and parsed community; complete mode."""
-    parsed = parse_posts(messages(spark, data_dir, messages_path, max_files_per_trigger))
-    return _complete(spark, live.minute_counts(parsed, ["subreddit"]), "posts_per_minute_by_subreddit", out_dir)
+    parsed = parse_posts(messages(spark, data_dir, **source))
+    return _complete(spark, live.minute_counts(parsed, ["subreddit"]), "posts_per_minute_by_subreddit", out_dir, source.get("trigger"))
 
 
-def sentiment_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             messages_path: str | DataFrame | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def sentiment_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Labelled messages per UTC minute and sentiment label; complete mode."""
-    lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
+    lab = live.labelled_posts(messages(spark, data_dir, **source),
                               lexicon(spark, data_dir))
     counts = live.minute_counts(lab.where(F.col("title").isNotNull()), ["sentiment"])
-    return _complete(spark, counts, "sentiment_per_minute", out_dir)
+    return _complete(spark, counts, "sentiment_per_minute", out_dir, source.get("trigger"))
 
 
 def posts_per_minute_watermarked_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                     allowed_delay: str = "10 minutes",
-                                     messages_path: str | DataFrame | None = None,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
+                                     allowed_delay: str = "10 minutes", **source) -> DataFrame:
     """Minute counts with bounded state, in append mode: closed windows only.
 
     A message more than ``allowed_delay`` behind the latest message time seen
     is dropped, and each window is emitted once, after the watermark passes
     its end. Windows still open when the input ends are not emitted.
     """
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
+    stream = messages(spark, data_dir, **source)
     return _append(spark, live.watermarked_minute_counts(stream.select("timestamp"), allowed_delay),
-                   "posts_per_minute_watermarked", out_dir)
+                   "posts_per_minute_watermarked", out_dir, source.get("trigger"))
 
 
-def running_sentiment_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 messages_path: str | DataFrame | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+def running_sentiment_totals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Posts and engagement per label since the stream began; complete mode."""
-    lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
+    lab = live.labelled_posts(messages(spark, data_dir, **source),
                               lexicon(spark, data_dir))
-    return _complete(spark, live.running_totals(lab), "running_sentiment_totals", out_dir)
+    return _complete(spark, live.running_totals(lab), "running_sentiment_totals", out_dir, source.get("trigger"))
 
 
 def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                    state_partitions: int | None = None,
-                                    messages_path: str | DataFrame | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    state_partitions: int | None = None, **source) -> DataFrame:
     """Posts and engagement per community and label; complete mode.
 
     The number of state partitions is fixed by the first checkpoint, so it is
@@ -125,46 +109,43 @@ def running_totals_by_subreddit_job(spark: SparkSession, data_dir: str, out_dir:
     before the query starts, and put back when it ends.
     """
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
+    lab = live.labelled_posts(messages(spark, data_dir, **source),
                               lexicon(spark, data_dir))
     spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions or before)))
     try:
-        return _complete(spark, live.running_totals(lab, ["subreddit"]), "running_totals_by_subreddit", out_dir)
+        return _complete(spark, live.running_totals(lab, ["subreddit"]), "running_totals_by_subreddit", out_dir, source.get("trigger"))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def sentiment_feed_job(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DASHBOARD_KEYWORDS,
-                       out_dir: str | None = None, messages_path: str | DataFrame | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       out_dir: str | None = None, **source) -> DataFrame:
     """Per-message feed of keyword-matching messages; append mode, each message once."""
     kw.check_keywords(spark, keywords)
-    lab = live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
+    lab = live.labelled_posts(messages(spark, data_dir, **source),
                               lexicon(spark, data_dir), keywords)
-    return _append(spark, live.sentiment_feed(lab), "sentiment_feed", out_dir)
+    return _append(spark, live.sentiment_feed(lab), "sentiment_feed", out_dir, source.get("trigger"))
 
 
 def keyword_hits_per_day_job(spark: SparkSession, data_dir: str,
                              keywords: Sequence[str] = ("spark", "kafka", "python", "football", "space"),
-                             out_dir: str | None = None, messages_path: str | DataFrame | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             out_dir: str | None = None, **source) -> DataFrame:
     """Messages per keyword and UTC day of message time; complete mode."""
-    parsed = parse_posts(messages(spark, data_dir, messages_path, max_files_per_trigger))
-    return _complete(spark, live.keyword_day_hits(parsed, keywords), "keyword_hits_per_day", out_dir)
+    parsed = parse_posts(messages(spark, data_dir, **source))
+    return _complete(spark, live.keyword_day_hits(parsed, keywords), "keyword_hits_per_day", out_dir, source.get("trigger"))
 
 
 def activity_spike_alerts_job(spark: SparkSession, data_dir: str, factor: float = 3.0, out_dir: str | None = None,
-                              trigger: dict | None = None, messages_path: str | DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              **source) -> DataFrame:
     """Hours in which a topic has more than ``factor`` times the messages of a mean hour of the day before.
 
     Every trigger writes all hours anew with their spikes marked, so a late
     message can add or withdraw an earlier alert.
     """
     root = out_dir or run_dir(spark, "activity_spike_alerts")
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
+    stream = messages(spark, data_dir, **source)
     hours = live.hourly_messages(ingest.deduplicate_messages(stream.select("topic", "partition", "offset", "timestamp")))
-    q = start_snapshots(hours, f"{root}/hours", f"{root}/checkpoint", trigger, shape=lambda h: live.with_spikes(h, factor))
+    q = start_snapshots(hours, f"{root}/hours", f"{root}/checkpoint", source.get("trigger"), shape=lambda h: live.with_spikes(h, factor))
     await_queries(spark, [q])
     like = live.with_spikes(spark.createDataFrame([], hours.schema), factor)
     return read_latest_snapshot(spark, f"{root}/hours", like).where("spike").drop("spike")
@@ -172,55 +153,69 @@ def activity_spike_alerts_job(spark: SparkSession, data_dir: str, factor: float
 
 def live_sentiment_dashboard_job(spark: SparkSession, data_dir: str,
                                  keywords: Sequence[str] = DASHBOARD_KEYWORDS,
-                                 out_dir: str | None = None, trigger: dict | None = None,
-                                 messages_path: str | DataFrame | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 console: bool = False) -> DataFrame:
+                                 out_dir: str | None = None, pages: bool = False, **source) -> DataFrame:
     """Feed, running totals and minute counts of the filtered stream, as three queries.
 
-    Each output has its own checkpoint; if any query fails the others are
-    stopped and the error is raised. Returns the running totals; the feed
-    and minute counts are under ``out_dir``'s ``feed`` and ``minutes``.
-    With ``console`` the three outputs are also printed untruncated on each
-    trigger.
+    The feed reads and scores the messages; the other two read the committed
+    feed, so nothing is parsed or scored again. Each output has its own
+    checkpoint; if any query fails the others are stopped and the error is
+    raised. Returns the running totals; the feed and minute counts are under
+    ``out_dir``'s ``feed`` and ``minutes``. With ``pages`` each trigger's rows of
+    the feed are also written as pages of text, for reading along.
     """
     kw.check_keywords(spark, keywords)
     root = out_dir or run_dir(spark, "live_sentiment_dashboard")
-    lex = lexicon(spark, data_dir)
+    trigger = source.get("trigger")
+    feed = live.sentiment_feed(live.labelled_posts(messages(spark, data_dir, **source), lexicon(spark, data_dir), keywords))
+    writing = start_append(feed, f"{root}/feed", f"{root}/checkpoints/feed", trigger)
+    await_output(writing, to_the_end=MessageSource(**source).ends)
+    if read_if_present(spark, f"{root}/feed", feed.schema) is None:
+        return spark.createDataFrame([], live.running_totals(feed).schema)
 
-    def filtered():
-        return live.labelled_posts(messages(spark, data_dir, messages_path, max_files_per_trigger),
-                                   lex, keywords)
+    def committed():
+        return spark.readStream.schema(feed.schema).parquet(f"{root}/feed")
 
-    feed = live.sentiment_feed(filtered())
-    totals = live.running_totals(filtered())
-    minutes = live.minute_counts(filtered().select("timestamp"))
+    totals = live.running_totals(committed())
     queries = [
-        start_append(feed, f"{root}/feed", f"{root}/checkpoints/feed", trigger, name=None),
+        writing,
         start_snapshots(totals, f"{root}/totals", f"{root}/checkpoints/totals", trigger),
-        start_snapshots(minutes, f"{root}/minutes", f"{root}/checkpoints/minutes", trigger),
+        start_snapshots(live.minute_counts(committed().select("timestamp")), f"{root}/minutes", f"{root}/checkpoints/minutes", trigger),
     ]
-    if console:
-        queries += [start_console(feed, "append", trigger, f"{root}/checkpoints/console_feed"),
-                    start_console(totals, "complete", trigger, f"{root}/checkpoints/console_totals"),
-                    start_console(minutes, "complete", trigger, f"{root}/checkpoints/console_minutes")]
+    if pages:
+        queries.append(start_pages(committed(), f"{root}/pages", f"{root}/checkpoints/pages", trigger))
     await_queries(spark, queries)
     return read_latest_snapshot(spark, f"{root}/totals", totals)
 
 
+def serve_saved_requests_live_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
+    """Posts and engagement per label of every valid saved request, in one running stream.
+
+    The stream reads only the topics of the requests' communities. A message
+    counts once in each request that names its topic and whose keywords its
+    title matches. Every trigger writes all totals anew.
+    """
+    root = out_dir or run_dir(spark, "saved_requests_live")
+    requests, communities = (read_table(spark, data_dir, name) for name in ("job_requests", "communities"))
+    served = served_topics(requests, validate_requests(requests, communities), communities).persist()
+    matched = matched_totals(messages(spark, data_dir, **source), served, lexicon(spark, data_dir))
+    q = start_snapshots(matched, f"{root}/totals", f"{root}/checkpoint", source.get("trigger"),
+                        shape=lambda totals: totals_per_request(totals, served))
+    await_queries(spark, [q])
+    return read_latest_snapshot(spark, f"{root}/totals", totals_per_request(spark.createDataFrame([], matched.schema), served))
+
+
 # -- ingest ------------------------------------------------------------------
 
 def keyword_filter_stream_job(spark: SparkSession, data_dir: str,
                               keywords: Sequence[str] = kw.DEFAULT_KEYWORDS,
-                              out_dir: str | None = None, messages_path: str | DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              out_dir: str | None = None, **source) -> DataFrame:
     """Filter raw topics by keyword and republish matches to ``filtered_posts``.
 
     Returns the republished messages parsed back, with their source identity.
     """
     root = out_dir or run_dir(spark, "keyword_filter_stream")
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
-    q = ingest.start_filter_stream(spark, stream, keywords, f"{root}/topics", f"{root}/checkpoint")
+    stream = messages(spark, data_dir, **source)
+    q = ingest.start_filter_stream(spark, stream, keywords, f"{root}/topics", f"{root}/checkpoint", source.get("trigger"))
     await_queries(spark, [q])
     try:
         return ingest.read_republished(spark, f"{root}/topics")
@@ -232,22 +227,18 @@ def keyword_filter_stream_job(spark: SparkSession, data_dir: str,
                                                               if c not in ("topic", "partition", "offset", "timestamp")])
 
 
-def dedupe_message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              messages_path: str | DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def dedupe_message_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Distinct messages by (topic, partition, offset); append mode, each emitted once."""
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
+    stream = messages(spark, data_dir, **source)
     out = ingest.deduplicate_messages(stream).select("topic", "partition", "offset", "timestamp", "value")
-    return _append(spark, out, "dedupe_message_stream", out_dir)
+    return _append(spark, out, "dedupe_message_stream", out_dir, source.get("trigger"))
 
 
-def archive_messages_by_day_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                messages_path: str | DataFrame | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+def archive_messages_by_day_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Distinct messages landed in a folder table partitioned by topic and UTC day."""
     root = out_dir or run_dir(spark, "archive_messages_by_day")
-    stream = messages(spark, data_dir, messages_path, max_files_per_trigger)
-    q = ingest.start_archive_by_day(stream, f"{root}/table", f"{root}/checkpoint")
+    stream = messages(spark, data_dir, **source)
+    q = ingest.start_archive_by_day(stream, f"{root}/table", f"{root}/checkpoint", source.get("trigger"))
     await_queries(spark, [q])
     return ingest.read_archive_by_day(spark, f"{root}/table")
 
@@ -280,24 +271,21 @@ def ingest_listings_to_topics_job(spark: SparkSession, data_dir: str, subreddits
 # -- store and snapshot ------------------------------------------------------
 
 def stage_posts_to_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             table: str | None = None, messages_path: str | DataFrame | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             table: str | None = None, **source) -> DataFrame:
     """Validate messages and append accepted posts to the staging table with new ids."""
     root = out_dir or run_dir(spark, "staging")
     name = table or "staged_posts_" + root.rsplit("-", 1)[-1].replace("/", "_")
     store = StagingStore(spark, root, name).create()
-    q = store.start(messages(spark, data_dir, messages_path, max_files_per_trigger))
+    q = store.start(messages(spark, data_dir, **source), source.get("trigger"))
     await_queries(spark, [q])
     return store.read()
 
 
-def upsert_post_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             messages_path: str | DataFrame | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def upsert_post_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, **source) -> DataFrame:
     """Latest version of each post id, merged per micro-batch into a bucketed table."""
     root = out_dir or run_dir(spark, "post_snapshot")
     snap = PostSnapshot(spark, root)
-    q = snap.start(messages(spark, data_dir, messages_path, max_files_per_trigger))
+    q = snap.start(messages(spark, data_dir, **source), source.get("trigger"))
     await_queries(spark, [q])
     return snap.read()
 

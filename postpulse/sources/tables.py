@@ -22,14 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame | None:
     """A folder table, or None where its folder does not exist yet.
 
     Any other failure to read is raised: taking it for an empty table would
     make a writer start over and replace what is there.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

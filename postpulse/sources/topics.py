@@ -9,6 +9,7 @@ the classpath.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,40 @@ def message_stream(spark: SparkSession, path: str, glob: str | None = None,
     return stream
 
 
+#: A pattern that names the message table itself, so that a stream reads it as one file or as a folder of files.
+MESSAGES_TABLE = "post_messages.parque[t]"
+
+
+@dataclass(frozen=True)
+class MessageSource:
+    """What a streaming job reads, and how long it runs.
+
+    ``messages_path`` is a folder of envelopes, or any stream of them, such as
+    :func:`kafka_stream` gives; by default the data folder's message table is
+    read. ``topics`` subscribes to some of its topics. ``trigger`` holds the
+    arguments of Spark's trigger: without one the job ends when all messages
+    there are have been read, with ``{"processingTime": "10 seconds"}`` it runs
+    until its queries are stopped.
+    """
+
+    messages_path: str | DataFrame | None = None
+    max_files_per_trigger: int | None = None
+    topics: Sequence[str] | None = None
+    trigger: dict | None = None
+
+    @property
+    def ends(self) -> bool:
+        """Whether the job ends by itself."""
+        return not self.trigger or "processingTime" not in self.trigger and "continuous" not in self.trigger
+
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        path = self.messages_path
+        if isinstance(path, DataFrame):
+            return path if self.topics is None else path.where(F.col("topic").isin(list(self.topics)))
+        return message_stream(spark, path or f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}",
+                              max_files_per_trigger=self.max_files_per_trigger, topics=self.topics)
+
+
 def kafka_stream(spark: SparkSession, brokers: str, topics: Sequence[str],
                  starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from postpulse.functions.sentiment import Lexicon, with_sentiment
 from postpulse.operators.engagement import engagement_totals
 from postpulse.plans import stream_jobs as T
 from postpulse.sources.tables import read_table
+from postpulse.sources.topics import message_stream
 from postpulse.streaming import live
 from postpulse.streaming.cycles import run_cycles
 from postpulse.streaming.staging import StagingStore
@@ -140,7 +141,7 @@ def test_cycles_purge_exactly_their_snapshot(spark, sf0001, messages, lexicon, s
     first, second = messages.randomSplit([0.5, 0.5], seed=5)
     src = os.path.join(scratch, "src")
     stage(first, src, parts=2)
-    q = store.start(T.message_stream(spark, src, max_files_per_trigger=1))
+    q = store.start(message_stream(spark, src, max_files_per_trigger=1))
     q.awaitTermination()
     before = store.read()
     want1 = rows(engagement_totals(with_sentiment(before, lexicon)))
@@ -149,7 +150,7 @@ def test_cycles_purge_exactly_their_snapshot(spark, sf0001, messages, lexicon, s
     assert rows(res.drop("cycle")) == want1
     assert store.read().count() == 0
     stage(second, src, parts=2, mode="append")
-    q = store.start(T.message_stream(spark, src, max_files_per_trigger=1))
+    q = store.start(message_stream(spark, src, max_files_per_trigger=1))
     q.awaitTermination()
     after = store.read()
     assert after.agg(F.min("local_id")).first()[0] > top1
@@ -285,3 +286,81 @@ def test_a_failing_output_stops_the_others_and_raises(spark, scratch):
     with pytest.raises(Exception, match="output failed"):
         await_queries(spark, [failing, endless])
     assert not endless.isActive and not failing.isActive
+
+
+def test_saved_requests_live_equal_each_request_alone_also_after_a_restart(spark, sf0001, messages, lexicon, scratch):
+    from postpulse.functions.keywords import filter_keywords
+    from postpulse.operators.requests import validate_requests
+    requests, communities = (read_table(spark, sf0001, t) for t in ("job_requests", "communities"))
+    valid = {r["request_id"] for r in validate_requests(requests, communities).where("valid").collect()}
+    topic_of = {r["subreddit"]: r["topic"] for r in communities.collect()}
+    parsed = parse_posts(messages).cache()
+    want = []
+    for r in requests.collect():
+        if r["request_id"] in valid:
+            own = parsed.where(F.col("topic").isin([topic_of[s] for s in r["subreddits"]]))
+            totals = engagement_totals(with_sentiment(filter_keywords(own, r["keywords"]), lexicon))
+            want += [(r["request_id"], *t) for t in totals.collect()]
+    halves = messages.randomSplit([0.5, 0.5], 3)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "live")
+    for half in halves:
+        stage(half, src, parts=2, mode="append")
+        got = T.serve_saved_requests_live_job(spark, sf0001, out_dir=out, messages_path=src, max_files_per_trigger=1)
+    assert want and rows(got) == normalized(want)
+
+
+def test_any_job_takes_topics_and_runs_until_stopped(spark, sf0001, messages, scratch):
+    import threading
+    topic = messages.groupBy("topic").count().orderBy(F.desc("count")).first()["topic"]
+    src, out = stage(messages, os.path.join(scratch, "src"), parts=1), os.path.join(scratch, "live")
+    before = {q.id for q in spark.streams.active}
+    found = []
+    job = threading.Thread(target=lambda: found.append(T.posts_per_minute_job(
+        spark, sf0001, out_dir=out, messages_path=src, topics=[topic], trigger={"processingTime": "0 seconds"})))
+    job.start()
+
+    def after_batches(n):
+        for _ in range(600):
+            own = [q for q in spark.streams.active if q.id not in before]
+            if own and sum(p.numInputRows > 0 for p in own[0].recentProgress) >= n:
+                return own[0]
+            job.join(0.1)
+        raise AssertionError("the stream read too little")
+
+    n = messages.where(F.col("topic") == topic).count()
+    after_batches(1)
+    stage(messages, src, parts=1, mode="append")
+    assert job.is_alive()
+    after_batches(2).stop()
+    job.join(60)
+    assert found[0].agg(F.sum("count")).first()[0] == 2 * n
+
+
+def test_old_results_make_room_and_pages_hold_every_row(spark, scratch):
+    from postpulse.streaming import sinks
+    source = os.path.join(scratch, "numbers")
+    for _ in range(5):
+        spark.range(1500).withColumn("text", F.repeat(F.lit("long "), 30)).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("id long, text string").option("maxFilesPerTrigger", 1).parquet(source)
+    totals = stream.groupBy("id").count()
+    sinks.await_queries(spark, [
+        sinks.start_snapshots(totals, f"{scratch}/totals", f"{scratch}/checkpoint"),
+        sinks.start_pages(stream, f"{scratch}/pages", f"{scratch}/page-checkpoint", rows_per_page=400)])
+    assert sinks.read_latest_snapshot(spark, f"{scratch}/totals", totals).where("count = 5").count() == 1500
+    assert spark.read.parquet(f"{scratch}/totals").select("epoch").distinct().count() == sinks.SLOTS
+    lines = list(sinks.read_pages(spark, f"{scratch}/pages"))
+    assert len(lines) == 7500 and [e for e, _ in lines] == sorted(e for e, _ in lines)
+    assert all(line.endswith('long "}') for _, line in lines)
+    assert spark.read.text(f"{scratch}/pages/epoch=0").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 400
+    assert {e for e, _ in sinks.read_pages(spark, f"{scratch}/pages", after=2)} == {3, 4}
+
+
+def test_dashboard_restarts_without_loss_or_repeat(spark, sf0001, messages, lexicon, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "dashboard")
+    half, rest = messages.randomSplit([0.5, 0.5], 4)
+    for part in (half, rest, rest.limit(0)):
+        stage(part, src, parts=1, mode="append")
+        got = T.live_sentiment_dashboard_job(spark, sf0001, out_dir=out, messages_path=src)
+    labelled = live.labelled_posts(messages, lexicon, ["spark", "kafka"])
+    assert rows(got) == rows(live.running_totals(labelled))
+    assert spark.read.parquet(f"{out}/feed").count() == labelled.count()
