@@ -1,4 +1,4 @@
-"""Jobs that train and apply the learned title sentiment classifier."""
+"""Jobs that train and apply learned models: title sentiment, and the growth of votes."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.operators.classifier import majority_labels, predict, train
-from postpulse.plans.common import current, lexicon
+from postpulse.operators.forecast import first_and_last_fetches, fit_growth, forecast
+from postpulse.plans.common import archive, current, lexicon
 from postpulse.session import work_dir
 from postpulse.sources.tables import read_if_present, read_table
 
@@ -22,8 +23,16 @@ REGISTRY = T.StructType([
 ])
 
 
-def models_root(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/models/title_sentiment"
+def models_root(spark: SparkSession, name: str = "title_sentiment") -> str:
+    return f"{work_dir(spark)}/models/{name}"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, root: str, model_path: str | None = None) -> None:
+    """Save to ``model_path``, or to a new folder that is recorded as the latest model under ``root``."""
+    path = model_path or f"{root}/model-{uuid.uuid4().hex[:12]}"
+    model.save(path)
+    if not model_path:
+        register_model(spark, root, path)
 
 
 def register_model(spark: SparkSession, root: str, path: str) -> None:
@@ -64,13 +73,7 @@ def train_title_sentiment_classifier_job(spark: SparkSession, data_dir: str,
     training = rated.where(~is_held_out(F.col("post_id")))
     held_out = rated.where(is_held_out(F.col("post_id")))
     model = train(training, lexicon(spark, data_dir))
-    if model_path:
-        model.save(model_path)
-    else:
-        root = models_root(spark)
-        path = f"{root}/model-{uuid.uuid4().hex[:12]}"
-        model.save(path)
-        register_model(spark, root, path)
+    save_model(spark, model, models_root(spark), model_path)
     return predict(model, held_out).select("post_id", "majority", "predicted")
 
 
@@ -88,3 +91,21 @@ def predict_title_sentiment_job(spark: SparkSession, data_dir: str,
     model = PipelineModel.load(path)
     posts = current(spark, data_dir).select(F.col("id"), "subreddit", "title")
     return predict(model, posts).select("id", "subreddit", "predicted")
+
+
+def forecast_post_votes_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Upvotes that held-out posts are expected to have at their last fetch, forecast from their first one.
+
+    Learned from the posts whose id does not end in a digit. The model goes to
+    ``model_path``, or to a new folder that is recorded as the latest one.
+    Without posts to learn from, votes are expected to stay as they are.
+    """
+    fetches = first_and_last_fetches(archive(spark, data_dir))
+    training, held_out = fetches.where(~is_held_out(F.col("id"))), fetches.where(is_held_out(F.col("id")))
+    if training.isEmpty():
+        expected = held_out.withColumn("forecast", F.col("first_ups").cast("double"))
+    else:
+        model = fit_growth(training)
+        save_model(spark, model, models_root(spark, "vote_growth"), model_path)
+        expected = forecast(model, held_out)
+    return expected.select("id", "first_ups", "last_ups", "forecast")
