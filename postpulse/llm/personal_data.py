@@ -2,17 +2,17 @@
 
 Addresses, numbers and cards are found by their form. For other words the
 corpus decides: for each protected value and each word of the documents that
-hold it, the pointwise mutual information says how much of the value's
-information content the word reveals. A word that reveals nearly all of it is
-itself personal data, wherever it stands. In a sanitised text it is generalised
-to its class, or removed where it has none.
+hold it, their co-occurrence says how much doubt about the value the word
+leaves. A word that leaves a bit or less is itself personal data, wherever it
+stands. In a sanitised text it is generalised to its class, or removed where it
+has none.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,11 @@ from postpulse.llm.tables import in_batches, raw_texts, read_corpus, rows_of, st
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-DISCLOSURE = 0.8        # share of a value's information content that a word may not reveal
-MIN_EVIDENCE = 3        # documents that must show a value and a word together
+DOUBT = 1.0             # bits of doubt about a value that a word must leave
+MIN_EVIDENCE = 3        # different texts that must show a value and a word together
+MORE_THAN_CHANCE = 4    # times as often together as if they had nothing to do with each other
 TERM_SLOTS = 1 << 22
+HELD_TERMS = 1 << 22    # telling words that tasks look for at once
 COUNTED = 1_000_000
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -58,7 +60,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     for run in _NUMERIC.finditer(text):
         low, high = run.span()
         for m in _IP.finditer(text, low, high):
-            if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+            if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split("."))):
                 found.append((1, *m.span()))
         for m in _CARD.finditer(text, low, high):
             if m.end() - m.start() >= 13 and 13 <= len(digits := _DIGITS.sub("", m[0])) <= 19 and passes_luhn(digits):
@@ -113,16 +115,16 @@ def values_found(docs: DataFrame) -> DataFrame:
         in_batches, find, ", ".join(["doc_id long", *(f"n_{k} long" for k in KINDS), "spans string", "held array<long>"]))
 
 
-class _Slots(dict):
-    """Whether a word may be a wanted one; the last words stay remembered."""
+class _Wanted(dict):
+    """Whether a word is or may be a wanted one, by its 64-bit key; the last words stay remembered."""
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    def __init__(self, holds: Callable[[int], bool]):
+        self.holds = holds
 
     def __missing__(self, term):
         if len(self) >= COUNTED // 2:
             self.clear()
-        self[term] = found = bool(self.table[xxhash.xxh3_64_intdigest(term) % TERM_SLOTS])
+        self[term] = found = bool(self.holds(xxhash.xxh3_64_intdigest(term)))
         return found
 
 
@@ -133,29 +135,35 @@ def _table(slots: DataFrame):
     return slots.sparkSession.sparkContext.broadcast(used)
 
 
-def _term_table(terms: DataFrame):
-    def slots(batches):
+def _term_keys(terms: DataFrame) -> DataFrame:
+    """``key``: the 64-bit key of each word."""
+
+    def keys(batches):
         for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_64_intdigest(t) % TERM_SLOTS for t in b.column(0).to_pylist()], pa.int64())], names=["slot"])
+            own = np.array([xxhash.xxh3_64_intdigest(t) for t in b.column(0).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["key"])
+
+    return terms.select("term").transform(in_batches, keys, "key long")
 
-    return _table(terms.select("term").transform(in_batches, slots, "slot long"))
 
+def documents_per_pair(docs: DataFrame, values: DataFrame, min_evidence: int) -> DataFrame:
+    """``value, term, together``: how many documents hold a wanted value and a word, wherever they stand.
 
-def documents_per_pair(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """``value, term, together``: in how many texts a wanted value and a word both occur, wherever they stand."""
+    Only pairs that ``min_evidence`` different texts show count; copies of a text are no further evidence.
+    """
     table = _table(values.select(F.pmod("value", F.lit(TERM_SLOTS)).alias("slot")))
-    schema = pa.schema([("value", pa.int64()), ("term", pa.string()), ("n", pa.int64())])
+    schema = pa.schema([("value", pa.int64()), ("term", pa.string()), ("n", pa.int64()), ("texts", pa.list_(pa.int64()))])
 
     def count(batches):
-        counts, size = defaultdict(Counter), 0
+        counts, shown, seen, size = defaultdict(Counter), defaultdict(dict), set(), 0
 
         def rows():
             for value, terms in counts.items():
-                yield from rows_of(schema, [[value] * len(terms), list(terms), list(terms.values())])
+                yield from rows_of(schema, [[value] * len(terms), list(terms), list(terms.values()), [shown[value][t] for t in terms]])
 
         for b in batches:
             for text in raw_texts(b.column(0)):
+                key = xxhash.xxh3_64_intdigest(text) - (1 << 63)
                 text = text.decode("utf-8", "replace")
                 spans = base_spans(text)
                 wanted = [v for v in _values(text, spans) if table.value[v % TERM_SLOTS]]
@@ -164,23 +172,30 @@ def documents_per_pair(docs: DataFrame, values: DataFrame) -> DataFrame:
                     size -= len(counts[v])
                     counts[v].update(terms)
                     size += len(counts[v])
+                    if (v, key) not in seen:
+                        seen.add((v, key))
+                        for term in terms:
+                            texts = shown[v].setdefault(term, [])
+                            if len(texts) < min_evidence:
+                                texts.append(key)
                     if size > COUNTED:
                         yield from rows()
-                        counts.clear()
+                        counts.clear(), shown.clear(), seen.clear()
                         size = 0
         yield from rows()
 
-    return (docs.select("text").transform(in_batches, count, "value long, term string, n long")
-            .groupBy("value", "term").agg(F.sum("n").alias("together")))
+    return (docs.select("text").transform(in_batches, count, "value long, term string, n long, texts array<long>")
+            .groupBy("value", "term").agg(F.sum("n").alias("together"), F.size(F.array_distinct(F.flatten(F.collect_list("texts")))).alias("texts"))
+            .where(F.col("texts") >= min_evidence).drop("texts"))
 
 
 def documents_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, n_term``: in how many of all texts each wanted word occurs."""
-    table = _term_table(terms)
+    table = _table(_term_keys(terms).select(F.pmod("key", F.lit(TERM_SLOTS)).alias("slot")))
     schema = pa.schema([("term", pa.string()), ("n", pa.int64())])
 
     def count(batches):
-        counts, wanted = Counter(), _Slots(table.value)
+        counts, wanted = Counter(), _Wanted(lambda key: table.value[key % TERM_SLOTS])
 
         def rows():
             yield from rows_of(schema, [list(counts), list(counts.values())])
@@ -197,34 +212,46 @@ def documents_per_term(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def places_of(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc_id, start, stop`` of every occurrence of the terms outside the values found by form."""
-    table = _term_table(terms)
-    schema = pa.schema([("doc_id", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
-
-    def find(batches):
-        wanted = _Slots(table.value)
-        for b in batches:
-            out = [[], [], [], []]
-            for doc, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))):
-                text = text.decode("utf-8", "replace")
-                if here := set(filter(wanted.__getitem__, _terms(text))):
-                    for term, start, stop in words_outside(text, base_spans(text)):
-                        if term in here:
-                            for column, item in zip(out, (doc, term, start, stop)):
-                                column.append(item)
-            yield from rows_of(schema, out)
-
-    return (docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, find, "doc_id long, term string, start long, stop long")
-            .join(terms, "term", "left_semi").drop("term"))
+    """``doc_id, terms``: every occurrence of the words outside the values found by form, as spans.
 
-
-def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_evidence: int = MIN_EVIDENCE) -> DataFrame:
+    Tasks hold the words' keys, ``HELD_TERMS`` at once; more words take further passes over the texts.
+    """
+    keys = stored(_term_keys(terms), "telling-keys")
+    passes = -(-keys.count() // HELD_TERMS)
+    schema = pa.schema([("doc_id", pa.int64()), ("places", pa.list_(pa.list_(pa.int64())))])
+
+    def one_pass(part):
+        own = np.sort(keys.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == part).toArrow().column("key").to_numpy().view(np.uint64))
+        held = docs.sparkSession.sparkContext.broadcast(np.r_[own, np.uint64(2**64 - 1)])
+
+        def find(batches):
+            wanted = _Wanted(lambda key: held.value[np.searchsorted(held.value, np.uint64(key))] == key)
+            for b in batches:
+                ids, places = [], []
+                for doc, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))):
+                    text = text.decode("utf-8", "replace")
+                    if here := set(filter(wanted.__getitem__, _terms(text))):
+                        if found := [(start, stop) for term, start, stop in words_outside(text, base_spans(text)) if term in here]:
+                            ids.append(doc), places.append(found)
+                yield from rows_of(schema, [ids, places])
+
+        return docs.select(F.col("doc_id").cast("long"), "text").transform(in_batches, find, "doc_id long, places array<array<long>>")
+
+    found = docs.sparkSession.createDataFrame([], "doc_id long, places array<array<long>>")
+    for part in range(passes):
+        found = found.unionByName(one_pass(part))
+    together = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("at"))
+    return together.select("doc_id", F.expr(f"array_join(transform(at, s -> concat('{TERM}:', s[0], ':', s[1])), ',')").alias("terms"))
+
+
+def personal_spans(docs: DataFrame, doubt: float = DOUBT, min_evidence: int = MIN_EVIDENCE) -> DataFrame:
     """All personal data of each document.
 
     Columns ``doc_id, n_email, n_ip, n_card, n_phone, base_spans, spans``; spans
     are ``kind:start:end`` in characters, comma-joined, ``term`` for words that
-    give a value away. With N documents, of which n hold a value, a word reveals
-    ``log(N * together / (n * n_term)) / log(N / n)`` of it. Null texts have no
+    give a value away. When ``n_term`` documents hold a word and ``together`` of
+    them a value too, the word leaves ``log2(n_term / together)`` bits of doubt.
+    These shares don't depend on the number of documents. Null texts have no
     spans. A value counts once for rows that repeat a ``doc_id``.
     """
     found = stored(values_found(docs), "personal-values")
@@ -232,13 +259,12 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, min_evidence
     # A value of fewer documents can't share enough of them with any word.
     per_value = stored(found.select("doc_id", F.explode("held").alias("value")).groupBy("value")
                        .agg(F.countDistinct("doc_id").alias("n_value")).where(F.col("n_value").between(min_evidence, total - 1)), "shared-values")
-    together = stored(documents_per_pair(docs, per_value).where(F.col("together") >= min_evidence)
-                      .join(per_value, "value"), "values-with-words")
+    together = stored(documents_per_pair(docs, per_value, min_evidence).join(per_value, "value"), "values-with-words")
     per_term = documents_per_term(docs, together)
-    reveals = F.log(total * F.col("together") / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
-    telling = stored(together.join(per_term, "term").where(reveals >= disclosure).select("term").distinct(), "telling-words")
-    terms = (places_of(docs, telling).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("at"))
-             .select("doc_id", F.expr(f"array_join(transform(at, s -> concat('{TERM}:', s.start, ':', s.stop)), ',')").alias("terms")))
+    tells = ((F.log2(F.col("n_term") / F.col("together")) <= doubt)
+             & (F.col("together") * total >= MORE_THAN_CHANCE * F.col("n_value").cast("double") * F.col("n_term")))
+    telling = stored(together.join(per_term, "term").where(tells).select("term").distinct(), "telling-words")
+    terms = places_of(docs, telling)
     return found.join(terms, "doc_id", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.col("spans").alias("base_spans"),
         F.concat_ws(",", F.nullif("spans", F.lit("")), "terms").alias("spans"))

@@ -174,6 +174,19 @@ def test_a_telling_name_is_found_wherever_it_stands(spark):
     assert clean[30][0] == rows[30][1]
 
 
+def test_telling_words_do_not_depend_on_the_number_of_copies(spark):
+    # Made-up people and addresses; Brandt meets the address in copies of one text only, and "note" is everywhere.
+    rows = [f"note {i}: Quillon, q.team@mail.example.org" for i in range(4)] + ["note: Brandt, q.team@mail.example.org"] * 9
+    rows += [f"note {i} about nothing" for i in range(60)] + ["1." + "0" * 5000 + ".2.3 note " + "0" * 5000 + "300.1.1.1"]
+    spans = {}
+    for times in (1, 5):
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows * times)], "doc_id long, text string")
+        spans[times] = [s for _, s in sorted(by_id(personal_data.personal_spans(docs), "spans").items())]
+    assert spans[5] == spans[1] * 5
+    assert ["term" in (s[0] or "") for s in spans[1]] == [True] * 4 + [False] * (len(rows) - 4)
+    assert spans[1][-1][0] == "ip:0:5006"
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=12)]) for i in range(300)]
