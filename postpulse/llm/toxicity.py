@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 MIN_COUNT = 3              # texts that must show a word ...
 MIN_PAIR_COUNT = 20        # ... or a pair; fewer say more about those texts than about a class
 EVIDENCE = 3               # texts that a word's ratio starts from
-CALIBRATION_ROWS = 20_000  # labelled rows kept out of the counts to calibrate scores
+CALIBRATION_ROWS = 20_000  # labelled rows, at most, kept out of the counts to calibrate scores
 COUNTED = 1 << 21          # expressions that a task counts together
 FREQUENT = 1 << 20         # entries that tasks hold
 FILTER_BITS = 27           # a 16 MB table of the other entries' keys
@@ -103,12 +103,17 @@ class ClassModels(NamedTuple):
 
 def train(labelled: DataFrame, frequent: int = FREQUENT) -> ClassModels:
     """Count both models over all rows ``text, toxic`` (0 or 1)."""
-    counts = stored(labelled.select("text", "toxic").transform(in_batches, _count, "first long, second long, ordinary long, toxic long")
-                    .groupBy("first", "second").agg(*(F.sum(c).alias(c) for c in _CLASSES)), "expression-counts")
     seen = F.col("ordinary") + F.col("toxic")
-    pairs = counts.where("first <> 0")
-    before = pairs.groupBy("second").agg(F.count("*").alias("before"))
-    words = stored(counts.where("first = 0").drop("first").join(before, "second", "left").fillna(0, ["before"])
+    every = (labelled.select("text", "toxic").transform(in_batches, _count, "first long, second long, ordinary long, toxic long")
+             .groupBy("first", "second").agg(*(F.sum(c).alias(c) for c in _CLASSES)))
+    # Of the rare pairs, most of all, only their number for each second word is kept.
+    whole = (F.col("first") == 0) | (seen >= MIN_PAIR_COUNT)
+    counts = stored(every.select(F.when(whole, F.col("first")).alias("first"), "second", *(F.when(whole, F.col(c)).alias(c) for c in _CLASSES),
+                                 (F.col("first") != 0).cast("long").alias("before"))
+                    .groupBy("first", "second").agg(*(F.sum(c).alias(c) for c in (*_CLASSES, "before"))), "expression-counts")
+    pairs = counts.where("first <> 0").drop("before")
+    before = counts.groupBy("second").agg(F.sum("before").alias("before"))
+    words = stored(counts.where("first = 0").drop("first", "before").join(before, "second")
                    .withColumnRenamed("second", "key"), "word-counts")
     own = seen >= MIN_COUNT
     sums = words.agg(
@@ -128,8 +133,7 @@ def train(labelled: DataFrame, frequent: int = FREQUENT) -> ClassModels:
     rare = [probability(c, max(sums[f"rare_{c}"] - DISCOUNT, 0), sums["rare_before"]) for c in _CLASSES]
     less = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
     ratio = lambda name: F.log(F.col(f"{name}_toxic") / F.col(f"{name}_ordinary"))
-    kept = pairs.where(seen >= MIN_PAIR_COUNT)
-    after = kept.groupBy(F.col("first").alias("key")).agg(
+    after = pairs.groupBy(F.col("first").alias("key")).agg(
         *(F.sum(c).alias(f"all_{c}") for c in _CLASSES), *(F.sum(less(c)).alias(f"spent_{c}") for c in _CLASSES))
     context = lambda c: F.greatest(F.col(c), F.coalesce(f"all_{c}", F.lit(0))) + 1
     words = words.where(own).join(after, "key", "left").select(
@@ -139,7 +143,7 @@ def train(labelled: DataFrame, frequent: int = FREQUENT) -> ClassModels:
     words = stored(words, "word-model")
     first = words.select(F.col("key").alias("first"), *(f"{x}_{c}" for c in _CLASSES for x in ("context", "backoff")))
     second = words.select(F.col("key").alias("second"), *(f"p_{c}" for c in _CLASSES))
-    pairs = kept.join(first, "first").join(second, "second").select("first", "second", seen.alias("n"), *(
+    pairs = pairs.join(first, "first").join(second, "second").select("first", "second", seen.alias("n"), *(
         (less(c) / F.col(f"context_{c}") + F.col(f"backoff_{c}") * F.col(f"p_{c}")).alias(f"pair_{c}") for c in _CLASSES))
     pairs = stored(pairs.select("first", "second", "n", ratio("pair").alias("ratio"))
                    .transform(in_batches, _with_pair_keys, "key long, n long, ratio double"), "pair-model")
@@ -241,6 +245,12 @@ def _features(texts: DataFrame, model: ClassModels) -> DataFrame:
         F.coalesce(F.greatest("most", "rest_most"), F.lit(0.0)).alias("expression"))
 
 
+def calibration_ids(labelled: DataFrame, most: int = CALIBRATION_ROWS) -> DataFrame:
+    """``doc_id`` of the rows that calibrate the scores: a fifth of all, up to a fixed number. All others are counted."""
+    ids = labelled.select("doc_id").distinct()
+    return F.broadcast(stored(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(most, ids.count() // 5)), "calibration-ids"))
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, score`` of every whole text, learned from rows ``doc_id, text, toxic``.
 
@@ -249,9 +259,8 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, frequent: int = FREQUE
     both kinds every score is 0.
     """
     rows = stored(labelled, "labelled-texts")
-    held = (id_remainder(1000) % 5) == 0
-    model = train(rows.where(~held), frequent)
-    sample = rows.where(held).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS)
+    sample = calibration_ids(rows)
+    model = train(rows.join(sample, "doc_id", "left_anti"), frequent)
     seen = _features(rows.join(sample, "doc_id", "left_semi"), model).join(rows.select("doc_id", "toxic"), "doc_id").toPandas()
     scores = _features(docs, model)
     if seen.toxic.nunique() < 2:

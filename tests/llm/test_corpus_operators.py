@@ -187,6 +187,17 @@ def test_telling_words_do_not_depend_on_the_number_of_copies(spark):
     assert spans[1][-1][0] == "ip:0:5006"
 
 
+def test_only_the_calibration_rows_are_not_counted(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, f"word{i % 7} text", i % 2) for i in range(100)], "doc_id long, text string, toxic int")
+    for most, want in ((20_000, 20), (3, 3)):
+        ids = toxicity.calibration_ids(rows, most)
+        counted, train = [], toxicity.train
+        monkeypatch.setattr(toxicity, "calibration_ids", lambda labelled: ids)
+        monkeypatch.setattr(toxicity, "train", lambda labelled, frequent: counted.append(labelled.count()) or train(labelled, frequent))
+        assert toxicity.toxicity_scores(rows, rows).count() == 100 and ids.count() == want and counted == [100 - want]
+        monkeypatch.undo()
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=12)]) for i in range(300)]
