@@ -1,12 +1,11 @@
 """Latest version of each post, merged from the message stream per micro-batch.
 
-The table is Parquet under ``root/versions``, partitioned by ``bucket`` (a
-hash of the post id) and ``version`` (the micro-batch that wrote it). A
-micro-batch rewrites only the buckets its ids fall in, as a new version, and
-then records ``(version, bucket)`` in ``root/commits``. Readers take, per
-bucket, the newest committed version. A replayed micro-batch finds its
-version committed and changes nothing; a micro-batch that failed before its
-commit record is rewritten in full on retry.
+A micro-batch writes only the newest record of each of its ids, as a change
+under ``root/changes``. Readers merge the changes with the table under
+``root/merged``, and every few batches the merged result becomes that table.
+Both folders have a fixed number of slots, taken in turn: a change is replaced
+only when a merged table that contains it has been committed, and that table
+only by the next but one. A replayed micro-batch overwrites its own change.
 """
 
 from __future__ import annotations
@@ -19,30 +18,42 @@ from postpulse import schemas
 from postpulse.functions.payload import parse_posts
 from postpulse.sources.tables import read_if_present
 
-DEFAULT_BUCKETS = 64
+MERGE_EVERY = 16
 
 SNAPSHOT_FIELDS = schemas.POST_FIELDS + ["last_seen", "messages"]
 
-COMMITS = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-])
+#: Recency of a message: timestamp, then offset, topic, partition.
+_ORDER = T.StructType([
+    T.StructField("timestamp", T.TimestampType()), T.StructField("offset", T.LongType()),
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType())])
 
+RECORD = T.StructType([
+    *schemas.CANONICAL_POST.fields, T.StructField("order", _ORDER), T.StructField("messages", T.LongType()),
+    T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())])
 
-def _order(prefix: str = "") -> F.Column:
-    """Recency of a message: timestamp, then offset, topic, partition."""
-    return F.struct(*[F.col(f"{prefix}{c}") for c in ("timestamp", "offset", "topic", "partition")])
+COMMITS = T.StructType([T.StructField("version", T.LongType())])
+
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """One record per post id: the fields of its latest message, and the number of all its messages."""
+    latest = records.groupBy("id").agg(
+        F.max_by(F.struct(*schemas.POST_FIELDS), "order").alias("post"), F.max("order").alias("order"), F.sum("messages").alias("messages"))
+    return latest.select("post.*", "order", "messages")
 
 
 class PostSnapshot:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.merge_every = merge_every
+
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/changes"
 
     @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
+    def merged_path(self) -> str:
+        return f"{self.root}/merged"
 
     @property
     def commits_path(self) -> str:
@@ -52,89 +63,32 @@ class PostSnapshot:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def _commits(self) -> DataFrame | None:
-        return read_if_present(self.spark, self.commits_path, COMMITS)
-
-    def _latest_versions(self, commits: DataFrame | None, before: int | None = None) -> list[tuple[int, int]]:
-        """Newest committed version per bucket: at most one row per bucket."""
-        if commits is None:
-            return []
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        rows = commits.groupBy("bucket").agg(F.max("version").alias("v")).collect()
-        return [(r["bucket"], r["v"]) for r in rows]
-
-    def _state(self, latest: list[tuple[int, int]], buckets: list[int] | None = None) -> DataFrame | None:
-        if buckets is not None:
-            latest = [(b, v) for b, v in latest if b in set(buckets)]
-        if not latest:
-            return None
-        cond = None
-        for b, v in latest:
-            c = (F.col("bucket") == b) & (F.col("version") == v)
-            cond = c if cond is None else cond | c
-        schema = self._table_schema()
-        return self.spark.read.schema(schema).parquet(self.versions_path).where(cond)
-
-    def _table_schema(self) -> T.StructType:
-        fields = list(schemas.CANONICAL_POST.fields) + [
-            T.StructField("last_seen", T.TimestampType()),
-            T.StructField("messages", T.LongType()),
-            T.StructField("__order", T.StructType([
-                T.StructField("timestamp", T.TimestampType()), T.StructField("offset", T.LongType()),
-                T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType())])),
-            T.StructField("bucket", T.IntegerType()),
-            T.StructField("version", T.LongType()),
-        ]
-        return T.StructType(fields)
+    def _merged_version(self) -> int:
+        """The last micro-batch that the merged table contains, or -1."""
+        commits = read_if_present(self.spark, self.commits_path, COMMITS)
+        return -1 if commits is None else commits.agg(F.max("version")).first()[0]
+
+    def _write(self, records: DataFrame, path: str, version: int, slot: int) -> None:
+        (records.withColumns({"version": F.lit(version).cast("long"), "slot": F.lit(slot)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(path))
+
+    def _records(self, merged_version: int) -> DataFrame:
+        """The merged table and all later changes; an id may have several records."""
+        found = self.spark.createDataFrame([], RECORD)
+        for path, wanted in ((self.merged_path, F.col("version") == merged_version), (self.changes_path, F.col("version") > merged_version)):
+            records = read_if_present(self.spark, path, RECORD)
+            if records is not None:
+                found = found.unionByName(records.where(wanted))
+        return found
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        commits = self._commits()
-        if commits is not None and commits.where(F.col("version") == batch_id).limit(1).count() > 0:
-            return
         parsed = parse_posts(batch).where(F.col("id").isNotNull())
-        record = F.struct(*[F.col(c) for c in schemas.POST_FIELDS], _order().alias("__order"))
-        newest = (parsed.groupBy("id")
-                  .agg(F.max_by(record, _order()).alias("r"), F.count(F.lit(1)).alias("n"))
-                  .select(*[F.col(f"r.{c}").alias(c) for c in schemas.POST_FIELDS],
-                          F.col("r.__order").alias("__order"), "n")
-                  .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")))
-        newest = newest.persist()
-        try:
-            touched = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
-            if not touched:
-                self._write_commits([], batch_id)
-                return
-            state = self._state(self._latest_versions(commits, before=batch_id), touched)
-            if state is None:
-                merged = newest.select(*schemas.POST_FIELDS, F.col("__order.timestamp").alias("last_seen"),
-                                       F.col("n").alias("messages"), "__order", "bucket")
-            else:
-                old = state.select(*[F.col(c).alias(f"o_{c}") for c in SNAPSHOT_FIELDS + ["__order", "bucket"]])
-                j = newest.join(old, newest["id"] == old["o_id"], "full_outer")
-                new_wins = F.col("o_id").isNull() | (F.col("id").isNotNull() & (F.col("__order") > F.col("o___order")))
-                cols = [F.when(new_wins, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c) for c in schemas.POST_FIELDS]
-                merged = j.select(
-                    *cols,
-                    F.when(new_wins, F.col("__order.timestamp")).otherwise(F.col("o_last_seen")).alias("last_seen"),
-                    (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("o_messages"), F.lit(0)))
-                    .cast("long").alias("messages"),
-                    F.when(new_wins, F.col("__order")).otherwise(F.col("o___order")).alias("__order"),
-                    F.coalesce(F.col("bucket"), F.col("o_bucket")).alias("bucket"))
-            # One task per bucket writes it, so a version has one file per bucket.
-            (merged.withColumn("version", F.lit(batch_id).cast("long"))
-             .repartition("bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "version").parquet(self.versions_path))
-            self._write_commits(touched, batch_id)
-        finally:
-            newest.unpersist()
-
-    def _write_commits(self, buckets: list[int], batch_id: int) -> None:
-        rows = [(int(b), int(batch_id)) for b in buckets] or [(-1, int(batch_id))]
-        (self.spark.createDataFrame(rows, COMMITS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.commits_path))
+        records = parsed.select(*schemas.POST_FIELDS, F.struct(*_ORDER.names).alias("order"), F.lit(1).cast("long").alias("messages"))
+        self._write(newest_records(records), self.changes_path, batch_id, batch_id % (2 * self.merge_every))
+        merged = self._merged_version()
+        if (batch_id + 1) % self.merge_every == 0 and merged < batch_id:
+            self._write(newest_records(self._records(merged)), self.merged_path, batch_id, (batch_id + 1) // self.merge_every % 2)
+            self.spark.createDataFrame([(batch_id,)], COMMITS).coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def start(self, messages: DataFrame, trigger: dict | None = None):
         writer = (messages.writeStream.foreachBatch(self.merge_batch)
@@ -142,9 +96,5 @@ class PostSnapshot:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def read(self) -> DataFrame:
-        latest = [(b, v) for b, v in self._latest_versions(self._commits()) if b >= 0]
-        state = self._state(latest)
-        if state is None:
-            empty = T.StructType([f for f in self._table_schema().fields if f.name in SNAPSHOT_FIELDS])
-            return self.spark.createDataFrame([], empty)
-        return state.select(*SNAPSHOT_FIELDS)
+        return (newest_records(self._records(self._merged_version()))
+                .withColumn("last_seen", F.col("order.timestamp")).select(*SNAPSHOT_FIELDS))

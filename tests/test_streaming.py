@@ -364,3 +364,18 @@ def test_dashboard_restarts_without_loss_or_repeat(spark, sf0001, messages, lexi
     labelled = live.labelled_posts(messages, lexicon, ["spark", "kafka"])
     assert rows(got) == rows(live.running_totals(labelled))
     assert spark.read.parquet(f"{out}/feed").count() == labelled.count()
+
+
+def test_snapshot_merges_now_and_then_and_survives_replays(spark, messages, scratch):
+    from postpulse.streaming.snapshot import PostSnapshot
+    snap = PostSnapshot(spark, os.path.join(scratch, "snap"), merge_every=2)
+    parts = messages.randomSplit([1.0] * 7, 5)
+    for i, part in enumerate(parts):
+        snap.merge_batch(part, i)
+        if i in (0, 3, 4):
+            snap.merge_batch(part, i)
+    whole = PostSnapshot(spark, os.path.join(scratch, "whole"))
+    whole.merge_batch(messages, 0)
+    assert rows(snap.read()) == rows(whole.read())
+    assert {r[0] for r in spark.read.parquet(snap.changes_path).select("version").distinct().collect()} == {3, 4, 5, 6}
+    assert {r[0] for r in spark.read.parquet(snap.merged_path).select("version").distinct().collect()} == {3, 5}
