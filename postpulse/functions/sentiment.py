@@ -190,6 +190,10 @@ def tokens_sql(text: str) -> str:
             f"t -> char_length(t) >= 2)")
 
 
+def _lowered_tokens_sql(text: str) -> str:
+    return f"transform({tokens_sql(text)}, t -> lower(t))"
+
+
 def _is_upper(tok: str) -> str:
     return f"({tok} = upper({tok}) AND {tok} <> lower({tok}))"
 
@@ -289,7 +293,11 @@ def with_sentiment(df: DataFrame, lexicon: Lexicon, text_col: str = "title",
     derives from it, so each text is scored once.
     """
     tmp = compound_col or "__compound"
-    if lexicon.table is not None:
+    if lexicon.table is not None and df.isStreaming:
+        from postpulse.functions.lexicon_index import entries_function
+        looked = df.withColumn("__lk", entries_function(lexicon.table)(F.expr(_lowered_tokens_sql(f"`{text_col}`"))))
+        out = looked.withColumn(tmp, F.expr(compound_sql(f"`{text_col}`", lexicon, entries_col="__lk"))).drop("__lk")
+    elif lexicon.table is not None:
         out = _joined_compound(df, lexicon, text_col, tmp)
     else:
         out = df.withColumn(tmp, compound_score(text_col, lexicon))
@@ -305,12 +313,10 @@ def _joined_compound(df: DataFrame, lexicon: Lexicon, text_col: str, out_col: st
     regrouped in token order; the same rule expression then runs on them.
     Adaptive execution splits a skewed token key in the join.
     """
-    if df.isStreaming:
-        raise ValueError("a lexicon too large to inline can only score batch data")
     from postpulse.session import work_dir
     work_dir(df.sparkSession)
     base = df.withColumn("__row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    lowered = F.expr(f"transform({tokens_sql(f'`{text_col}`')}, t -> lower(t))")
+    lowered = F.expr(_lowered_tokens_sql(f"`{text_col}`"))
     toks = base.select("__row", F.posexplode(lowered).alias("__pos", "__w"))
     looked = toks.join(lexicon.table, toks["__w"] == lexicon.table["w"], "left")
     per_row = (looked.groupBy("__row")
@@ -325,10 +331,19 @@ def register_sentiment_function(spark: SparkSession, lexicon: Lexicon,
                                 name: str = "sentiment") -> str:
     """Register ``name(text STRING) RETURNS STRING`` as a temporary SQL function.
 
-    The body is the same JVM expression the DataFrame path uses; no Python
-    runs per row.
+    The body is the same JVM expression the DataFrame path uses; only a
+    lexicon too large to inline is looked up in Python, a batch of texts at once.
     """
-    body = label_sql(f"({compound_sql('text', lexicon)})")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) "
+    if lexicon.table is None:
+        body = label_sql(f"({compound_sql('text', lexicon)})")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) "
+                  f"RETURNS STRING RETURN {body}")
+        return name
+    from postpulse.functions.lexicon_index import entries_function
+    spark.udf.register(f"{name}_entries", entries_function(lexicon.table))
+    body = label_sql(f"({compound_sql('text', lexicon, entries_col='entries')})")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_of_entries(text STRING, entries ARRAY<STRUCT<k: STRING, v: DOUBLE>>) "
               f"RETURNS STRING RETURN {body}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) "
+              f"RETURNS STRING RETURN {name}_of_entries(text, {name}_entries({_lowered_tokens_sql('text')}))")
     return name

@@ -3,6 +3,7 @@
 import pytest
 
 from postpulse.functions.sentiment import Lexicon, register_sentiment_function, with_sentiment
+from postpulse.sources.tables import read_table
 
 # A small lexicon and titles made up for the test.
 LEX = Lexicon.from_dict(
@@ -108,3 +109,21 @@ def test_large_lexicon_join_path_equals_inline(spark):
     b = with_sentiment(posts, joined, compound_col="c").select("id", "fetched_at", "c", "sentiment")
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_lexicon_of_fifty_thousand_words_works_in_streams_and_in_sql(spark, sf0001, scratch):
+    words = read_table(spark, sf0001, "lexicon")
+    more = spark.range(50_000).selectExpr("concat('filler', id) AS word", "'word' AS kind", "1.5D AS valence")
+    large = Lexicon.from_table(words.select("word", "kind", "valence").unionByName(more))
+    assert large.table is not None
+    posts = read_table(spark, sf0001, "post_archive").select("id", "fetched_at", "title").distinct()
+    odd = [("a", "filler7 and FILLER49999 day!"), ("b", None), ("c", ""), ("d", "not filler3, but terrible")]
+    posts = posts.unionByName(spark.createDataFrame(odd, "id string, title string"), allowMissingColumns=True)
+    want = {tuple(r) for r in with_sentiment(posts, large).select("id", "fetched_at", "sentiment").collect()}
+    register_sentiment_function(spark, large, "large_sentiment")
+    posts.createOrReplaceTempView("some_posts")
+    assert {tuple(r) for r in spark.sql("SELECT id, fetched_at, large_sentiment(title) FROM some_posts").collect()} == want
+    posts.write.parquet(f"{scratch}/posts")
+    stream = with_sentiment(spark.readStream.schema(posts.schema).parquet(f"{scratch}/posts"), large)
+    stream.writeStream.format("memory").queryName("scored_posts").trigger(availableNow=True).start().awaitTermination()
+    assert {tuple(r) for r in spark.table("scored_posts").select("id", "fetched_at", "sentiment").collect()} == want
