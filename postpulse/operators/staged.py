@@ -32,6 +32,25 @@ def audit_stored(expected: DataFrame, stored: DataFrame) -> DataFrame:
     return found.select(*keys, problem.alias("problem"), "stored_rows").where(F.col("problem").isNotNull())
 
 
+def repaired(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Exactly one stored row for each message that should be stored, as the message has it.
+
+    A row keeps the smallest ``local_id`` that names its message; restored ones
+    get new ids above all there are. ``change`` is ``kept`` when the row with that
+    id was right, else ``corrected``, or ``restored`` when there was none. Other
+    rows are dropped.
+    """
+    keys = list(MESSAGE_ID)
+    messages = expected.dropDuplicates(keys).select(
+        *keys, F.struct(*[F.col(field).alias(c) for c, field in COPIED.items()]).alias("sent"))
+    first = stored.groupBy(*keys).agg(F.min("local_id").alias("local_id"), F.min_by(F.struct(*COPIED), "local_id").alias("kept"))
+    top = stored.agg(F.max("local_id")).first()[0] or 0
+    change = (F.when(F.col("local_id").isNull(), "restored").when(F.col("sent").eqNullSafe(F.col("kept")), "kept")
+              .otherwise("corrected"))
+    return messages.join(first, keys, "left").select(
+        F.coalesce("local_id", F.monotonically_increasing_id() + (top + 1)).alias("local_id"), *keys, "sent.*", change.alias("change"))
+
+
 def clean_posts(stored: DataFrame, posts: DataFrame) -> DataFrame:
     """One row per stored post: its latest values, its community, and the number of stored copies.
 

@@ -12,6 +12,7 @@ from postpulse import schemas
 from postpulse.functions import keywords as kw
 from postpulse.functions.payload import parse_posts, serialize_posts
 from postpulse.operators import history, staged
+from postpulse.operators.messages import with_matching_title
 from postpulse.operators.posts import normalize_posts
 from postpulse.plans.archive_jobs import CURRENT_POSTS_SQL
 from postpulse.plans.common import DUCKDB_MESSAGES_CTE, DUCKDB_POSTS_CTE, archive, current
@@ -53,11 +54,23 @@ def backfill_unpublished_posts_job(spark: SparkSession, data_dir: str, out_dir:
     return parse_posts(published, keep=("topic",))
 
 
+def filtered_messages(spark: SparkSession, data_dir: str, keywords: Sequence[str]) -> DataFrame:
+    return parse_posts(with_matching_title(read_table(spark, data_dir, "post_messages"), keywords))
+
+
 def audit_stored_messages_job(spark: SparkSession, data_dir: str,
                               keywords: Sequence[str] = kw.DEFAULT_KEYWORDS) -> DataFrame:
     """Filtered messages that were lost, stored twice or changed, and stored rows that should not be there."""
-    expected = kw.filter_keywords(parsed_messages(spark, data_dir), keywords)
-    return staged.audit_stored(expected, read_table(spark, data_dir, "traced_posts"))
+    return staged.audit_stored(filtered_messages(spark, data_dir, keywords), read_table(spark, data_dir, "traced_posts"))
+
+
+def repair_stored_messages_job(spark: SparkSession, data_dir: str, keywords: Sequence[str] = kw.DEFAULT_KEYWORDS,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write a repaired copy of the staging table, one right row per filtered message, and read it back."""
+    path = out_dir or run_dir(spark, "repaired_posts")
+    fixed = staged.repaired(filtered_messages(spark, data_dir, keywords), read_table(spark, data_dir, "traced_posts"))
+    fixed.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(fixed.schema).parquet(path)
 
 
 def publish_clean_posts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

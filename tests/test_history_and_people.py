@@ -9,7 +9,8 @@ from postpulse.plans import archive_jobs as A
 from postpulse.plans import history_jobs as H
 from postpulse.plans import people_jobs as P
 from postpulse.plans import stream_jobs as T
-from tests.conftest import assert_same
+from postpulse.sources.tables import read_table
+from tests.conftest import assert_same, sf_dir
 
 CHECKED = [
     (H.build_post_history_job, H.POST_VERSIONS_SQL),
@@ -59,3 +60,23 @@ def test_influence_sums_to_one(spark, sf001):
     assert abs(rows.influence.sum() - 1) < 0.01
     quiet = rows[rows.comments_received == 0].influence
     assert np.allclose(quiet, rows.influence.min())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_repaired_staging_table_has_no_problems_and_stays_as_it_is(spark, folder):
+    from postpulse.operators import staged
+    source = sf_dir(folder)
+    expected = H.filtered_messages(spark, source, ["spark", "kafka"])
+    stored = read_table(spark, source, "traced_posts")
+    fixed = H.repair_stored_messages_job(spark, source).cache()
+    assert fixed.count() == fixed.select("local_id").distinct().count() == expected.select("topic", "partition", "offset").distinct().count()
+    assert staged.audit_stored(expected, fixed).count() == 0
+    again = staged.repaired(expected, fixed.drop("change"))
+    assert {tuple(r) for r in again.collect()} == {(*tuple(r)[:-1], "kept") for r in fixed.collect()}
+    problems = {(r.topic, r.partition, r.offset): r.problem for r in staged.audit_stored(expected, stored).collect()}
+    top = stored.agg({"local_id": "max"}).first()[0]
+    for r in fixed.collect():
+        problem = problems.get((r.topic, r.partition, r.offset))
+        assert (r.change == "restored") == (problem == "missing") == (r.local_id > top)
+        assert r.change != "corrected" or problem == "altered"
+        assert problem is not None or r.change == "kept"
