@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from postpulse.llm import class_model, ranked_search, whitening
+from postpulse.llm import class_model, ranked_search, vector_search, whitening
 
 # Made-up texts: null, empty, signs only, ties, repeats, a very long one, and words beyond ASCII.
 TEXTS = [None, "", " .,;\x7f ", "red fox", "red fox", "Red FOX red", "fox", "straße ÉTÉ été 42", "red " * 300 + "fox", "blue\x00fox\nred-hen",
@@ -66,6 +66,37 @@ def vectors_of(spark, rows):
     return spark.createDataFrame([(i, v, 5) for i, v in rows], "vec_id long, embedding array<double>, n int").repartition(2)
 
 
+def plain_nearest(ids, x, queries, k):
+    scores = x @ x.T
+    return {(int(ids[q]), int(ids[i]), int(scores[q, i])) for q in queries
+            for i in sorted((i for i in range(len(ids)) if ids[i] != ids[q]), key=lambda i: (-scores[q, i], ids[i]))[:k]}
+
+
+def test_search_deals_queries_and_vectors_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "HELD", 60)    # several groups of queries
+    monkeypatch.setattr(vector_search, "SHARD", 100)  # several shards of vectors
+    x = np.random.default_rng(4).integers(-9, 9, (400, 6))
+    rows = [(i, (v / 1024).tolist()) for i, v in enumerate(x)] + [(900, []), (901, []), (910, None), (920, [1.0, None, 0.0, 0.0, 0.0, 0.0])]
+    vectors = vectors_of(spark, rows)
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 10 = 0"), 5).collect()
+    want = plain_nearest(np.arange(400), x, range(0, 400, 10), 5)
+    assert {(r.query_id, r.vec_id, r.score) for r in found} == want | {(900, 901, 0)} and len(found) == len(want) + 1
+
+
+@pytest.mark.parametrize("spread", [0.0, 3.0])
+def test_best_rows_over_several_blocks(spread):
+    """With a wide spread few components make up most of a score, so that searches stop early."""
+    rng = np.random.default_rng(6)
+    x = np.floor(1024 * rng.normal(size=(3000, 16)) * np.exp(spread * rng.normal(size=(3000, 16))))
+    x[2000:2400] = x[7]
+    ids = rng.permutation(3000)
+    best = vector_search.BestRows(ids[:40], x[:40], 10)
+    for i in range(0, 3000, 150):
+        best.add(ids[i:i + 150], x[i:i + 150])
+    found = [row for b in best.rows() for row in zip(*(c.to_pylist() for c in b.columns))]
+    assert len(found) == 400 and set(found) == plain_nearest(ids, x.astype(np.int64), range(40), 10)
+
+
 def test_whitening_matches_plain_covariance(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 6)) * [3, 2, 1, 1, 0.5, 0.1] + 1000
