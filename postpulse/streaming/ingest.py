@@ -18,6 +18,8 @@ from postpulse.streaming.sinks import start_append
 
 FILTERED_TOPIC = "filtered_posts"
 
+OFFSETS_PER_FILE = 1 << 17  # a busy day is dealt to several tasks by ranges of so many offsets
+
 # Folder table written by archive_by_day, read back with these types.
 ARCHIVED_MESSAGE = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -130,10 +132,15 @@ def deduplicate_messages(messages: DataFrame) -> DataFrame:
 
 def start_archive_by_day(messages: DataFrame, path: str, checkpoint: str,
                          trigger: dict | None = None):
-    """Land distinct messages in a folder table partitioned by topic and UTC day of message time."""
+    """Land distinct messages in a folder table partitioned by topic and UTC day of message time.
+
+    Messages of one topic and day are brought together first, so that a
+    micro-batch writes few files for each day and not one from every task.
+    """
     out = (deduplicate_messages(messages)
            .select("partition", "offset", "timestamp", "value", "topic",
-                   utc_day(F.col("timestamp")).alias("day")))
+                   utc_day(F.col("timestamp")).alias("day"))
+           .repartition("topic", "day", F.floor(F.col("offset") / OFFSETS_PER_FILE)))
     return start_append(out, path, checkpoint, trigger, partition_by=["topic", "day"])
 
 

@@ -84,6 +84,11 @@ def test_dedupe_and_archive_emit_each_message_once(spark, sf0001, messages, scra
     assert archived.where(F.col("day") != F.to_date("timestamp")).count() == 0
 
 
+def test_archive_has_one_file_for_each_topic_and_day_of_a_batch(spark, sf0001):
+    archived = T.archive_messages_by_day_job(spark, sf0001)
+    assert len(archived.inputFiles()) == archived.select("topic", "day").distinct().count()
+
+
 def test_feed_and_filter_stream_equal_batch(spark, sf0001, messages, lexicon, scratch):
     src = stage(messages, os.path.join(scratch, "src"))
     feed = T.sentiment_feed_job(spark, sf0001, out_dir=os.path.join(scratch, "f"),
