@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +61,7 @@ class CycleLog:
 
 def report_cycle(store: StagingStore, cycle: Cycle, lexicon: Lexicon, results_path: str) -> None:
     """Write the engagement totals of a cycle's batches under its number; a repeat replaces them."""
-    rows = store.read().where(F.col("batch_id").isin(cycle.batches))
+    rows = store.read(cycle.batches)
     totals = engagement_totals(with_sentiment(rows.select("title", "ups", "downs", "num_comments"), lexicon))
     (totals.withColumn("cycle", F.lit(cycle.number))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,7 +91,7 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
                 break
             cycle = log.write(Cycle(number, PLANNED, present))
         if cycle.state == PLANNED:
-            if not _has_rows(store, cycle.batches):
+            if store.read(cycle.batches).isEmpty():
                 _finish(store, log, cycle)
                 break
             report_cycle(store, cycle, lexicon, results_path)
@@ -104,10 +103,6 @@ def run_cycles(store: StagingStore, lexicon: Lexicon, results_path: str, delay_s
     return cycle_totals(store.spark, results_path)
 
 
-def _has_rows(store: StagingStore, batches: Sequence[int]) -> bool:
-    return not store.read().where(F.col("batch_id").isin(list(batches))).isEmpty()
-
-
 def _finish(store: StagingStore, log: CycleLog, cycle: Cycle) -> None:
     store.purge(sorted(set(cycle.batches) & set(store.batches())))
     log.write(cycle._replace(state=PURGED))

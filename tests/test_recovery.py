@@ -14,7 +14,7 @@ from postpulse.plans.common import lexicon
 from postpulse.sources.tables import read_if_present, read_table
 from postpulse.schemas import ENVELOPE, STORED_POST
 from postpulse.streaming.cycles import PLANNED, PURGED, REPORTED, CycleLog, run_cycles
-from postpulse.streaming.staging import STORED_COLUMNS, StagingStore
+from postpulse.streaming.staging import LOADED, STORED_COLUMNS, StagingStore
 
 
 @pytest.fixture()
@@ -65,6 +65,22 @@ def test_a_cycle_stopped_before_its_purge_is_not_counted_twice(spark, sf0001, sc
     assert store.read().count() == 0
 
 
+def test_loaded_rows_are_one_unit_of_a_cycle(spark, sf0001, scratch):
+    source = read_table(spark, sf0001, "stored_posts").select(*STORED_COLUMNS)
+    store = StagingStore(spark, f"{scratch}/store", f"loaded_{uuid.uuid4().hex[:8]}").create()
+    store.load(source)
+    before = sorted(map(tuple, source.collect()))
+    assert sorted(map(tuple, store.read().collect())) == before and len({r[-1] for r in before}) > 1
+    assert store.batches() == [LOADED]
+    with pytest.raises(ValueError):
+        store.load(source)
+    store.append_batch(spark.createDataFrame([message(0, GOOD % 1)], ENVELOPE), 0)
+    new, = store.read().where(F.col("local_id") > max(r[0] for r in before)).collect()
+    assert store.batches() == [LOADED, new["batch_id"]] and new["batch_id"] > max(r[-1] for r in before)
+    store.purge([LOADED])
+    assert store.read().collect() == [new] and store.batches() == [new["batch_id"]]
+
+
 def message(offset, payload):
     return (None, payload.encode(), "news", 0, offset, dt.datetime(2026, 5, 1))
 
